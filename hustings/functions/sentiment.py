@@ -66,45 +66,38 @@ def load_lexicon(lexicon_df: DataFrame, limit: int = MAX_INLINE_LEXICON) -> Lexi
     return Lexicon.from_rows(rows)
 
 
-def _decimal_map(d: dict[str, float]) -> Column:
-    if not d:
-        return F.create_map().cast(f"map<string,{EXACT}>")
-    args = []
-    for k, v in sorted(d.items()):
-        args += [F.lit(k), F.lit(repr(v)).cast(EXACT)]
-    return F.create_map(*args)
-
+POLAR, INTENSIFIER, NEGATOR = 1, 2, 3
 
-def _word_array(words) -> Column:
-    return F.array(*[F.lit(w) for w in sorted(words)]) if words else F.array().cast("array<string>")
 
+def _info_map(lex: Lexicon) -> Column:
+    """Literal map word -> (kind, exact value): one lookup per token."""
+    entries = ([(w, POLAR, v) for w, v in lex.polar.items()]
+               + [(w, INTENSIFIER, v) for w, v in lex.intensifiers.items()]
+               + [(w, NEGATOR, None) for w in lex.negators])
+    if not entries:
+        return F.create_map().cast(f"map<string,struct<k:int,v:{EXACT}>>")
+    args = []
+    for w, k, v in sorted(entries):
+        val = F.lit(repr(v)).cast(EXACT) if v is not None else F.lit(None).cast(EXACT)
+        args += [F.lit(w), F.struct(F.lit(k).alias("k"), val.alias("v"))]
+    return F.create_map(*args)
 
-def hit_values(tokens: Column, lex: Lexicon) -> Column:
-    """Array of exact hit values of a (non-empty) token array, nulls for non-hits."""
-    polar = _decimal_map(lex.polar)
-    factor = _decimal_map(lex.intensifiers)
-    negators = _word_array(lex.negators)
-
-    def value(tok, i):
-        prev1 = F.get(tokens, i - 1)
-        prev2 = F.get(tokens, i - 2)
-        base = polar[tok]
-        f1 = factor[prev1]
-        boosted = F.when(f1.isNotNull(),
-                         F.least(F.greatest(base * f1, F.lit(-1)), F.lit(1))).otherwise(base)
-        negated = F.coalesce(F.array_contains(negators, prev1), F.lit(False)) | (
-            f1.isNotNull() & F.coalesce(F.array_contains(negators, prev2), F.lit(False)))
-        v = F.when(negated, boosted * F.lit(-0.5).cast("decimal(2,1)")).otherwise(boosted)
-        return F.when(base.isNotNull(), v.cast(EXACT))
 
-    return F.transform(tokens, value)
+def _hit_value(x: Column, p1: Column, p2: Column) -> Column:
+    """Exact value of token ``x`` given the two tokens before it (null if no hit)."""
+    after_intensifier = F.coalesce(p1["k"] == INTENSIFIER, F.lit(False))
+    boosted = F.when(after_intensifier,
+                     F.least(F.greatest(x["v"] * p1["v"], F.lit(-1)), F.lit(1))).otherwise(x["v"])
+    negated = F.coalesce(p1["k"] == NEGATOR, F.lit(False)) | (
+        after_intensifier & F.coalesce(p2["k"] == NEGATOR, F.lit(False)))
+    v = F.when(negated, boosted * F.lit(-0.5).cast("decimal(2,1)")).otherwise(boosted)
+    return F.when(F.coalesce(x["k"] == POLAR, F.lit(False)), v.cast(EXACT))
 
 
-def exact_score(text: Column, lex: Lexicon) -> Column:
-    """Struct (sum, hits) of the exact hit values of ``text``."""
-    hits = F.filter(hit_values(non_empty_tokens(text), lex), lambda v: v.isNotNull())
-    total = F.aggregate(hits, F.lit(0).cast(TOTAL), lambda acc, v: (acc + v).cast(TOTAL))
-    return F.struct(total.alias("total"), F.size(hits).alias("hits"))
+def _shifted(arr: Column, by: int) -> Column:
+    """``arr`` moved right by ``by`` places, padded with nulls (same length)."""
+    pad = F.array_repeat(F.lit(None).cast(f"struct<k:int,v:{EXACT}>"), by)
+    return F.slice(F.concat(pad, arr), 1, F.size(arr))
 
 
 def polarity_from_exact(total: Column, hits: Column) -> Column:
@@ -122,15 +115,26 @@ def score_text(df: DataFrame, lex: Lexicon, text_col: str = "tweet",
     """Add a float polarity and its category, scored from ``text_col``.
 
     A pure projection (no shuffle, no Python), so it runs inside a stream too.
+    Each token is looked up once; its two predecessors are read from shifted
+    copies of the looked-up array zipped alongside, so evaluation is linear
+    in the number of tokens.
     """
-    tmp = "__exact_score"
-    out = df.withColumn(tmp, exact_score(F.col(text_col), lex))
-    total, hits = F.col(tmp + ".total"), F.col(tmp + ".hits")
+    info = _info_map(lex)
+    tmp = ["__lex", "__p1", "__p2", "__hits", "__total"]
+    out = (df.withColumn("__lex", F.transform(non_empty_tokens(F.col(text_col)), lambda t: info[t]))
+           .withColumn("__p1", _shifted(F.col("__lex"), 1))
+           .withColumn("__p2", _shifted(F.col("__lex"), 2))
+           .withColumn("__hits", F.filter(
+               F.transform(F.arrays_zip("__lex", "__p1", "__p2"),
+                           lambda z: _hit_value(z["__lex"], z["__p1"], z["__p2"])),
+               lambda v: v.isNotNull()))
+           .withColumn("__total", F.aggregate("__hits", F.lit(0).cast(TOTAL), lambda acc, v: (acc + v).cast(TOTAL))))
+    total, hits = F.col("__total"), F.size("__hits")
     return (out
             .withColumn(score_col, F.when(F.col(text_col).isNotNull(), polarity_from_exact(total, hits)))
             .withColumn(category_col, F.when(F.col(text_col).isNotNull(), categorize_sentiment(total))
                         .otherwise(F.lit("neutral")))
-            .drop(tmp))
+            .drop(*tmp))
 
 
 def score_text_join(df: DataFrame, lexicon_df: DataFrame, key: str, text_col: str = "tweet",

@@ -20,10 +20,15 @@ BANDS = 10
 ROWS = 5
 
 
-def shingles(text: Column, size: int = 3) -> Column:
-    """Distinct word ``size``-grams of lower-cased text (words: runs of
-    Unicode letters and digits)."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+def words_of(text: Column) -> Column:
+    """Runs of Unicode letters and digits in lower-cased text."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def shingles(words: Column, size: int = 3) -> Column:
+    """Distinct word ``size``-grams of a word array (null under ``size`` words).
+
+    Pass a materialised column: the array is read once per shingle."""
     n = F.size(words) - size + 1
     idx = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
     grams = F.transform(idx, lambda i: F.array_join(F.slice(words, i + 1, size), " "))
@@ -49,7 +54,8 @@ def near_duplicates(posts: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs of different posts (``id_a < id_b`` numerically) whose shingle
     sets have Jaccard similarity at least ``threshold``, with that similarity.
     ``posts`` holds one row per id with its ``text``."""
-    sets = posts.select("id", shingles(F.col("text")).alias("s")).filter(F.col("s").isNotNull())
+    words = posts.select("id", words_of(F.col("text")).alias("w"))
+    sets = words.select("id", shingles(F.col("w")).alias("s")).filter(F.col("s").isNotNull())
     keyed = sets.select("id", "s", F.posexplode(minhash_bands(F.col("s"))).alias("band", "key"))
     buckets = keyed.select("id", "band", "key")
     a, b = buckets.alias("a"), buckets.alias("b")
