@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hustings.session import checkpoint_root
+
 BANDS = 10
 ROWS = 5
 
@@ -56,8 +58,11 @@ def near_duplicates(posts: DataFrame, threshold: float = 0.8) -> DataFrame:
     ``posts`` holds one row per id with its ``text``."""
     words = posts.select("id", words_of(F.col("text")).alias("w"))
     sets = words.select("id", shingles(F.col("w")).alias("s")).filter(F.col("s").isNotNull())
-    keyed = sets.select("id", "s", F.posexplode(minhash_bands(F.col("s"))).alias("band", "key"))
-    buckets = keyed.select("id", "band", "key")
+    # Shingles and signatures feed three joins; compute them once and cut
+    # the lineage in the shared checkpoint folder.
+    checkpoint_root(posts.sparkSession)
+    sets = sets.withColumn("bands", minhash_bands(F.col("s"))).checkpoint(eager=True)
+    buckets = sets.select("id", F.posexplode("bands").alias("band", "key"))
     a, b = buckets.alias("a"), buckets.alias("b")
     num = lambda c: c.cast("decimal(38,0)")
     cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
