@@ -137,34 +137,37 @@ def score_text(df: DataFrame, lex: Lexicon, text_col: str = "tweet",
             .drop(*tmp))
 
 
-def score_text_join(df: DataFrame, lexicon_df: DataFrame, key: str, text_col: str = "tweet",
+def score_text_join(df: DataFrame, lexicon_df: DataFrame, text_col: str = "tweet",
                     score_col: str = "sentiment", category_col: str = "sentiment_category",
                     broadcast_lexicon: bool = False) -> DataFrame:
     """Join-based scoring for lexicons too large to inline.
 
-    Tokens are exploded with their neighbours, looked up in the lexicon by an
-    equi-join (broadcast only when the caller has checked the lexicon's
-    size), and the hit values are summed back per ``key`` (a unique row key).
+    Distinct texts are exploded into tokens with their two predecessors,
+    looked up in the lexicon by an equi-join (broadcast only when the caller
+    has checked the lexicon's size), summed back per text and joined to the
+    rows on the text, so equal texts are scored once and the result does not
+    depend on any generated row key.
     """
     lex = lexicon_df.select("word", "kind", F.col("polarity").cast(EXACT).alias("polarity"),
                             F.col("factor").cast(EXACT).alias("factor"))
     if broadcast_lexicon:
         lex = F.broadcast(lex)
-    toks = (df.select(key, non_empty_tokens(F.col(text_col)).alias("toks"))
-            .select(key, F.posexplode("toks").alias("pos", "tok"), "toks")
-            .select(key, "tok", F.get("toks", F.col("pos") - 1).alias("p1"),
+    texts = df.select(F.col(text_col).alias("__text")).filter(F.col("__text").isNotNull()).distinct()
+    toks = (texts.select("__text", non_empty_tokens(F.col("__text")).alias("toks"))
+            .select("__text", F.posexplode("toks").alias("pos", "tok"), "toks")
+            .select("__text", "tok", F.get("toks", F.col("pos") - 1).alias("p1"),
                     F.get("toks", F.col("pos") - 2).alias("p2")))
-    polar = lex.filter("kind = 'polar'").select(F.col("word").alias("tok"), "polarity")
+    polar = lex.filter("kind = 'polar' AND polarity IS NOT NULL").select(F.col("word").alias("tok"), "polarity")
     mod = lex.filter("kind <> 'polar'").select("word", "kind", "factor")
     hits = (toks.join(polar, "tok")
             .join(mod.select(F.col("word").alias("p1"), F.col("kind").alias("k1"), F.col("factor").alias("f1")), "p1", "left")
             .join(mod.select(F.col("word").alias("p2"), F.col("kind").alias("k2")), "p2", "left"))
-    inten = F.col("k1") == "intensifier"
+    inten = F.coalesce((F.col("k1") == "intensifier") & F.col("f1").isNotNull(), F.lit(False))
     boosted = F.when(inten, F.least(F.greatest(F.col("polarity") * F.col("f1"), F.lit(-1)), F.lit(1))).otherwise(F.col("polarity"))
-    neg = F.coalesce(F.col("k1") == "negator", F.lit(False)) | (F.coalesce(inten, F.lit(False)) & F.coalesce(F.col("k2") == "negator", F.lit(False)))
+    neg = F.coalesce(F.col("k1") == "negator", F.lit(False)) | (inten & F.coalesce(F.col("k2") == "negator", F.lit(False)))
     value = F.when(neg, boosted * F.lit(-0.5).cast("decimal(2,1)")).otherwise(boosted).cast(EXACT)
-    sums = hits.groupBy(key).agg(F.sum(value).alias("__total"), F.count(F.lit(1)).alias("__hits"))
-    out = df.join(sums, key, "left")
+    sums = hits.groupBy("__text").agg(F.sum(value).cast(TOTAL).alias("__total"), F.count(F.lit(1)).alias("__hits"))
+    out = df.join(sums, df[text_col].eqNullSafe(sums["__text"]), "left").drop("__text")
     total = F.coalesce(F.col("__total"), F.lit(0).cast(TOTAL))
     hits_n = F.coalesce(F.col("__hits"), F.lit(0))
     return (out
@@ -172,3 +175,14 @@ def score_text_join(df: DataFrame, lexicon_df: DataFrame, key: str, text_col: st
             .withColumn(category_col, F.when(F.col(text_col).isNotNull(), categorize_sentiment(total))
                         .otherwise(F.lit("neutral")))
             .drop("__total", "__hits"))
+
+
+def score_with_table(df: DataFrame, lexicon_df: DataFrame, text_col: str = "tweet",
+                     score_col: str = "sentiment", category_col: str = "sentiment_category",
+                     max_inline: int = MAX_INLINE_LEXICON) -> DataFrame:
+    """Score with a lexicon table: inlined into the plan when it has at most
+    ``max_inline`` words (counted first), otherwise joined by token (a
+    shuffle join keyed by word, summed back per distinct text)."""
+    if lexicon_df.limit(max_inline + 1).count() <= max_inline:
+        return score_text(df, load_lexicon(lexicon_df, max_inline), text_col, score_col, category_col)
+    return score_text_join(df, lexicon_df, text_col, score_col, category_col)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.functions.party import PARTY_RULES, label_party
-from hustings.functions.sentiment import Lexicon, score_text
+from hustings.functions.sentiment import MAX_INLINE_LEXICON, Lexicon, score_text, score_with_table
 from hustings.functions.text import clean_text, tokenize
 
 # Largest stop-word list brought to the driver.
@@ -50,10 +50,15 @@ def remove_stop_words(df: DataFrame, tokens_col: str, out_col: str, stop_words:
 
 def prepare_text(df: DataFrame, stop_words: Sequence[str], text_col: str = "text",
                  out_col: str = "tweet") -> DataFrame:
-    """Clean, tokenise on single spaces, remove stop words and rejoin."""
-    return (remove_stop_words(df.withColumn("__tokens", tokenize(clean_text(F.col(text_col)))),
-                              "__tokens", "__kept", stop_words)
-            .withColumn(out_col, F.array_join("__kept", " "))
+    """Clean, tokenise on single spaces, remove stop words and rejoin.
+
+    The remover never sees a null array (the optimizer may evaluate it
+    before a null filter); null text still gives a null result.
+    """
+    text = F.col(text_col)
+    tokens = F.coalesce(tokenize(clean_text(text)), F.array().cast("array<string>"))
+    return (remove_stop_words(df.withColumn("__tokens", tokens), "__tokens", "__kept", stop_words)
+            .withColumn(out_col, F.when(text.isNotNull(), F.array_join("__kept", " ")))
             .drop("__tokens", "__kept"))
 
 
@@ -71,18 +76,22 @@ def assign_row_id(df: DataFrame, key_col: str | None = None, out_col: str = "uui
     return df.withColumn(out_col, md5_uuid(F.col(key_col)))
 
 
-def enrich(raw: DataFrame, lexicon: Lexicon, stop_words: Sequence[str],
+def enrich(raw: DataFrame, lexicon: Lexicon | DataFrame, stop_words: Sequence[str],
            rules: Sequence[tuple[str, str]] = PARTY_RULES, key_col: str | None = None,
-           keep: Sequence[str] = ()) -> DataFrame:
+           keep: Sequence[str] = (), max_inline_lexicon: int = MAX_INLINE_LEXICON) -> DataFrame:
     """Turn parsed records into store rows (see module docstring).
 
+    ``lexicon`` is a loaded :class:`Lexicon` (inlined, works on streams) or a
+    lexicon table (inlined when small, joined when large; batch only).
     ``key_col`` makes ``uuid`` the MD5 key of that column instead of a random
     UUID, for stores that upsert; ``keep`` carries extra columns along.
     """
     valid = select_valid_posts(raw, keep=tuple(dict.fromkeys([*keep, *([key_col] if key_col else [])])))
     tagged = valid.withColumn("hashtags", F.lower("hashtags"))
-    prepared = prepare_text(tagged, stop_words)
-    scored = score_text(prepared, lexicon, text_col="tweet")
+    prepared = assign_row_id(prepare_text(tagged, stop_words), key_col)
+    if isinstance(lexicon, Lexicon):
+        scored = score_text(prepared, lexicon, text_col="tweet")
+    else:
+        scored = score_with_table(prepared, lexicon, text_col="tweet", max_inline=max_inline_lexicon)
     labelled = scored.withColumn("party", label_party(F.col("hashtags"), rules))
-    keyed = assign_row_id(labelled, key_col)
-    return keyed.select(*STORE_COLUMNS, *[k for k in keep if k not in STORE_COLUMNS])
+    return labelled.select(*STORE_COLUMNS, *[k for k in keep if k not in STORE_COLUMNS])

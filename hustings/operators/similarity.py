@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hustings.operators.partitioning import spread
 from hustings.session import checkpoint_root
 
 BANDS = 10
@@ -56,7 +57,7 @@ def near_duplicates(posts: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs of different posts (``id_a < id_b`` numerically) whose shingle
     sets have Jaccard similarity at least ``threshold``, with that similarity.
     ``posts`` holds one row per id with its ``text``."""
-    words = posts.select("id", words_of(F.col("text")).alias("w"))
+    words = spread(posts, "id").select("id", words_of(F.col("text")).alias("w"))
     sets = words.select("id", shingles(F.col("w")).alias("s")).filter(F.col("s").isNotNull())
     # Shingles and signatures feed three joins; compute them once and cut
     # the lineage in the shared checkpoint folder.

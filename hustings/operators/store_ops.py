@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hustings.functions.party import PARTIES, PARTY_RULES, UNLABELLED, label_party
-from hustings.functions.sentiment import Lexicon, score_text
+from hustings.functions.sentiment import Lexicon, score_text, score_with_table
 
 POST_COLUMNS = ["date", "tweet", "hashtags", "sentiment", "sentiment_category", "party"]
 
 
-def rescore(store: DataFrame, lexicon: Lexicon) -> DataFrame:
+def rescore(store: DataFrame, lexicon: Lexicon | DataFrame) -> DataFrame:
     """The store with sentiment and category re-scored from ``tweet``."""
-    return score_text(store.drop("sentiment", "sentiment_category"), lexicon, text_col="tweet")
+    base = store.drop("sentiment", "sentiment_category")
+    if isinstance(lexicon, Lexicon):
+        return score_text(base, lexicon, text_col="tweet")
+    return score_with_table(base, lexicon, text_col="tweet")
 
 
 def relabel(store: DataFrame, rules: Sequence[tuple[str, str]] = PARTY_RULES) -> DataFrame:

@@ -14,6 +14,7 @@ from hustings.operators import archive as A
 from hustings.operators import reports as R
 from hustings.operators import store_ops as O
 from hustings.operators.enrich import enrich, load_stop_words
+from hustings.operators.partitioning import spread
 from hustings.plans import store_reports as R_SQL
 from hustings.session import use_utc, work_path
 from hustings.sources.store import append_to_store, read_store, replace_store, write_report
@@ -29,8 +30,8 @@ def enrich_archive_batch(spark: SparkSession, tables_dir: str, store_dir: str |
     """Read the archive as delimited records and append every enriched record
     to the store; returns the rows appended."""
     use_utc(spark)
-    lines = read_table(spark, tables_dir, "archive_lines")
-    lexicon = load_lexicon(read_table(spark, tables_dir, "polarity_lexicon"))
+    lines = spread(read_table(spark, tables_dir, "archive_lines"), "msg_offset")
+    lexicon = read_table(spark, tables_dir, "polarity_lexicon")
     stop_words = load_stop_words(read_table(spark, tables_dir, "stop_words"))
     enriched = enrich(A.csv_records(lines), lexicon, stop_words)
     out = store_dir or work_path(spark, "store")
@@ -43,9 +44,8 @@ A_STORE_COLUMNS = ["date", "tweet", "hashtags", "sentiment", "sentiment_category
 
 def rescore_store_sentiment(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Re-score every stored post with the lexicon and write the updated store."""
-    store = _store(spark, tables_dir)
-    lexicon = load_lexicon(read_table(spark, tables_dir, "polarity_lexicon"))
-    updated = O.rescore(store, lexicon)
+    store = spread(_store(spark, tables_dir), "uuid")
+    updated = O.rescore(store, read_table(spark, tables_dir, "polarity_lexicon"))
     out = store_dir or work_path(spark, "store_rescored")
     replace_store(updated, out)
     return read_store(spark, out).select("uuid", "sentiment", "sentiment_category")

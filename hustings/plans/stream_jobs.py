@@ -48,7 +48,8 @@ def ingest_stream_to_store(spark: SparkSession, tables_dir: str, out_dir: str |
     lexicon = load_lexicon(read_table(spark, tables_dir, "polarity_lexicon"))
     stop_words = load_stop_words(read_table(spark, tables_dir, "stop_words"))
     data, ck = _folders(spark, "ingest", out_dir)
-    _run(I.ingest_to_store(line_stream(spark, tables_dir), lexicon, stop_words, data, ck))
+    _run(I.ingest_to_store(line_stream(spark, tables_dir), lexicon, stop_words, data, ck,
+                           partitions=spark.sparkContext.defaultParallelism))
     return spark.read.parquet(data)
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from hustings.functions.dates import display_date
 from hustings.functions.text import extract_hashtags, extract_mentions, normalize_post_text
+from hustings.operators.partitioning import spread
 from hustings.schemas import PAGE_ENVELOPE
 
 # Base of the permalink; the page gives the path.
@@ -177,7 +178,7 @@ def explode_posts(pages: DataFrame) -> DataFrame:
     spark_schema = ("page_id bigint, pos int, tweet_id string, permalink_path string, username string, "
                     "author_id string, text string, retweets string, favorites string, time string, geo string, "
                     "urls array<string>")
-    return fragments.mapInArrow(_extract_batches, spark_schema)
+    return spread(fragments, "page_id").mapInArrow(_extract_batches, spark_schema)
 
 
 def count_value(c: Column) -> Column:

@@ -29,13 +29,19 @@ def enriched_stream(lines: DataFrame, lexicon: Lexicon, stop_words: Sequence[str
 
 def ingest_to_store(lines: DataFrame, lexicon: Lexicon, stop_words: Sequence[str], store_path: str,
                     checkpoint: str, trigger: dict | None = None, format: str = "parquet",
-                    **options) -> StreamingQuery:
+                    partitions: int | None = None, **options) -> StreamingQuery:
     """Append every micro-batch's store rows to the store.
 
+    ``partitions`` spreads each micro-batch over that many tasks before the
+    CPU-heavy enrichment, for sources with few partitions (a topic with one
+    partition, a single file); leave it unset when the source is wide.
+
     With a file format the exactly-once file sink is used (readers see only
     committed batches); any other format, e.g. a Cassandra table, is written
     per batch through ``foreachBatch``.
     """
+    if partitions:
+        lines = lines.repartition(partitions, "msg_offset")
     rows = enriched_stream(lines, lexicon, stop_words).select(*STORE_COLUMNS)
     w = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     if format in ("parquet", "orc", "json"):

@@ -35,7 +35,7 @@ def test_join_scoring_equals_inline_scoring(spark, sf01):
     store = spark.read.parquet(sf01 + "/post_store.parquet").select("uuid", "tweet")
     lex_df = spark.read.parquet(sf01 + "/polarity_lexicon.parquet")
     a = score_text(store, load_lexicon(lex_df)).collect()
-    b = score_text_join(store, lex_df, key="uuid").collect()
+    b = score_text_join(store, lex_df).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
@@ -95,3 +95,28 @@ def test_batch_enrichment_matches_brute_force(spark, data_root, folder):
     got = Counter((r["date"], r["tweet"], r["hashtags"], r["sentiment"], r["sentiment_category"], r["party"])
                   for r in rows)
     assert got == expected
+
+
+def test_large_lexicon_takes_the_join_path(spark, sf01):
+    from hustings.functions.sentiment import score_with_table
+    store = spark.read.parquet(sf01 + "/post_store.parquet").select("uuid", "tweet")
+    lex_df = spark.read.parquet(sf01 + "/polarity_lexicon.parquet")
+    inline = score_with_table(store, lex_df)
+    joined = score_with_table(store, lex_df, max_inline=10)
+    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString() or \
+        "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, inline.collect())) == sorted(map(tuple, joined.collect()))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_batch_enrichment_with_join_scoring_matches_inline(spark, data_root, folder):
+    from hustings.operators.archive import csv_records
+    from hustings.operators.enrich import enrich, load_stop_words
+    d = os.path.join(data_root, folder)
+    lines = spark.read.parquet(d + "/archive_lines.parquet")
+    lex_df = spark.read.parquet(d + "/polarity_lexicon.parquet")
+    stop = load_stop_words(spark.read.parquet(d + "/stop_words.parquet"))
+    inline = enrich(csv_records(lines), lex_df, stop).drop("uuid")
+    joined = enrich(csv_records(lines), lex_df, stop, max_inline_lexicon=10).drop("uuid")
+    assert "Join" in joined._jdf.queryExecution().executedPlan().toString()
+    assert Counter(map(tuple, inline.collect())) == Counter(map(tuple, joined.collect()))
