@@ -49,3 +49,14 @@ def archive_minute(ts: Column) -> Column:
 def week_start(d: Column) -> Column:
     """The Monday on or before ``d``."""
     return F.date_sub(d, iso_weekday(d) - 1)
+
+
+def month_parts(d: Column) -> tuple[Column, Column, Column]:
+    """(month abbreviation, four-digit calendar year, month number) of a date."""
+    return month_abbrev(d), calendar_year(d), F.month(d)
+
+
+def post_timestamps(epoch_seconds: Column) -> tuple[Column, Column]:
+    """(timestamp, display date) of epoch seconds, in UTC."""
+    ts = F.timestamp_seconds(epoch_seconds.try_cast("bigint"))
+    return ts, display_date(ts)

@@ -55,3 +55,13 @@ def split_tags(tags: Column) -> Column:
 def tag_set(tags: Column) -> Column:
     """Distinct non-empty tags of a tag string."""
     return F.array_distinct(F.filter(F.split(tags, " ", -1), lambda t: t != ""))
+
+
+def lowercase_hashtags(tags: Column) -> Column:
+    """Lower-case a tag string; every later tag rule matches lower case."""
+    return F.lower(tags)
+
+
+def extract_urls(expanded: Column) -> Column:
+    """Comma-join an array of expanded links in order, skipping missing ones."""
+    return F.array_join(F.filter(expanded, lambda u: u.isNotNull()), ",")

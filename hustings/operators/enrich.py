@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hustings.functions.party import PARTY_RULES, label_party
 from hustings.functions.sentiment import MAX_INLINE_LEXICON, Lexicon, score_text, score_with_table
-from hustings.functions.text import clean_text, tokenize
+from hustings.functions.text import clean_text, lowercase_hashtags, tokenize
 
 # Largest stop-word list brought to the driver.
 MAX_STOP_WORDS = 100_000
@@ -87,7 +87,7 @@ def enrich(raw: DataFrame, lexicon: Lexicon | DataFrame, stop_words: Sequence[st
     UUID, for stores that upsert; ``keep`` carries extra columns along.
     """
     valid = select_valid_posts(raw, keep=tuple(dict.fromkeys([*keep, *([key_col] if key_col else [])])))
-    tagged = valid.withColumn("hashtags", F.lower("hashtags"))
+    tagged = valid.withColumn("hashtags", lowercase_hashtags(F.col("hashtags")))
     prepared = assign_row_id(prepare_text(tagged, stop_words), key_col)
     if isinstance(lexicon, Lexicon):
         scored = score_text(prepared, lexicon, text_col="tweet")

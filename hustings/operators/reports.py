@@ -25,7 +25,7 @@ CATEGORIES = ("positive", "neutral", "negative")
 
 # -- filters -----------------------------------------------------------------
 
-def labelled(store: DataFrame) -> DataFrame:
+def drop_unlabelled(store: DataFrame) -> DataFrame:
     """Rows whose party is not the string 'None' (the unlabelled marker)."""
     return store.filter(~F.col("party").eqNullSafe(F.lit(UNLABELLED)))
 
@@ -34,7 +34,7 @@ def filter_parties(df: DataFrame, parties: Sequence[str]) -> DataFrame:
     return df.filter(F.col("party").isin(list(parties)))
 
 
-def tag_occurrences(store: DataFrame, *keep: str) -> DataFrame:
+def explode_hashtags(store: DataFrame, *keep: str) -> DataFrame:
     """One row per tag occurrence: tag strings split on single spaces, so a
     repeated tag counts twice and an empty tag string gives one ''."""
     return store.select(*keep, F.explode(split_tags(F.col("hashtags"))).alias("hashtag"))
@@ -49,12 +49,12 @@ def distinct_tags_per_row(store: DataFrame, *keep: str) -> DataFrame:
 
 def hashtag_frequency(store: DataFrame) -> DataFrame:
     """Occurrences of each tag over all stored posts -> (hashtag, count)."""
-    return tag_occurrences(store).groupBy("hashtag").agg(F.count(F.lit(1)).alias("count"))
+    return explode_hashtags(store).groupBy("hashtag").agg(F.count(F.lit(1)).alias("count"))
 
 
 def keyword_hashtag_frequency(store: DataFrame, keyword: str = "voss") -> DataFrame:
     """Occurrences of the tags that themselves contain ``keyword`` -> (hashtags, count)."""
-    occ = tag_occurrences(store).filter(F.col("hashtag").contains(keyword))
+    occ = explode_hashtags(store).filter(F.col("hashtag").contains(keyword))
     return occ.groupBy(F.col("hashtag").alias("hashtags")).agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -134,12 +134,12 @@ def daily_sentiment_counts(store: DataFrame, parties: Sequence[str] = PARTIES) -
 
 
 def daily_party_volume(store: DataFrame) -> DataFrame:
-    return labelled(store).groupBy("date", "party").agg(F.count(F.lit(1)).alias("count"))
+    return drop_unlabelled(store).groupBy("date", "party").agg(F.count(F.lit(1)).alias("count"))
 
 
 def daily_avg_sentiment(store: DataFrame) -> DataFrame:
     """Mean stored sentiment (double precision) per (date, party) of labelled rows."""
-    return labelled(store).groupBy("date", "party").agg(
+    return drop_unlabelled(store).groupBy("date", "party").agg(
         F.avg(F.col("sentiment").cast("double")).alias("average"))
 
 
@@ -152,7 +152,7 @@ def sentiment_pivot(store: DataFrame, parties: Sequence[str] = PARTIES) -> DataF
 
 def issue_rows(store: DataFrame, issues: Sequence[str] = ISSUES, *keep: str) -> DataFrame:
     """One row per (labelled row, matching issue)."""
-    return labelled(store).select(*keep, F.explode(matching_issues(F.col("hashtags"), issues)).alias("issue"))
+    return drop_unlabelled(store).select(*keep, F.explode(matching_issues(F.col("hashtags"), issues)).alias("issue"))
 
 
 def monthly_issue_counts(store: DataFrame, issues: Sequence[str] = ISSUES) -> DataFrame:
@@ -165,7 +165,7 @@ def monthly_issue_counts(store: DataFrame, issues: Sequence[str] = ISSUES) -> Da
 
 def month_bounds(store: DataFrame, issues: Sequence[str] = ISSUES) -> DataFrame:
     """Lowest and highest issue month (any year) and the earliest issue month."""
-    rows = labelled(store).filter(F.col("date").isNotNull() & (F.size(matching_issues(F.col("hashtags"), issues)) > 0))
+    rows = drop_unlabelled(store).filter(F.col("date").isNotNull() & (F.size(matching_issues(F.col("hashtags"), issues)) > 0))
     m = F.month("date")
     return rows.agg(F.min(m).alias("min_month"), F.max(m).alias("max_month"),
                     F.year(F.min("date")).alias("default_year"), F.month(F.min("date")).alias("default_month"))
@@ -205,14 +205,14 @@ def issue_sentiment_by_party(store: DataFrame, issues: Sequence[str] = ISSUES) -
 
 
 def party_share_of_voice(store: DataFrame) -> DataFrame:
-    counts = labelled(store).filter(F.col("date").isNotNull()).groupBy("date", "party").agg(
+    counts = drop_unlabelled(store).filter(F.col("date").isNotNull()).groupBy("date", "party").agg(
         F.count(F.lit(1)).alias("posts"))
     return counts.withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy("date")))
 
 
 def weekly_party_volume(store: DataFrame) -> DataFrame:
     cat = F.col("sentiment_category")
-    return labelled(store).filter(F.col("date").isNotNull()).groupBy(
+    return drop_unlabelled(store).filter(F.col("date").isNotNull()).groupBy(
         week_start(F.col("date")).alias("week_start"), "party").agg(
         F.count(F.lit(1)).alias("posts"),
         F.count(F.when(cat == "positive", 1)).alias("positive"),

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hustings.functions.dates import display_date
-from hustings.functions.text import extract_hashtags, extract_mentions, normalize_post_text
+from hustings.functions.dates import post_timestamps
+from hustings.functions.text import extract_hashtags, extract_mentions, extract_urls, normalize_post_text
 from hustings.operators.partitioning import spread
 from hustings.schemas import PAGE_ENVELOPE
 
@@ -181,7 +181,7 @@ def explode_posts(pages: DataFrame) -> DataFrame:
     return spread(fragments, "page_id").mapInArrow(_extract_batches, spark_schema)
 
 
-def count_value(c: Column) -> Column:
+def parse_engagement_counts(c: Column) -> Column:
     """'1,234' -> 1234; missing or non-numeric -> null."""
     return F.regexp_replace(c, ",", "").try_cast("bigint")
 
@@ -189,21 +189,21 @@ def count_value(c: Column) -> Column:
 def extract_post_fields(raw: DataFrame, permalink_base: str = PERMALINK_BASE) -> DataFrame:
     """Shape raw post fields into post columns (all Spark expressions)."""
     text = normalize_post_text(F.col("text"))
-    ts = F.timestamp_seconds(F.col("time").try_cast("bigint"))
+    ts, shown = post_timestamps(F.col("time"))
     return raw.select(
         "page_id", "pos",
         F.col("tweet_id").alias("id"),
         F.col("username"),
         ts.alias("date"),
-        count_value(F.col("retweets")).alias("retweets"),
-        count_value(F.col("favorites")).alias("favorites"),
+        parse_engagement_counts(F.col("retweets")).alias("retweets"),
+        parse_engagement_counts(F.col("favorites")).alias("favorites"),
         text.alias("text"),
         F.coalesce(F.col("geo"), F.lit("")).alias("geo"),
         extract_mentions(text).alias("mentions"),
         extract_hashtags(text).alias("hashtags"),
         F.concat(F.lit(permalink_base), F.col("permalink_path")).alias("permalink"),
-        display_date(ts).alias("formatted_date"),
-        F.array_join(F.col("urls"), ",").alias("urls"),
+        shown.alias("formatted_date"),
+        extract_urls(F.col("urls")).alias("urls"),
         F.col("author_id").try_cast("bigint").alias("author_id"),
     )
 
