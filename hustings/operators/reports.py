@@ -243,6 +243,24 @@ def sentiment_histogram(store: DataFrame, bins: int = 10) -> DataFrame:
         "party", "bin", lower(F.col("bin")).cast("double").alias("lower"), "posts")
 
 
+def hashtag_sentiment(store: DataFrame, min_posts: int = 1) -> DataFrame:
+    """Per tag (each distinct tag once per post): posts, mean stored sentiment
+    and the share of negative posts -- which campaign tags carry negative talk."""
+    rows = distinct_tags_per_row(store, "sentiment", "sentiment_category")
+    return rows.groupBy("hashtag").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.avg(F.col("sentiment").cast("double")).alias("mean_sentiment"),
+        (F.count(F.when(F.col("sentiment_category") == "negative", 1)) / F.count(F.lit(1))).alias("negative_share"),
+    ).filter(F.col("posts") >= min_posts)
+
+
+def daily_issue_volume(store: DataFrame, issues: Sequence[str] = ISSUES) -> DataFrame:
+    """Labelled posts per day touching each campaign issue (a daily view of
+    the monthly issues chart); dated rows only."""
+    rows = issue_rows(store.filter(F.col("date").isNotNull()), issues, "date")
+    return rows.groupBy("date", "issue").agg(F.count(F.lit(1)).alias("posts"))
+
+
 def union_reports(*reports: DataFrame) -> DataFrame:
     """Stack reports with the same columns (UNION ALL by name)."""
     return reduce(lambda a, b: a.unionByName(b), reports)

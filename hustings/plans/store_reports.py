@@ -287,3 +287,30 @@ SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS posts
 FROM t a JOIN t b ON a.r = b.r AND a.tag < b.tag
 GROUP BY a.tag, b.tag
 """
+
+
+def hashtag_sentiment(spark: SparkSession, tables_dir: str, min_posts: int = 1) -> DataFrame:
+    """Posts, mean sentiment and negative share per hashtag."""
+    return R.hashtag_sentiment(_store(spark, tables_dir), min_posts)
+
+
+HASHTAG_SENTIMENT_SQL = """
+WITH t AS (SELECT unnest(list_distinct(list_filter(string_split(hashtags, ' '), lambda x: x <> ''))) AS hashtag,
+                  sentiment, sentiment_category FROM post_store)
+SELECT hashtag, count(*) AS posts, avg(CAST(sentiment AS DOUBLE)) AS mean_sentiment,
+       count(*) FILTER (WHERE sentiment_category = 'negative') / count(*) AS negative_share
+FROM t GROUP BY hashtag
+"""
+
+
+def daily_issue_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled posts per day and campaign issue."""
+    return R.daily_issue_volume(_store(spark, tables_dir))
+
+
+DAILY_ISSUE_VOLUME_SQL = """
+SELECT date, issue, count(*) AS posts
+FROM post_store, (VALUES ('climate'), ('health'), ('gun'), ('corruption')) AS i(issue)
+WHERE party IS DISTINCT FROM 'None' AND date IS NOT NULL AND contains(hashtags, issue)
+GROUP BY date, issue
+"""

@@ -24,6 +24,8 @@ CASES = [
     (P.hashtag_daily_trend, P.HASHTAG_DAILY_TREND_SQL),
     (P.trending_hashtags, P.TRENDING_HASHTAGS_SQL),
     (P.hashtag_cooccurrence, P.HASHTAG_COOCCURRENCE_SQL),
+    (P.hashtag_sentiment, P.HASHTAG_SENTIMENT_SQL),
+    (P.daily_issue_volume, P.DAILY_ISSUE_VOLUME_SQL),
 ]
 
 
