@@ -24,7 +24,8 @@ def parse_records(lines: DataFrame, keep: Sequence[str] = (), value_col: str = "
     stay ''; extra fields are ignored; ``date`` is the valid day starting the
     date field (else null); ``id`` loses one stray trailing '"'.
     """
-    pieces = A.split_fields(A.strip_line_break(F.col(value_col)))
+    split = lines.select(*keep, A.split_fields(A.strip_line_break(F.col(value_col))).alias("__f"))
+    pieces = F.col("__f")
     cols = []
     for i, name in enumerate(A.FIELD_NAMES):
         f = A.field(pieces, i)
@@ -33,7 +34,7 @@ def parse_records(lines: DataFrame, keep: Sequence[str] = (), value_col: str = "
         elif name == "id":
             f = A.clean_post_id(f)
         cols.append(f.alias(name))
-    return lines.select(*keep, *cols)
+    return split.select(*keep, *cols)
 
 
 def csv_records(lines: DataFrame, keep: Sequence[str] = (), value_col: str = "value") -> DataFrame:
@@ -41,7 +42,8 @@ def csv_records(lines: DataFrame, keep: Sequence[str] = (), value_col: str = "va
     line = A.strip_line_break(F.col(value_col))
     rows = lines.filter(F.col(value_col).isNotNull()).withColumn("__line", line).filter(
         ~A.is_header(F.col("__line")) & ~A.is_blank(F.col("__line")))
-    pieces = A.split_fields(F.col("__line"))
+    rows = rows.select(*keep, A.split_fields(F.col("__line")).alias("__f"))
+    pieces = F.col("__f")
     cols = []
     for i, name in enumerate(A.FIELD_NAMES):
         f = A.empty_to_null(A.field(pieces, i))
