@@ -59,7 +59,7 @@ class Lexicon:
 
 
 def load_lexicon(lexicon_df: DataFrame, limit: int = MAX_INLINE_LEXICON) -> Lexicon:
-    """Bring a lexicon table to the driver after checking it is small."""
+    """Bring a lexicon table to the Spark driver after checking it is small."""
     rows = lexicon_df.select("word", "kind", "polarity", "factor").limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError(f"lexicon has more than {limit} words; use score_tokens_join")

@@ -18,7 +18,7 @@ from hustings.functions.party import PARTY_RULES, label_party
 from hustings.functions.sentiment import MAX_INLINE_LEXICON, Lexicon, score_text, score_with_table
 from hustings.functions.text import clean_text, lowercase_hashtags, tokenize
 
-# Largest stop-word list brought to the driver.
+# Largest stop-word list brought to the Spark driver.
 MAX_STOP_WORDS = 100_000
 STORE_COLUMNS = ["date", "tweet", "hashtags", "sentiment", "sentiment_category", "party", "uuid"]
 

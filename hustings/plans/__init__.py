@@ -6,7 +6,7 @@ and returns the result DataFrame. Jobs that write tables or run streams take
 their output folders as arguments and default to fresh folders under the
 cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-Reference SQL (DuckDB dialect, tables registered as views under their names)
+Checking SQL (DuckDB dialect, tables registered as views under their names)
 sits beside the jobs it states, as ``*_SQL`` constants, and is used by the
 tests as an independent statement of each result.
 """

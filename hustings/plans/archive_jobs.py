@@ -17,7 +17,7 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "archive_lines")
 
 
-# Reference SQL helpers: the line without one trailing break, split on U+0001.
+# Checking SQL helpers: the line without one trailing break, split on U+0001.
 _PARTS = "string_split(regexp_replace(value, '\\r?\\n$', ''), chr(1))"
 _DAY = ("try_strptime(nullif(regexp_extract({f}, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})( |$)', 1), ''), '%Y-%m-%d')::DATE")
 _HEADER = "'username;date;retweets;favorites;text;geo;mentions;hashtags;id;permalink'"

@@ -16,7 +16,7 @@ def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "collected_posts")
 
 
-# Per-post reduction shared by the reference SQL below: one row per id.
+# Per-post reduction shared by the checking SQL below: one row per id.
 _PER_POST = """
 WITH pp AS (
   SELECT id, max(retweets) AS retweets, max(favorites) AS favorites, min(date) AS date,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hustings.functions.sentiment import Lexicon, score_text, score_text_join, load_lexicon
 from hustings.plans import store_jobs as J
-from tests import reference_scoring as ref
+from tests import brute_force_scoring as ref
 
 
 def _f32(x):

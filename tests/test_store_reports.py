@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from hustings.plans import store_reports as P
@@ -37,8 +39,5 @@ def test_matches_sql(spark, sf01, job, sql):
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, data_root, job, sql):
-    odd = data_root + "/../odd" if not data_root.endswith("testdata") else data_root + "/odd"
-    import os
-    if not os.path.isdir(odd):
-        pytest.skip("no odd-row tables")
+    odd = os.path.join(data_root, "odd")
     assert_same(job(spark, odd), sql, odd)
