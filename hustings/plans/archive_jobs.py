@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.operators import archive as A
+from hustings.operators.enrich import enrich, load_stop_words
+from hustings.operators.partitioning import spread
+from hustings.sources.store import append_to_store
 from hustings.session import use_utc, work_path
 from hustings.sources.archive import publish_lines, write_archive, write_lines
 from hustings.sources.tables import read_table
@@ -57,12 +60,18 @@ FROM p
 
 
 def quarantine_invalid_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Lines the ingest cannot store, with the reason; written to their own table."""
-    _, bad = A.split_quarantine(_lines(spark, tables_dir))
-    bad = bad.select("msg_offset", "source_file", "line_no", "reason", "value")
+    """Lines the ingest cannot store, with the reason, written to their own
+    table (``out_dir/quarantine``); the valid lines are enriched and appended
+    to the store (``out_dir/store``), so no line vanishes silently."""
+    lines = _lines(spark, tables_dir)
+    good, bad = A.split_quarantine(lines)
     out = out_dir or work_path(spark, "quarantine")
-    bad.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    bad.select("msg_offset", "source_file", "line_no", "reason", "value").write.mode("overwrite").parquet(
+        out + "/quarantine")
+    lexicon = read_table(spark, tables_dir, "polarity_lexicon")
+    stop_words = load_stop_words(read_table(spark, tables_dir, "stop_words"))
+    append_to_store(enrich(A.parse_records(spread(good, "msg_offset")), lexicon, stop_words), out + "/store")
+    return spark.read.parquet(out + "/quarantine")
 
 
 QUARANTINE_INVALID_LINES_SQL = f"""

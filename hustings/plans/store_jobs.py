@@ -67,12 +67,16 @@ FROM post_store
 """
 
 
-def dedupe_store_replays(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Collapse copies a replay stored twice; the de-duplicated store is written."""
+def dedupe_store_replays(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Collapse copies a replay stored twice. The groups (with their copy
+    counts) are written to ``out_dir/groups`` and the de-duplicated store,
+    one row per group under its smallest uuid, to ``out_dir/store``."""
     collapsed = O.collapse_replays(_store(spark, tables_dir))
-    out = store_dir or work_path(spark, "store_deduped")
-    collapsed.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    out = out_dir or work_path(spark, "store_deduped")
+    collapsed.write.mode("overwrite").parquet(out + "/groups")
+    groups = spark.read.parquet(out + "/groups")
+    replace_store(groups.drop("copies"), out + "/store")
+    return groups
 
 
 DEDUPE_STORE_REPLAYS_SQL = """

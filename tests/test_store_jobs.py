@@ -40,3 +40,19 @@ def test_report_files_are_sorted_csv_with_header(spark, sf01, scratch):
     # rerunning overwrites rather than appends
     first = sorted(map(tuple, J.refresh_report_files(spark, sf01, scratch).collect()))
     assert first == sorted(map(tuple, J.refresh_report_files(spark, sf01, scratch).collect()))
+
+
+def test_dedupe_writes_a_store_without_copies(spark, sf01, scratch):
+    J.dedupe_store_replays(spark, sf01, scratch)
+    store = spark.read.parquet(scratch + "/store")
+    assert store.columns == ["uuid", "date", "tweet", "hashtags", "sentiment", "sentiment_category", "party"]
+    cols = ["date", "tweet", "hashtags", "sentiment", "sentiment_category", "party"]
+    assert store.count() == store.select(*cols).distinct().count()
+
+
+def test_quarantine_sends_valid_lines_to_the_store(spark, sf01, scratch):
+    from hustings.plans.archive_jobs import quarantine_invalid_lines
+    bad = quarantine_invalid_lines(spark, sf01, scratch).count()
+    stored = spark.read.parquet(scratch + "/store").count()
+    total = duck("SELECT count(*) FROM archive_lines", sf01)[1][0][0]
+    assert bad + stored == total and stored > 0
