@@ -56,3 +56,11 @@ def test_quarantine_sends_valid_lines_to_the_store(spark, sf01, scratch):
     stored = spark.read.parquet(scratch + "/store").count()
     total = duck("SELECT count(*) FROM archive_lines", sf01)[1][0][0]
     assert bad + stored == total and stored > 0
+
+
+def test_report_files_read_back_with_a_schema(spark, sf01, scratch):
+    from hustings.sources.store import read_report
+    J.refresh_report_files(spark, sf01, scratch)
+    avg = read_report(spark, scratch + "/output/Avg-Senti-for-dash", "date date, party string, average double")
+    assert_same(avg, """SELECT date, party, avg(CAST(sentiment AS DOUBLE)) AS average FROM post_store
+                        WHERE party IS DISTINCT FROM 'None' GROUP BY date, party""", sf01)
