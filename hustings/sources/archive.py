@@ -40,8 +40,17 @@ def merge_archives(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
 
 def write_lines(df: DataFrame, path: str, line_col: str = "line", partition_by: Sequence[str] = (),
                 mode: str = "overwrite") -> None:
-    """Write one text line per row (optionally one folder per partition value)."""
-    w = df.select(*partition_by, line_col).write.mode(mode)
+    """Write one text line per row (optionally one folder per partition value).
+
+    With ``partition_by`` the rows are first rebalanced on those columns:
+    each value's rows go to few tasks (few files per folder) while adaptive
+    execution splits a value holding a large share of the rows (a busy day)
+    over several tasks instead of one.
+    """
+    df = df.select(*partition_by, line_col)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.text(path)
