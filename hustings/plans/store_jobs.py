@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from hustings.functions.dates import MONTH_ABBREVIATIONS
 from hustings.functions.party import PARTIES
-from hustings.functions.sentiment import load_lexicon
 from hustings.operators import archive as A
 from hustings.operators import reports as R
 from hustings.operators import store_ops as O
-from hustings.operators.enrich import enrich, load_stop_words
+from hustings.operators.enrich import STORE_COLUMNS, enrich, load_stop_words
 from hustings.operators.partitioning import spread
 from hustings.plans import store_reports as R_SQL
 from hustings.session import use_utc, work_path
@@ -36,10 +35,7 @@ def enrich_archive_batch(spark: SparkSession, tables_dir: str, store_dir: str |
     enriched = enrich(A.csv_records(lines), lexicon, stop_words)
     out = store_dir or work_path(spark, "store")
     append_to_store(enriched, out)
-    return spark.read.parquet(out).select(*A_STORE_COLUMNS)
-
-
-A_STORE_COLUMNS = ["date", "tweet", "hashtags", "sentiment", "sentiment_category", "party", "uuid"]
+    return spark.read.parquet(out).select(*STORE_COLUMNS)
 
 
 def rescore_store_sentiment(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
