@@ -35,7 +35,7 @@ def enrich_archive_batch(spark: SparkSession, tables_dir: str, store_dir: str |
     enriched = enrich(A.csv_records(lines), lexicon, stop_words)
     out = store_dir or work_path(spark, "store")
     append_to_store(enriched, out)
-    return spark.read.parquet(out).select(*STORE_COLUMNS)
+    return read_store(spark, out).select(*STORE_COLUMNS)
 
 
 def rescore_store_sentiment(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:

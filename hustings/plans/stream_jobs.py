@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.functions.sentiment import load_lexicon
-from hustings.operators.enrich import load_stop_words
+from hustings.operators.enrich import STORE_COLUMNS, load_stop_words
+from hustings.sources.store import read_store
 from hustings.schemas import ARCHIVE_LINES
 from hustings.session import use_utc, work_path
 from hustings.sources.archive import read_line_stream
@@ -50,7 +51,7 @@ def ingest_stream_to_store(spark: SparkSession, tables_dir: str, out_dir: str |
     data, ck = _folders(spark, "ingest", out_dir)
     _run(I.ingest_to_store(line_stream(spark, tables_dir), lexicon, stop_words, data, ck,
                            partitions=spark.sparkContext.defaultParallelism))
-    return spark.read.parquet(data)
+    return read_store(spark, data).select(*STORE_COLUMNS)
 
 
 def stream_hashtag_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

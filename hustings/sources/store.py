@@ -15,9 +15,17 @@ from hustings.schemas import STORE
 STORE_ORDER = ["uuid", "date", "tweet", "hashtags", "sentiment", "sentiment_category", "party"]
 
 
-def append_to_store(enriched: DataFrame, path: str | None = None, format: str = "parquet", **options) -> None:
+FILE_FORMATS = ("parquet", "orc", "json", "csv")
+# File stores are partitioned by post day, so date-bounded reports prune folders.
+PARTITION_BY = ("date",)
+
+
+def append_to_store(enriched: DataFrame, path: str | None = None, format: str = "parquet",
+                    partition_by: tuple[str, ...] = PARTITION_BY, **options) -> None:
     """Append a batch of enriched rows to the store."""
     w = enriched.write.format(format).options(**options).mode("append")
+    if format in FILE_FORMATS and partition_by:
+        w = w.partitionBy(*partition_by)
     w.save(path) if path is not None else w.save()
 
 
@@ -27,13 +35,16 @@ def replace_store(store: DataFrame, path: str, format: str = "parquet", **option
     Writes go to a new folder; callers switch readers to it once written, so
     a failed rewrite never leaves a half-written store behind.
     """
-    store.select(*STORE_ORDER).write.format(format).options(**options).mode("overwrite").save(path)
+    w = store.select(*STORE_ORDER).write.format(format).options(**options).mode("overwrite")
+    if format in FILE_FORMATS:
+        w = w.partitionBy(*PARTITION_BY)
+    w.save(path)
 
 
 def read_store(spark: SparkSession, path: str | None = None, format: str = "parquet", **options) -> DataFrame:
     """Scan the whole store with its declared schema."""
     r = spark.read.format(format).options(**options)
-    if format in ("parquet", "orc", "json", "csv"):
+    if format in FILE_FORMATS:
         r = r.schema(STORE)
     df = r.load(path) if path is not None else r.load()
     return df.select(*STORE_ORDER)

@@ -45,7 +45,7 @@ def ingest_to_store(lines: DataFrame, lexicon: Lexicon, stop_words: Sequence[str
     rows = enriched_stream(lines, lexicon, stop_words).select(*STORE_COLUMNS)
     w = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     if format in ("parquet", "orc", "json"):
-        return _start(w.format(format).options(**options), trigger).start(store_path)
+        return _start(w.format(format).options(**options).partitionBy("date"), trigger).start(store_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.format(format).options(**options).mode("append").save()

@@ -55,3 +55,14 @@ def test_top_k_is_distributed(spark, sf001):
 
 def test_issue_counts_scan_the_store_once(spark, sf001):
     assert plan(store_reports.monthly_issue_counts(spark, sf001)).count("FileScan parquet") == 1
+
+
+def test_written_store_prunes_date_partitions(spark, sf001, scratch):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from hustings.sources.store import read_store, replace_store
+    replace_store(spark.read.parquet(sf001 + "/post_store.parquet"), scratch + "/store")
+    day = read_store(spark, scratch + "/store").filter(F.col("date") == F.lit(dt.date(2019, 10, 21)))
+    p = plan(day)
+    assert "PartitionFilters: [isnotnull(date" in p and "2019-10-21" in p
+    assert day.count() == spark.read.parquet(sf001 + "/post_store.parquet").filter("date = DATE'2019-10-21'").count()

@@ -43,8 +43,9 @@ def test_report_files_are_sorted_csv_with_header(spark, sf01, scratch):
 
 
 def test_dedupe_writes_a_store_without_copies(spark, sf01, scratch):
+    from hustings.sources.store import read_store
     J.dedupe_store_replays(spark, sf01, scratch)
-    store = spark.read.parquet(scratch + "/store")
+    store = read_store(spark, scratch + "/store")
     assert store.columns == ["uuid", "date", "tweet", "hashtags", "sentiment", "sentiment_category", "party"]
     cols = ["date", "tweet", "hashtags", "sentiment", "sentiment_category", "party"]
     assert store.count() == store.select(*cols).distinct().count()
