@@ -120,3 +120,51 @@ def test_batch_enrichment_with_join_scoring_matches_inline(spark, data_root, fol
     joined = enrich(csv_records(lines), lex_df, stop, max_inline_lexicon=10).drop("uuid")
     assert "Join" in joined._jdf.queryExecution().executedPlan().toString()
     assert Counter(map(tuple, inline.collect())) == Counter(map(tuple, joined.collect()))
+
+
+def _expected_stream_rows(d, header="username;date;retweets;favorites;text;geo;mentions;hashtags;id;permalink"):
+    """Stream view: fields as split (empty stays ''), lines need fields 4 and 7."""
+    lex, stop = ref.load_lexicon(d), ref.load_stop_words(d)
+    out = []
+    for off, value in duckdb.sql(f"SELECT msg_offset, value FROM '{d}/archive_lines.parquet' "
+                                 f"WHERE value IS NOT NULL").fetchall():
+        _, parts = _parse(value)
+        if len(parts) < 8:
+            continue
+        tags = parts[7].lower()
+        tweet = ref.clean(parts[4], stop)
+        m = ref.exact_mean(tweet, lex)
+        pid = parts[8].strip() if len(parts) > 8 else None
+        pid = pid[:-1] if pid and pid.endswith('"') else pid
+        out.append((off, pid, (_day(parts[1]), tweet, tags, _f32(m), ref.category(m), ref.party(tags))))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_ingest_matches_brute_force(spark, data_root, folder):
+    from hustings.plans.stream_jobs import ingest_stream_to_store
+    d = os.path.join(data_root, folder)
+    expected = Counter(row for _, _, row in _expected_stream_rows(d))
+    got = Counter((r["date"], r["tweet"], r["hashtags"], r["sentiment"], r["sentiment_category"], r["party"])
+                  for r in ingest_stream_to_store(spark, d).collect())
+    assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_keyed_store_matches_brute_force(spark, data_root, folder):
+    import hashlib
+    from hustings.plans.stream_jobs import upsert_store_by_post_id
+    d = os.path.join(data_root, folder)
+    latest = {}
+    for off, pid, row in _expected_stream_rows(d):
+        if not pid:
+            continue
+        if pid not in latest or off > latest[pid][0]:
+            latest[pid] = (off, row)
+    def key(pid):
+        h = hashlib.md5(pid.encode("utf-8")).hexdigest()
+        return f"{h[:8]}-{h[8:12]}-{h[12:16]}-{h[16:20]}-{h[20:]}"
+    expected = {key(pid): row for pid, (_, row) in latest.items()}
+    got = {r["uuid"]: (r["date"], r["tweet"], r["hashtags"], r["sentiment"], r["sentiment_category"], r["party"])
+           for r in upsert_store_by_post_id(spark, d).collect()}
+    assert got == expected
