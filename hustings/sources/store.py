@@ -23,8 +23,12 @@ PARTITION_BY = ("date",)
 def append_to_store(enriched: DataFrame, path: str | None = None, format: str = "parquet",
                     partition_by: tuple[str, ...] = PARTITION_BY, **options) -> None:
     """Append a batch of enriched rows to the store."""
+    partitioned = format in FILE_FORMATS and bool(partition_by)
+    if partitioned:
+        # few tasks per day (few files per folder); adaptive execution splits a busy day
+        enriched = enriched.hint("rebalance", *partition_by)
     w = enriched.write.format(format).options(**options).mode("append")
-    if format in FILE_FORMATS and partition_by:
+    if partitioned:
         w = w.partitionBy(*partition_by)
     w.save(path) if path is not None else w.save()
 
@@ -35,7 +39,10 @@ def replace_store(store: DataFrame, path: str, format: str = "parquet", **option
     Writes go to a new folder; callers switch readers to it once written, so
     a failed rewrite never leaves a half-written store behind.
     """
-    w = store.select(*STORE_ORDER).write.format(format).options(**options).mode("overwrite")
+    store = store.select(*STORE_ORDER)
+    if format in FILE_FORMATS:
+        store = store.hint("rebalance", *PARTITION_BY)
+    w = store.write.format(format).options(**options).mode("overwrite")
     if format in FILE_FORMATS:
         w = w.partitionBy(*PARTITION_BY)
     w.save(path)

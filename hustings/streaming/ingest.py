@@ -17,6 +17,9 @@ from hustings.operators.archive import parse_records, split_quarantine
 from hustings.operators.enrich import STORE_COLUMNS, enrich
 
 
+SALT_BUCKETS = 64
+
+
 def _start(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
@@ -41,7 +44,12 @@ def ingest_to_store(lines: DataFrame, lexicon: Lexicon, stop_words: Sequence[str
     per batch through ``foreachBatch``.
     """
     if partitions:
-        lines = lines.repartition(partitions, "msg_offset")
+        # One shuffle both spreads the CPU-heavy enrichment and clusters rows
+        # by post day, so each task writes few day folders; the salt splits a
+        # busy day over several ranges.
+        day = A.post_day(A.field(A.split_fields(A.strip_line_break(F.col("value"))), 1))
+        salt = F.pmod(F.xxhash64("msg_offset"), F.lit(SALT_BUCKETS))
+        lines = lines.repartitionByRange(partitions, day, salt)
     rows = enriched_stream(lines, lexicon, stop_words).select(*STORE_COLUMNS)
     w = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     if format in ("parquet", "orc", "json"):
