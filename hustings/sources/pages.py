@@ -159,7 +159,8 @@ def _extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def parse_page_envelope(pages: DataFrame) -> DataFrame:
     """Add ``envelope`` (the decoded JSON body, null when unreadable)."""
-    return pages.withColumn("envelope", F.from_json("body", PAGE_ENVELOPE))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+    return pages.withColumn("envelope", F.from_json("body", PAGE_ENVELOPE, strict))
 
 
 def readable(envelope: Column) -> Column:
