@@ -10,7 +10,7 @@ from hustings.operators import archive as A
 from hustings.operators.enrich import enrich, load_stop_words
 from hustings.operators.partitioning import spread
 from hustings.sources.store import append_to_store
-from hustings.session import use_utc, work_path
+from hustings.session import run_folder, use_utc
 from hustings.sources.archive import publish_lines, write_archive, write_lines
 from hustings.sources.tables import read_table
 
@@ -65,8 +65,8 @@ def quarantine_invalid_lines(spark: SparkSession, tables_dir: str, out_dir: str
     to the store (``out_dir/store``), so no line vanishes silently."""
     lines = _lines(spark, tables_dir)
     good, bad = A.split_quarantine(lines)
-    out = out_dir or work_path(spark, "quarantine")
-    bad.select("msg_offset", "source_file", "line_no", "reason", "value").write.mode("overwrite").parquet(
+    out = run_folder(spark, "quarantine", out_dir)
+    bad.select("msg_offset", "source_file", "line_no", "reason", "value").write.mode("errorifexists").parquet(
         out + "/quarantine")
     lexicon = read_table(spark, tables_dir, "polarity_lexicon")
     stop_words = load_stop_words(read_table(spark, tables_dir, "stop_words"))
@@ -127,7 +127,7 @@ FROM t WHERE pt IS NOT NULL GROUP BY 1
 def merge_archive_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """All daily files as one archive without header lines, written as one text folder."""
     merged = A.merged_lines(_lines(spark, tables_dir))
-    write_lines(merged, out_dir or work_path(spark, "merged_archive"))
+    write_lines(merged, run_folder(spark, "merged_archive", out_dir))
     return merged
 
 
@@ -141,7 +141,7 @@ def replay_archive_to_topic(spark: SparkSession, tables_dir: str, out_dir: str |
                             format: str = "parquet") -> DataFrame:
     """Publish every line, in file and line order, as a numbered message."""
     msgs = A.topic_messages(_lines(spark, tables_dir))
-    out = out_dir or work_path(spark, "topic")
+    out = run_folder(spark, "topic", out_dir)
     publish_lines(msgs, format=format, path=out)
     return spark.read.parquet(out) if format == "parquet" else msgs
 
@@ -159,9 +159,9 @@ def export_daily_archives(spark: SparkSession, tables_dir: str, out_dir: str | N
     use_utc(spark)
     posts = read_table(spark, tables_dir, "collected_posts")
     rows, rejects = A.archive_rows(posts)
-    out = out_dir or work_path(spark, "daily_archives")
+    out = run_folder(spark, "daily_archives", out_dir)
     write_archive(rows, out + "/days")
-    rejects.write.mode("overwrite").parquet(out + "/rejects")
+    rejects.write.mode("errorifexists").parquet(out + "/rejects")
     return spark.read.text(out + "/days").select("day", F.col("value").alias("line"))
 
 

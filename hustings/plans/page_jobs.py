@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.operators.archive import archive_rows
-from hustings.session import use_utc, work_path
+from hustings.session import run_folder, use_utc
 from hustings.sources import pages as PG
 from hustings.sources.archive import write_archive
 from hustings.sources.tables import read_table
@@ -21,8 +21,8 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_posts_from_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One post row per post element of every readable page, written as a table."""
     posts = PG.extract_posts(_pages(spark, tables_dir))
-    out = out_dir or work_path(spark, "page_posts")
-    posts.write.mode("overwrite").parquet(out)
+    out = run_folder(spark, "page_posts", out_dir)
+    posts.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -42,8 +42,8 @@ def merge_posts_by_id(pages: DataFrame) -> DataFrame:
 def merge_page_posts_by_id(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge repeated crawls into a posts table keyed by id, newest fetch winning."""
     merged = merge_posts_by_id(_pages(spark, tables_dir))
-    out = out_dir or work_path(spark, "posts_by_id")
-    merged.write.mode("overwrite").parquet(out)
+    out = run_folder(spark, "posts_by_id", out_dir)
+    merged.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -87,6 +87,6 @@ def export_archive_from_pages(spark: SparkSession, tables_dir: str, out_dir: str
     """The collector's whole job: pages -> posts -> daily archive files."""
     posts = PG.extract_posts(_pages(spark, tables_dir))
     rows, _ = archive_rows(posts)
-    out = out_dir or work_path(spark, "page_archives")
+    out = run_folder(spark, "page_archives", out_dir)
     write_archive(rows, out)
     return spark.read.text(out).select("day", F.col("value").alias("line"))

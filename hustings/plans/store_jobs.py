@@ -15,7 +15,7 @@ from hustings.operators import store_ops as O
 from hustings.operators.enrich import STORE_COLUMNS, enrich, load_stop_words
 from hustings.operators.partitioning import spread
 from hustings.plans import store_reports as R_SQL
-from hustings.session import use_utc, work_path
+from hustings.session import run_folder, use_utc, work_path
 from hustings.sources.store import append_to_store, read_store, replace_store, write_report
 from hustings.sources.tables import read_table
 
@@ -42,7 +42,7 @@ def rescore_store_sentiment(spark: SparkSession, tables_dir: str, store_dir: str
     """Re-score every stored post with the lexicon and write the updated store."""
     store = spread(_store(spark, tables_dir), "uuid")
     updated = O.rescore(store, read_table(spark, tables_dir, "polarity_lexicon"))
-    out = store_dir or work_path(spark, "store_rescored")
+    out = run_folder(spark, "store_rescored", store_dir)
     replace_store(updated, out)
     return read_store(spark, out).select("uuid", "sentiment", "sentiment_category")
 
@@ -50,8 +50,8 @@ def rescore_store_sentiment(spark: SparkSession, tables_dir: str, store_dir: str
 def relabel_store_party(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Re-apply the party rules to every stored post and write the updated store."""
     relabelled = O.relabel(_store(spark, tables_dir))
-    out = store_dir or work_path(spark, "store_relabelled")
-    relabelled.write.mode("overwrite").parquet(out)
+    out = run_folder(spark, "store_relabelled", store_dir)
+    relabelled.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).select("uuid", "old_party", "party")
 
 
@@ -68,8 +68,8 @@ def dedupe_store_replays(spark: SparkSession, tables_dir: str, out_dir: str | No
     counts) are written to ``out_dir/groups`` and the de-duplicated store,
     one row per group under its smallest uuid, to ``out_dir/store``."""
     collapsed = O.collapse_replays(_store(spark, tables_dir))
-    out = out_dir or work_path(spark, "store_deduped")
-    collapsed.write.mode("overwrite").parquet(out + "/groups")
+    out = run_folder(spark, "store_deduped", out_dir)
+    collapsed.write.mode("errorifexists").parquet(out + "/groups")
     groups = spark.read.parquet(out + "/groups")
     replace_store(groups.drop("copies"), out + "/store")
     return groups
@@ -108,9 +108,10 @@ SELECT rule, CAST(v AS BIGINT) AS violations FROM (
 
 
 def materialize_rollup(spark: SparkSession, store: DataFrame, out_dir: str) -> DataFrame:
-    """Write the daily rollup as a table partitioned by month (overwriting)."""
+    """Write the daily rollup into the new folder ``out_dir`` as a table
+    partitioned by month; rerunning writes a complete new table."""
     rollup = R.daily_party_rollup(store).withColumn("month", F.date_format("date", "yyyy-MM"))
-    rollup.write.mode("overwrite").partitionBy("month").parquet(out_dir)
+    rollup.write.mode("errorifexists").partitionBy("month").parquet(out_dir)
     return spark.read.parquet(out_dir).drop("month")
 
 
@@ -119,7 +120,7 @@ DAILY_PARTY_ROLLUP_SQL = R_SQL.DAILY_PARTY_ROLLUP_SQL
 
 def daily_party_rollup_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The per-day, per-party, per-category rollup, written as a monthly-partitioned table."""
-    return materialize_rollup(spark, _store(spark, tables_dir), out_dir or work_path(spark, "daily_rollup"))
+    return materialize_rollup(spark, _store(spark, tables_dir), run_folder(spark, "daily_rollup", out_dir))
 
 
 REPORT_NAMES = ("L-for-dash", "C-for-dash", "N-for-dash", "Tweet-Count-for-dash", "Avg-Senti-for-dash",
@@ -127,9 +128,11 @@ REPORT_NAMES = ("L-for-dash", "C-for-dash", "N-for-dash", "Tweet-Count-for-dash"
 
 
 def refresh_reports(spark: SparkSession, store: DataFrame, out_dir: str, work_dir: str) -> dict[str, DataFrame]:
-    """Recompute the six dashboard reports from the whole store and overwrite
-    their CSV folders. Two scans of the store: one daily rollup (written to
-    ``work_dir``) feeds the five daily reports, one issue count feeds the last."""
+    """Recompute the six dashboard reports from the whole store and write
+    each as one CSV folder under ``out_dir`` (a new folder per refresh; the
+    newest refresh supersedes the previous set). Two scans of the store: one
+    daily rollup (written to ``work_dir``) feeds the five daily reports, one
+    issue count feeds the last."""
     rollup = materialize_rollup(spark, store, work_dir + "/rollup")
     labelled = rollup.filter(~F.col("party").eqNullSafe(F.lit("None")))
     reports: dict[str, DataFrame] = {}
@@ -151,9 +154,10 @@ def refresh_reports(spark: SparkSession, store: DataFrame, out_dir: str, work_di
 
 
 def refresh_report_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rewrite the six report folders; returns each report's written row count."""
+    """Write a fresh set of the six report folders (a new run folder inside
+    ``out_dir`` each time); returns each report's written row count."""
     store = _store(spark, tables_dir)
-    base = out_dir or work_path(spark, "reports")
+    base = run_folder(spark, "reports", out_dir)
     refresh_reports(spark, store, base + "/output", base + "/work")
     counts = [spark.read.option("header", "true").csv(f"{base}/output/{n}").select(
         F.lit(n).alias("report"), F.count(F.lit(1)).alias("rows")) for n in REPORT_NAMES]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -55,4 +56,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of a job."""
-    return "/".join([checkpoint_root(spark), "hustings", *parts, uuid.uuid4().hex])
+    return "/".join([checkpoint_root(spark), "hustings", *parts, run_id()])
+
+
+def run_id() -> str:
+    """Sortable, unique name for one run's output folder."""
+    return datetime.now(timezone.utc).strftime("run-%Y%m%dT%H%M%S-") + uuid.uuid4().hex[:12]
+
+
+def run_folder(spark: SparkSession, name: str, base: str | None = None) -> str:
+    """A new folder for one run's outputs: inside ``base`` when given, else
+    under the shared checkpoint root. Jobs write complete results into a new
+    folder each run (the newest run supersedes older ones) and never delete
+    or overwrite files they did not create in the same run."""
+    if base:
+        return f"{base.rstrip('/')}/{run_id()}"
+    return work_path(spark, name)

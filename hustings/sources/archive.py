@@ -39,7 +39,7 @@ def merge_archives(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
 
 
 def write_lines(df: DataFrame, path: str, line_col: str = "line", partition_by: Sequence[str] = (),
-                mode: str = "overwrite") -> None:
+                mode: str = "errorifexists") -> None:
     """Write one text line per row (optionally one folder per partition value).
 
     With ``partition_by`` the rows are first rebalanced on those columns:

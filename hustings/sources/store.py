@@ -36,13 +36,14 @@ def append_to_store(enriched: DataFrame, path: str | None = None, format: str =
 def replace_store(store: DataFrame, path: str, format: str = "parquet", **options) -> None:
     """Write a new full version of the store (for updates and de-duplication).
 
-    Writes go to a new folder; callers switch readers to it once written, so
-    a failed rewrite never leaves a half-written store behind.
+    ``path`` must be a new folder; callers switch readers to it once written,
+    so a failed rewrite never leaves a half-written store behind and no
+    earlier version is deleted.
     """
     store = store.select(*STORE_ORDER)
     if format in FILE_FORMATS:
         store = store.hint("rebalance", *PARTITION_BY)
-    w = store.write.format(format).options(**options).mode("overwrite")
+    w = store.write.format(format).options(**options).mode("errorifexists")
     if format in FILE_FORMATS:
         w = w.partitionBy(*PARTITION_BY)
     w.save(path)
@@ -58,12 +59,12 @@ def read_store(spark: SparkSession, path: str | None = None, format: str = "parq
 
 
 def write_report(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with one CSV file with a header.
+    """Write ``path`` (a new folder) as one CSV file with a header.
 
     Only for aggregated reports: ``coalesce(1)`` funnels the rows through one
     task, which is fine for a few thousand rows and wrong for raw data.
     """
-    df.coalesce(1).write.mode("overwrite").option("header", "true").csv(path)
+    df.coalesce(1).write.mode("errorifexists").option("header", "true").csv(path)
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -60,9 +60,14 @@ def windowed_tag_trends(lines: DataFrame, window: str = "1 hour", lateness: str
 
 
 def write_changes(counts: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Emit changed keys after every micro-batch into ``path/batch_id=N``."""
+    """Emit changed keys after every micro-batch into ``path/batch_id=N``.
+
+    Each batch's rows are a deterministic function of the checkpointed
+    state, so a replayed batch appends the same rows again."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        # append: a batch replayed after a failure only repeats identical rows,
+        # which read_current resolves; nothing earlier is deleted
+        batch.write.mode("append").parquet(f"{path}/batch_id={batch_id}")
 
     return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(write).trigger(**(trigger or {"availableNow": True})).start())

@@ -86,13 +86,14 @@ def upsert_store(lines: DataFrame, lexicon: Lexicon, stop_words: Sequence[str],
                  checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Merge each micro-batch into a store keyed by post id.
 
-    Each batch writes its winning rows to ``store_path/batch_id=N``
-    (overwriting, so a replayed batch is idempotent); :func:`current_store`
-    resolves every uuid to the row with the highest ``msg_offset``, so replays
-    and reruns from the start overwrite rather than duplicate.
+    Each batch appends its winning rows to ``store_path/batch_id=N`` (rows
+    are keyed and deterministic, so a replayed batch only repeats identical
+    rows); :func:`current_store` resolves every uuid to the row with the
+    highest ``msg_offset``, so replays and reruns from the start overwrite
+    rather than duplicate.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_rows(batch, lexicon, stop_words).write.mode("overwrite").parquet(f"{store_path}/batch_id={batch_id}")
+        upsert_rows(batch, lexicon, stop_words).write.mode("append").parquet(f"{store_path}/batch_id={batch_id}")
 
     w = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _start(w, trigger).start()

@@ -27,25 +27,33 @@ def test_dedupe_copies_sum_to_store_rows(spark, sf01):
     assert total == duck("SELECT count(*) FROM post_store", sf01)[1][0][0]
 
 
+def _run(scratch):
+    import glob
+    runs = sorted(glob.glob(f"{scratch}/run-*"))
+    return runs[-1]
+
+
 def test_report_files_are_sorted_csv_with_header(spark, sf01, scratch):
     J.refresh_report_files(spark, sf01, scratch)
     import glob
-    files = glob.glob(f"{scratch}/output/Tweet-Count-for-dash/*.csv")
+    files = glob.glob(f"{_run(scratch)}/output/Tweet-Count-for-dash/*.csv")
     assert len(files) == 1
     with open(files[0]) as fh:
         lines = fh.read().splitlines()
     assert lines[0] == "date,party,count"
     dates = [ln.split(",")[0] for ln in lines[1:]]
     assert dates == sorted(dates)
-    # rerunning overwrites rather than appends
+    # rerunning writes a complete new set rather than appending to the old one
     first = sorted(map(tuple, J.refresh_report_files(spark, sf01, scratch).collect()))
     assert first == sorted(map(tuple, J.refresh_report_files(spark, sf01, scratch).collect()))
+    import os
+    assert len([d for d in os.listdir(scratch) if d.startswith("run-")]) == 3
 
 
 def test_dedupe_writes_a_store_without_copies(spark, sf01, scratch):
     from hustings.sources.store import read_store
     J.dedupe_store_replays(spark, sf01, scratch)
-    store = read_store(spark, scratch + "/store")
+    store = read_store(spark, _run(scratch) + "/store")
     assert store.columns == ["uuid", "date", "tweet", "hashtags", "sentiment", "sentiment_category", "party"]
     cols = ["date", "tweet", "hashtags", "sentiment", "sentiment_category", "party"]
     assert store.count() == store.select(*cols).distinct().count()
@@ -54,7 +62,7 @@ def test_dedupe_writes_a_store_without_copies(spark, sf01, scratch):
 def test_quarantine_sends_valid_lines_to_the_store(spark, sf01, scratch):
     from hustings.plans.archive_jobs import quarantine_invalid_lines
     bad = quarantine_invalid_lines(spark, sf01, scratch).count()
-    stored = spark.read.parquet(scratch + "/store").count()
+    stored = spark.read.parquet(_run(scratch) + "/store").count()
     total = duck("SELECT count(*) FROM archive_lines", sf01)[1][0][0]
     assert bad + stored == total and stored > 0
 
@@ -62,6 +70,6 @@ def test_quarantine_sends_valid_lines_to_the_store(spark, sf01, scratch):
 def test_report_files_read_back_with_a_schema(spark, sf01, scratch):
     from hustings.sources.store import read_report
     J.refresh_report_files(spark, sf01, scratch)
-    avg = read_report(spark, scratch + "/output/Avg-Senti-for-dash", "date date, party string, average double")
+    avg = read_report(spark, _run(scratch) + "/output/Avg-Senti-for-dash", "date date, party string, average double")
     assert_same(avg, """SELECT date, party, avg(CAST(sentiment AS DOUBLE)) AS average FROM post_store
                         WHERE party IS DISTINCT FROM 'None' GROUP BY date, party""", sf01)
