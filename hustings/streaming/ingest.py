@@ -105,3 +105,16 @@ def current_store(spark, store_path: str) -> DataFrame:
     versions = spark.read.parquet(store_path)
     return versions.groupBy("uuid").agg(F.max_by(F.struct(*cols), "msg_offset").alias("r")).select(
         "uuid", *[F.col("r." + c).alias(c) for c in cols])
+
+
+def compact_store(spark, store_path: str, out_path: str) -> DataFrame:
+    """Write the keyed store's current view (one row per uuid, with the
+    winning ``msg_offset``) into the new folder ``out_path`` as a single
+    ``batch_id=0`` snapshot. Point the stream at the snapshot folder with a
+    fresh checkpoint to continue from it; nothing is deleted."""
+    cols = ["date", "tweet", "hashtags", "sentiment", "sentiment_category", "party"]
+    latest = spark.read.parquet(store_path).groupBy("uuid").agg(
+        F.max_by(F.struct(*cols, "msg_offset"), "msg_offset").alias("r"))
+    snapshot = latest.select("uuid", *[F.col("r." + c).alias(c) for c in cols + ["msg_offset"]])
+    snapshot.write.mode("errorifexists").parquet(f"{out_path}/batch_id=0")
+    return current_store(spark, out_path)

@@ -111,3 +111,9 @@ def test_keyed_store_keeps_latest_line_per_id_and_reruns_unchanged(spark, data_r
     lines = read_line_stream(spark, "parquet", path=d, schema=ARCHIVE_LINES, pathGlobFilter="archive_lines.parquet")
     I.upsert_store(lines, lexicon, stop, scratch + "/run/data", scratch + "/ck2").awaitTermination()
     assert rows == sorted(map(tuple, I.current_store(spark, scratch + "/run/data").collect()))
+
+
+def test_compacted_keyed_store_keeps_the_current_view(spark, sf001, scratch):
+    first = J.upsert_store_by_post_id(spark, sf001, scratch + "/run")
+    compacted = I.compact_store(spark, scratch + "/run/data", scratch + "/compact")
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, compacted.collect()))
