@@ -100,6 +100,14 @@ def author_party_profile(posts: DataFrame) -> DataFrame:
         *[F.count(F.when(F.col("party") == x, 1)).alias(f"posts_{x.lower()}") for x in ("L", "C", "N")])
 
 
+def geo_party_volume(posts: DataFrame) -> DataFrame:
+    """Distinct posts per trimmed place name and party label ('None' for
+    posts no party rule matches), from one row per post."""
+    p = per_post(posts).select(F.trim(F.col("rep.geo"), F.lit(" \t\n\r\f\u000b")).alias("geo"),
+                               label_party(F.lower(F.col("rep.hashtags"))).alias("party"))
+    return p.filter(F.col("geo") != "").groupBy("geo", "party").agg(F.count(F.lit(1)).alias("posts"))
+
+
 def recollected_post_changes(posts: DataFrame) -> DataFrame:
     versions = posts.groupBy(*posts.columns).agg(F.count(F.lit(1)).alias("n"))
     return versions.groupBy("id").agg(

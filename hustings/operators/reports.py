@@ -261,6 +261,19 @@ def daily_issue_volume(store: DataFrame, issues: Sequence[str] = ISSUES) -> Data
     return rows.groupBy("date", "issue").agg(F.count(F.lit(1)).alias("posts"))
 
 
+def rolling_party_sentiment(store: DataFrame, days: int = 7) -> DataFrame:
+    """Per labelled party and post day, the trailing ``days``-day post count
+    and mean sentiment (over the days present in that span). The window runs
+    over the daily rollup -- one row per day and party -- never over posts."""
+    daily = drop_unlabelled(store).filter(F.col("date").isNotNull()).groupBy("date", "party").agg(
+        F.count(F.lit(1)).alias("posts"), F.count("sentiment").alias("scored"),
+        F.sum(F.col("sentiment").cast("double")).alias("total"))
+    span = Window.partitionBy("party").orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
+    scored = F.sum("scored").over(span)
+    return daily.select("date", "party", F.sum("posts").over(span).alias("posts_7d"),
+                        (F.sum("total").over(span) / F.when(scored > 0, scored)).alias("average_7d"))
+
+
 def union_reports(*reports: DataFrame) -> DataFrame:
     """Stack reports with the same columns (UNION ALL by name)."""
     return reduce(lambda a, b: a.unionByName(b), reports)

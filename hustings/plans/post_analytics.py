@@ -275,3 +275,16 @@ def approx_top_hashtags(spark: SparkSession, tables_dir: str, k: int = 50) -> Da
 
 def approx_engagement_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.approx_engagement_quantiles(_posts(spark, tables_dir))
+
+
+def geo_party_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct posts per place and party, for a regional view of the campaign."""
+    return P.geo_party_volume(_posts(spark, tables_dir))
+
+
+GEO_PARTY_VOLUME_SQL = _PER_POST + f"""
+SELECT trim(rep.geo, E' \\t\\n\\r\\f\\x0B') AS geo,
+       {_PARTY_OF.format(h='rep.hashtags', other="'None'")} AS party, count(*) AS posts
+FROM pp WHERE trim(rep.geo, E' \\t\\n\\r\\f\\x0B') <> ''
+GROUP BY 1, 2
+"""

@@ -314,3 +314,20 @@ FROM post_store, (VALUES ('climate'), ('health'), ('gun'), ('corruption')) AS i(
 WHERE party IS DISTINCT FROM 'None' AND date IS NOT NULL AND contains(hashtags, issue)
 GROUP BY date, issue
 """
+
+
+def rolling_party_sentiment(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Trailing 7-day post count and mean sentiment per party."""
+    return R.rolling_party_sentiment(_store(spark, tables_dir), days)
+
+
+ROLLING_PARTY_SENTIMENT_SQL = """
+WITH d AS (SELECT date, party, count(*) AS posts, count(sentiment) AS scored,
+                  sum(CAST(sentiment AS DOUBLE)) AS total
+           FROM post_store WHERE party IS DISTINCT FROM 'None' AND date IS NOT NULL GROUP BY date, party)
+SELECT date, party,
+       sum(posts) OVER w AS posts_7d,
+       sum(total) OVER w / nullif(sum(scored) OVER w, 0) AS average_7d
+FROM d
+WINDOW w AS (PARTITION BY party ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""

@@ -25,6 +25,7 @@ CASES = [
     (P.hashtag_case_variants, P.HASHTAG_CASE_VARIANTS_SQL),
     (P.copied_text_clusters, P.COPIED_TEXT_CLUSTERS_SQL),
     (P.high_volume_accounts, P.HIGH_VOLUME_ACCOUNTS_SQL),
+    (P.geo_party_volume, P.GEO_PARTY_VOLUME_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
