@@ -168,8 +168,8 @@ def export_daily_archives(spark: SparkSession, tables_dir: str, out_dir: str | N
 _AF = "regexp_replace(coalesce(CAST({c} AS VARCHAR), ''), '[\\x01\\r\\n]', ' ', 'g')"
 
 EXPORT_DAILY_ARCHIVES_SQL = f"""
-SELECT CAST(date AS DATE) AS day,
-       concat_ws(chr(1), {_AF.format(c='username')}, strftime(date, '%Y-%m-%d %H:%M'),
+SELECT CAST(date AT TIME ZONE 'UTC' AS DATE) AS day,
+       concat_ws(chr(1), {_AF.format(c='username')}, strftime(date AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M'),
                  {_AF.format(c='retweets')}, {_AF.format(c='favorites')}, {_AF.format(c='text')},
                  {_AF.format(c='geo')}, {_AF.format(c='mentions')}, {_AF.format(c='hashtags')},
                  {_AF.format(c='id')}, {_AF.format(c='permalink')}) AS line

@@ -147,7 +147,7 @@ def daily_post_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 DAILY_POST_VOLUME_SQL = _PER_POST + """
-SELECT CAST(date AS DATE) AS date, count(DISTINCT id) AS posts, count(DISTINCT u) AS authors
+SELECT CAST(date AT TIME ZONE 'UTC' AS DATE) AS date, count(DISTINCT id) AS posts, count(DISTINCT u) AS authors
 FROM (SELECT id, date, unnest(usernames) AS u FROM pp WHERE date IS NOT NULL)
 GROUP BY 1
 """
@@ -158,7 +158,8 @@ def hourly_post_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 HOURLY_POST_HEATMAP_SQL = _PER_POST + """
-SELECT CAST(isodow(date) AS INT) AS weekday, CAST(hour(date) AS INT) AS hour, count(*) AS posts
+SELECT CAST(isodow(date AT TIME ZONE 'UTC') AS INT) AS weekday, CAST(hour(date AT TIME ZONE 'UTC') AS INT) AS hour,
+       count(*) AS posts
 FROM pp WHERE date IS NOT NULL GROUP BY 1, 2
 """
 
@@ -222,7 +223,7 @@ SELECT id, date, formatted_date,
        (epoch_us(try_strptime(formatted_date, '%a %b %d %H:%M:%S +0000 %Y')) - epoch_us(date)) / 3600000000.0 AS offset_hours
 FROM collected_posts
 WHERE date IS NOT NULL AND formatted_date IS NOT NULL
-  AND formatted_date <> strftime(date, '%a %b %d %H:%M:%S +0000 %Y')
+  AND formatted_date <> strftime(date AT TIME ZONE 'UTC', '%a %b %d %H:%M:%S +0000 %Y')
 """
 
 
@@ -258,7 +259,7 @@ def high_volume_accounts(spark: SparkSession, tables_dir: str, min_posts: int =
 
 
 HIGH_VOLUME_ACCOUNTS_SQL = _PER_POST + """
-, a AS (SELECT CAST(date AS DATE) AS date, lower(rep.username) AS account, count(*) AS posts
+, a AS (SELECT CAST(date AT TIME ZONE 'UTC' AS DATE) AS date, lower(rep.username) AS account, count(*) AS posts
         FROM pp WHERE date IS NOT NULL GROUP BY 1, 2),
 t AS (SELECT date, sum(posts) AS day_posts FROM a GROUP BY date)
 SELECT a.date, account, posts, posts / day_posts AS day_share FROM a JOIN t USING (date) WHERE posts >= 3

@@ -12,9 +12,11 @@ from collections import Counter
 import duckdb
 
 
-def duck(sql: str, tables_dir: str):
+def duck(sql: str, tables_dir: str, time_zone: str = "America/Toronto"):
+    """Run ``sql`` with the tables as views. A non-UTC session zone by default,
+    so the checking SQL must not depend on the zone."""
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{time_zone}'")
     for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

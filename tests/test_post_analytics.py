@@ -56,7 +56,7 @@ def test_newest_posts_is_a_prefix_of_the_full_order(spark, data_root, folder):
 def test_distinct_authors_estimate_within_bounds(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     got = {r[0]: (r[1], r[2]) for r in P.approx_distinct_authors_daily(spark, d).collect()}
-    _, exact = duck("""SELECT CAST(date AS DATE), count(*), count(DISTINCT lower(username))
+    _, exact = duck("""SELECT CAST(date AT TIME ZONE 'UTC' AS DATE), count(*), count(DISTINCT lower(username))
                        FROM collected_posts WHERE date IS NOT NULL GROUP BY 1""", d)
     assert len(got) == len(exact)
     for day, posts, authors in exact:
@@ -88,7 +88,7 @@ def test_engagement_quantiles_within_rank_error(spark, data_root, folder):
     import math
     d = os.path.join(data_root, folder)
     got = {r[0]: r[1:] for r in P.approx_engagement_quantiles(spark, d).collect()}
-    _, per_post = duck("""SELECT CAST(min(date) AS DATE) AS day, max(favorites) AS f FROM collected_posts
+    _, per_post = duck("""SELECT CAST(min(date) AT TIME ZONE 'UTC' AS DATE) AS day, max(favorites) AS f FROM collected_posts
                           GROUP BY id HAVING min(date) IS NOT NULL AND max(favorites) IS NOT NULL""", d)
     by_day = {}
     for day, f in per_post:
