@@ -73,3 +73,20 @@ def near_duplicates(posts: DataFrame, threshold: float = 0.8) -> DataFrame:
     sb = sets.select(F.col("id").alias("id_b"), F.col("s").alias("sb"))
     scored = cand.join(sa, "id_a").join(sb, "id_b").select("id_a", "id_b", jaccard(F.col("sa"), F.col("sb")).alias("similarity"))
     return scored.filter(F.col("similarity") >= threshold)
+
+
+def exact_copy_groups(posts: DataFrame) -> DataFrame:
+    """Posts whose shingle sets are identical, one row per post: ``id``,
+    ``group_id`` (the group's smallest id as a number) and ``copies``.
+
+    The linear way to report exact copies: a copy-paste campaign of n posts
+    gives n rows, not n(n-1)/2 pairs. Groups are keyed by a hash of the
+    sorted shingle set and confirmed on the set itself.
+    """
+    words = spread(posts, "id").select("id", words_of(F.col("text")).alias("w"))
+    sets = words.select("id", F.array_sort(shingles(F.col("w"))).alias("s")).filter(F.col("s").isNotNull())
+    keyed = sets.select("id", "s", F.xxhash64("s").alias("h"))
+    num = F.col("id").cast("decimal(38,0)")
+    groups = keyed.groupBy("h", "s").agg(F.min(F.struct(num.alias("n"), F.col("id"))).alias("first"),
+                                          F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2)
+    return keyed.join(groups, ["h", "s"]).select("id", F.col("first.id").alias("group_id"), "copies")

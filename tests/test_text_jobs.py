@@ -66,3 +66,17 @@ def test_near_duplicates_against_all_pairs(spark, data_root, folder):
     strong = [p for p, s in exact.items() if s >= 0.9]
     assert strong, "expected some near-duplicates"
     assert sum(p in got for p in strong) >= 0.95 * len(strong)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_exact_copy_groups_against_brute_force(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    posts = duckdb.sql(f"SELECT id, min(text) FROM '{d}/collected_posts.parquet' GROUP BY id").fetchall()
+    groups = {}
+    for i, t in posts:
+        s = _shingles(t) if t is not None else None
+        if s:
+            groups.setdefault(frozenset(s), []).append(i)
+    expected = {i: (min(g, key=int), len(g)) for g in groups.values() if len(g) >= 2 for i in g}
+    got = {r["id"]: (r["group_id"], r["copies"]) for r in J.exact_copy_posts(spark, d).collect()}
+    assert got == expected
