@@ -42,6 +42,7 @@ def author_activity(posts: DataFrame) -> DataFrame:
 
 
 def top_authors_by_engagement(posts: DataFrame, k: int = 20) -> DataFrame:
+    """The k accounts with the highest summed retweets plus favorites, ranked."""
     p = per_post(posts).select("id", (F.coalesce("retweets", F.lit(0)) + F.coalesce("favorites", F.lit(0))).alias("e"),
                                F.explode("usernames").alias("username"))
     agg = p.groupBy("username").agg(F.count(F.lit(1)).alias("posts"), F.sum("e").alias("engagement"))
@@ -51,6 +52,7 @@ def top_authors_by_engagement(posts: DataFrame, k: int = 20) -> DataFrame:
 
 
 def mention_frequency(posts: DataFrame) -> DataFrame:
+    """Mentioned accounts (lower-cased, '@' removed) by occurrences and distinct posts."""
     m = per_post(posts).select("id", F.explode(split_tags(F.col("rep.mentions"))).alias("m"))
     m = m.filter((F.col("m") != "") & (F.col("m") != "@")).select(
         "id", F.lower(F.regexp_replace("m", "^@", "")).alias("mention"))
@@ -58,12 +60,14 @@ def mention_frequency(posts: DataFrame) -> DataFrame:
 
 
 def geo_post_counts(posts: DataFrame) -> DataFrame:
+    """Distinct posts and authors per trimmed place name."""
     g = posts.select("id", "username", F.trim(F.col("geo"), F.lit(" \t\n\r\f\u000b")).alias("g")).filter(F.col("g") != "")
     return g.groupBy(F.col("g").alias("geo")).agg(F.countDistinct("id").alias("posts"),
                                                   F.countDistinct("username").alias("authors"))
 
 
 def daily_post_volume(posts: DataFrame) -> DataFrame:
+    """Distinct posts and authors per UTC day of each post's earliest date."""
     p = per_post(posts).filter(F.col("date").isNotNull()).select(
         "id", utc_date(F.col("date")).alias("date"), "usernames")
     authors = p.select("date", F.explode("usernames").alias("username")).groupBy("date").agg(
@@ -73,12 +77,14 @@ def daily_post_volume(posts: DataFrame) -> DataFrame:
 
 
 def hourly_post_heatmap(posts: DataFrame) -> DataFrame:
+    """Distinct posts per ISO weekday and UTC hour."""
     p = per_post(posts).filter(F.col("date").isNotNull())
     return p.groupBy(iso_weekday(utc_date(F.col("date"))).alias("weekday"),
                      utc_hour(F.col("date")).alias("hour")).agg(F.count(F.lit(1)).alias("posts"))
 
 
 def url_domain_counts(posts: DataFrame) -> DataFrame:
+    """Lower-cased link hosts by occurrences and distinct posts."""
     links = per_post(posts).select("id", F.explode(F.split(F.col("rep.urls"), ",", -1)).alias("u"))
     host = F.regexp_extract("u", r"://([^/?#:]*)", 1)
     d = links.filter((F.col("u") != "") & F.col("u").contains("://")).select("id", F.lower(host).alias("domain"))
@@ -86,6 +92,7 @@ def url_domain_counts(posts: DataFrame) -> DataFrame:
 
 
 def engagement_by_party(posts: DataFrame) -> DataFrame:
+    """Per party label: posts, summed largest retweets and favorites."""
     p = per_post(posts).select("id", label_party(F.lower(F.col("rep.hashtags"))).alias("party"),
                                F.coalesce("retweets", F.lit(0)).alias("r"), F.coalesce("favorites", F.lit(0)).alias("f"))
     return p.groupBy("party").agg(F.count(F.lit(1)).alias("posts"), F.sum("r").alias("retweets"),
@@ -93,6 +100,7 @@ def engagement_by_party(posts: DataFrame) -> DataFrame:
 
 
 def author_party_profile(posts: DataFrame) -> DataFrame:
+    """Per lower-cased account: posts and posts per party label."""
     p = per_post(posts).select("id", F.lower(F.col("rep.username")).alias("account"),
                                label_party(F.lower(F.col("rep.hashtags")), unlabelled=None).alias("party"))
     return p.groupBy("account").agg(
@@ -109,6 +117,7 @@ def geo_party_volume(posts: DataFrame) -> DataFrame:
 
 
 def recollected_post_changes(posts: DataFrame) -> DataFrame:
+    """Per id collected at least twice: copies, versions and count ranges."""
     versions = posts.groupBy(*posts.columns).agg(F.count(F.lit(1)).alias("n"))
     return versions.groupBy("id").agg(
         F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions"),
@@ -130,6 +139,7 @@ def formatted_date_mismatch(posts: DataFrame) -> DataFrame:
 
 
 def hashtag_case_variants(posts: DataFrame) -> DataFrame:
+    """Tags with several case spellings: variants, occurrences, commonest spelling."""
     occ = posts.select(F.explode(split_tags(F.col("hashtags"))).alias("tag")).filter(
         (F.col("tag") != "") & (F.col("tag") != "#"))
     spell = occ.groupBy(F.lower("tag").alias("tag_key"), "tag").agg(F.count(F.lit(1)).alias("n"))

@@ -31,6 +31,7 @@ def drop_unlabelled(store: DataFrame) -> DataFrame:
 
 
 def filter_parties(df: DataFrame, parties: Sequence[str]) -> DataFrame:
+    """Rows whose party is one of ``parties``."""
     return df.filter(F.col("party").isin(list(parties)))
 
 
@@ -76,6 +77,7 @@ def cloud_weights(store: DataFrame, k: int = 200) -> DataFrame:
 
 
 def keyword_cloud_weights(store: DataFrame, keyword: str = "voss", n: int = 200) -> DataFrame:
+    """Word-cloud weights for the tags containing ``keyword``."""
     counts = keyword_hashtag_frequency(store, keyword).withColumnRenamed("hashtags", "hashtag")
     return top_weights(counts, n)
 
@@ -134,6 +136,7 @@ def daily_sentiment_counts(store: DataFrame, parties: Sequence[str] = PARTIES) -
 
 
 def daily_party_volume(store: DataFrame) -> DataFrame:
+    """Labelled rows per (date, party)."""
     return drop_unlabelled(store).groupBy("date", "party").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -196,6 +199,7 @@ def sentiment_series(store: DataFrame, parties: Sequence[str] = ("L", "N"), mont
 
 
 def issue_sentiment_by_party(store: DataFrame, issues: Sequence[str] = ISSUES) -> DataFrame:
+    """Per (year, month, party, issue): posts, mean sentiment, negative share."""
     rows = issue_rows(store.filter(F.col("date").isNotNull()), issues, "date", "party", "sentiment",
                       "sentiment_category")
     return rows.groupBy(F.year("date").alias("year"), F.month("date").alias("month"), "party", "issue").agg(
@@ -205,12 +209,14 @@ def issue_sentiment_by_party(store: DataFrame, issues: Sequence[str] = ISSUES) -
 
 
 def party_share_of_voice(store: DataFrame) -> DataFrame:
+    """Per dated (date, party): posts and share of the day's labelled posts."""
     counts = drop_unlabelled(store).filter(F.col("date").isNotNull()).groupBy("date", "party").agg(
         F.count(F.lit(1)).alias("posts"))
     return counts.withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy("date")))
 
 
 def weekly_party_volume(store: DataFrame) -> DataFrame:
+    """Labelled dated rows per (Monday week start, party) with category counts."""
     cat = F.col("sentiment_category")
     return drop_unlabelled(store).filter(F.col("date").isNotNull()).groupBy(
         week_start(F.col("date")).alias("week_start"), "party").agg(
@@ -280,4 +286,5 @@ def union_reports(*reports: DataFrame) -> DataFrame:
 
 
 def order_report(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+    """Sort a report (ties broken by the remaining keys the caller lists)."""
     return df.orderBy(*keys)

@@ -94,6 +94,7 @@ def newest_posts(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFram
 
 
 def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account as stored: distinct posts, summed engagement, first and last post time."""
     return P.author_activity(_posts(spark, tables_dir))
 
 
@@ -106,6 +107,7 @@ GROUP BY username
 
 
 def top_authors_by_engagement(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The k accounts whose posts drew the most retweets plus favorites."""
     return P.top_authors_by_engagement(_posts(spark, tables_dir), k)
 
 
@@ -120,6 +122,7 @@ FROM a ORDER BY engagement DESC, username LIMIT 20
 
 
 def mention_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each account is mentioned, by occurrences and by posts."""
     return P.mention_frequency(_posts(spark, tables_dir))
 
 
@@ -132,6 +135,7 @@ GROUP BY 1
 
 
 def geo_post_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct posts and authors per place name."""
     return P.geo_post_counts(_posts(spark, tables_dir))
 
 
@@ -143,6 +147,7 @@ GROUP BY 1
 
 
 def daily_post_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct posts and authors per UTC day, labelled or not."""
     return P.daily_post_volume(_posts(spark, tables_dir))
 
 
@@ -154,6 +159,7 @@ GROUP BY 1
 
 
 def hourly_post_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct posts per weekday and UTC hour."""
     return P.hourly_post_heatmap(_posts(spark, tables_dir))
 
 
@@ -165,6 +171,7 @@ FROM pp WHERE date IS NOT NULL GROUP BY 1, 2
 
 
 def url_domain_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linked web domains by occurrences and by posts."""
     return P.url_domain_counts(_posts(spark, tables_dir))
 
 
@@ -177,6 +184,7 @@ GROUP BY 1
 
 
 def engagement_by_party(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and summed engagement per party label on collected posts."""
     return P.engagement_by_party(_posts(spark, tables_dir))
 
 
@@ -191,6 +199,7 @@ FROM pp GROUP BY 1
 
 
 def author_party_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account, posts in total and per party label."""
     return P.author_party_profile(_posts(spark, tables_dir))
 
 
@@ -203,6 +212,7 @@ GROUP BY account
 
 
 def recollected_post_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts collected more than once and the range of their counts."""
     return P.recollected_post_changes(_posts(spark, tables_dir))
 
 
@@ -215,6 +225,7 @@ FROM v GROUP BY id HAVING sum(n) >= 2
 
 
 def formatted_date_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts whose display date disagrees with their UTC timestamp, with the offset."""
     return P.formatted_date_mismatch(_posts(spark, tables_dir))
 
 
@@ -228,6 +239,7 @@ WHERE date IS NOT NULL AND formatted_date IS NOT NULL
 
 
 def hashtag_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tags written in several spellings that differ only in case."""
     return P.hashtag_case_variants(_posts(spark, tables_dir))
 
 
@@ -240,6 +252,7 @@ FROM s GROUP BY tag_key HAVING count(*) >= 2
 
 
 def copied_text_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalised texts posted by at least two accounts."""
     return P.copied_text_clusters(_posts(spark, tables_dir))
 
 
@@ -267,14 +280,17 @@ SELECT a.date, account, posts, posts / day_posts AS day_share FROM a JOIN t USIN
 
 
 def approx_distinct_authors_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per UTC day and a HyperLogLog estimate of distinct authors."""
     return P.approx_distinct_authors_daily(_posts(spark, tables_dir))
 
 
 def approx_top_hashtags(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """The 50 most used tags, case-insensitively (exact counts)."""
     return P.top_hashtags(_posts(spark, tables_dir), k)
 
 
 def approx_engagement_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, approximate median, 90th and 99th percentile of favorites per post."""
     return P.approx_engagement_quantiles(_posts(spark, tables_dir))
 
 

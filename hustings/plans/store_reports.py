@@ -180,6 +180,7 @@ SELECT hashtag, count, count / max(count) OVER () AS weight FROM c
 
 
 def keyword_cloud_weights(spark: SparkSession, tables_dir: str, keyword: str = "voss", n: int = 200) -> DataFrame:
+    """Word-cloud weights for the tags containing a keyword."""
     return R.keyword_cloud_weights(_store(spark, tables_dir), keyword, n)
 
 
@@ -193,6 +194,7 @@ SELECT hashtag, count, count / max(count) OVER () AS weight FROM c
 
 
 def issue_sentiment_by_party(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, party and issue: labelled posts, mean sentiment, negative share."""
     return R.issue_sentiment_by_party(_store(spark, tables_dir))
 
 
@@ -207,6 +209,7 @@ GROUP BY ALL
 
 
 def party_share_of_voice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each party's share of the day's labelled posts."""
     return R.party_share_of_voice(_store(spark, tables_dir))
 
 
@@ -218,6 +221,7 @@ SELECT date, party, posts, posts / sum(posts) OVER (PARTITION BY date) AS share
 
 
 def weekly_party_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled posts per week (from Monday) and party, with positive and negative counts."""
     return R.weekly_party_volume(_store(spark, tables_dir))
 
 
@@ -231,6 +235,7 @@ GROUP BY ALL
 
 
 def sentiment_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored sentiment per party in ten equal bins of [-1, 1]."""
     return R.sentiment_histogram(_store(spark, tables_dir))
 
 
@@ -246,6 +251,7 @@ FROM b GROUP BY party, bin
 
 
 def hashtag_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per day carrying each tag."""
     return R.hashtag_daily_trend(_store(spark, tables_dir))
 
 
@@ -258,6 +264,7 @@ GROUP BY date, t
 
 
 def trending_hashtags(spark: SparkSession, tables_dir: str, day: str = "2019-10-21", min_posts: int = 5) -> DataFrame:
+    """Tags surging on a day against their previous week's daily average."""
     return R.trending_hashtags(_store(spark, tables_dir), day, min_posts)
 
 
@@ -275,6 +282,7 @@ FROM a WHERE day_posts >= 5
 
 
 def hashtag_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts containing both tags of each tag pair."""
     return R.hashtag_cooccurrence(_store(spark, tables_dir))
 
 

@@ -48,10 +48,12 @@ def post_ids(lines: DataFrame) -> DataFrame:
 
 
 def first_seen_by_id(lines: DataFrame) -> DataFrame:
+    """The stream of lines reduced to each post id's first line (stateful)."""
     return post_ids(lines).groupBy("id").applyInPandasWithState(
         _first_seen, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def dedupe_stream(lines: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start the de-duplicating stream into a Parquet folder with a checkpoint."""
     return (first_seen_by_id(lines).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
             .format("parquet").trigger(**(trigger or {"availableNow": True})).start(path))
