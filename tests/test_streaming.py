@@ -117,3 +117,21 @@ def test_compacted_keyed_store_keeps_the_current_view(spark, sf001, scratch):
     first = J.upsert_store_by_post_id(spark, sf001, scratch + "/run")
     compacted = I.compact_store(spark, scratch + "/run/data", scratch + "/compact")
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, compacted.collect()))
+
+
+def test_late_file_updates_earlier_days(spark, sf01, scratch):
+    a, b = _split_lines(spark, sf01, scratch)
+    topic = scratch + "/topic"
+    data, ck = scratch + "/volume", scratch + "/ck"
+    shutil.copy(f"{scratch}/first/{a}", f"{topic}/a.parquet")
+    G.write_changes(G.running_party_volume(_stream(spark, topic)), data, ck).awaitTermination()
+    first = {(r["date"], r["party"]): r["count"]
+             for r in G.read_current(spark, data, ["date", "party"], ["count"]).collect()}
+    shutil.copy(f"{scratch}/second/{b}", f"{topic}/b.parquet")
+    G.write_changes(G.running_party_volume(_stream(spark, topic)), data, ck).awaitTermination()
+    final = G.read_current(spark, data, ["date", "party"], ["count"])
+    assert_same(final, J.STREAM_DAILY_PARTY_VOLUME_SQL, sf01)
+    after = {(r["date"], r["party"]): r["count"] for r in final.collect()}
+    grown = [k for k in first if after[k] > first[k]]
+    assert grown, "late lines in the second file should update days already seen"
+    assert all(after[k] >= first[k] for k in first)
