@@ -90,7 +90,7 @@ def stream_dedupe_by_post_id(spark: SparkSession, tables_dir: str, out_dir: str
     """Each post id once, from its first line on the stream."""
     data, ck = _folders(spark, "dedupe", out_dir)
     _run(D.dedupe_stream(line_stream(spark, tables_dir), data, ck))
-    return spark.read.parquet(data)
+    return spark.read.schema(D.OUTPUT_SCHEMA).parquet(data)
 
 
 STREAM_DEDUPE_BY_POST_ID_SQL = """
@@ -107,7 +107,7 @@ def stream_windowed_tag_trends(spark: SparkSession, tables_dir: str, out_dir: st
     """Hourly tag counts by post time; windows close after the lateness allowance."""
     data, ck = _folders(spark, "windowed_trends", out_dir)
     _run(G.append_windows(G.windowed_tag_trends(line_stream(spark, tables_dir), window, lateness), data, ck))
-    return spark.read.parquet(data)
+    return spark.read.schema(G.WINDOW_SCHEMA).parquet(data)
 
 
 def upsert_store_by_post_id(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -41,6 +41,9 @@ def running_party_volume(lines: DataFrame) -> DataFrame:
     return rec.filter(F.col("party") != "None").groupBy("date", "party").agg(F.count(F.lit(1)).alias("count"))
 
 
+WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, hashtag string, count bigint"
+
+
 def windowed_tag_trends(lines: DataFrame, window: str = "1 hour", lateness: str = "6 hours") -> DataFrame:
     """Tag counts per event-time window of post time.
 
