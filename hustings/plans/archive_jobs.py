@@ -162,7 +162,7 @@ def export_daily_archives(spark: SparkSession, tables_dir: str, out_dir: str | N
     out = run_folder(spark, "daily_archives", out_dir)
     write_archive(rows, out + "/days")
     rejects.write.mode("errorifexists").parquet(out + "/rejects")
-    return spark.read.text(out + "/days").select("day", F.col("value").alias("line"))
+    return spark.read.schema("value string, day date").text(out + "/days").select("day", F.col("value").alias("line"))
 
 
 _AF = "regexp_replace(coalesce(CAST({c} AS VARCHAR), ''), '[\\x01\\r\\n]', ' ', 'g')"

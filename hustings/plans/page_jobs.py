@@ -89,4 +89,4 @@ def export_archive_from_pages(spark: SparkSession, tables_dir: str, out_dir: str
     rows, _ = archive_rows(posts)
     out = run_folder(spark, "page_archives", out_dir)
     write_archive(rows, out)
-    return spark.read.text(out).select("day", F.col("value").alias("line"))
+    return spark.read.schema("value string, day date").text(out).select("day", F.col("value").alias("line"))
