@@ -189,11 +189,10 @@ def sentiment_series(store: DataFrame, parties: Sequence[str] = ("L", "N"), mont
     last ``months`` calendar months before the latest date (all when None)."""
     rows = filter_parties(store, parties).filter(F.col("date").isNotNull())
     if months is not None:
-        latest = rows.agg(F.max("date").alias("__latest"))
-        # A one-row aggregate: broadcasting it is bounded by construction.
-        rows = (rows.crossJoin(F.broadcast(latest))
-                .filter(F.col("date") >= F.add_months(F.col("__latest"), -int(months)))
-                .drop("__latest"))
+        # One scalar from a partially aggregated max; the filter then uses it as a literal.
+        latest = rows.agg(F.max("date")).first()[0]
+        if latest is not None:
+            rows = rows.filter(F.col("date") >= F.add_months(F.lit(latest), -int(months)))
     return rows.groupBy("date", "party").agg(F.avg(F.col("sentiment").cast("double")).alias("average")).select(
         "date", "party", party_name(F.col("party")).alias("party_name"), "average")
 
