@@ -62,9 +62,16 @@ def _distinct_sets(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     row per post (``id``, ``gid``, ``copies``). A copy-paste group of any size
     becomes one set row; partial aggregation absorbs it before the shuffle.
     """
-    words = spread(posts, "id").select("id", words_of(F.col("text")).alias("w"))
-    sets = words.select("id", F.array_sort(shingles(F.col("w"))).alias("s")).filter(F.col("s").isNotNull())
-    keyed = sets.select("id", "s", F.xxhash64("s").alias("h"))
+    # Filter on the word count, not on the shingle array: a filter on the
+    # array would be pushed below the projection and inline the word split
+    # into the per-shingle lambda, re-running the regex once per shingle.
+    words = spread(posts, "id").select("id", words_of(F.col("text")).alias("w")).filter(F.size("w") >= 3)
+    sets = words.select("id", F.array_sort(shingles(F.col("w"))).alias("s"))
+    # The sets feed both the grouping and the member join; compute them once
+    # into the shared checkpoint folder. (Left as a plan, the join's inferred
+    # not-null filter on the set would also pull the shingling below it.)
+    checkpoint_root(posts.sparkSession)
+    keyed = sets.select("id", "s", F.xxhash64("s").alias("h")).checkpoint(eager=True)
     num = F.col("id").cast("decimal(38,0)")
     groups = keyed.groupBy("h", "s").agg(F.min(F.struct(num.alias("n"), F.col("id"))).alias("first"),
                                           F.count(F.lit(1)).alias("copies"))
@@ -111,7 +118,6 @@ def near_duplicates(posts: DataFrame, threshold: float = 0.8, pair_block: int =
     sets, members = _distinct_sets(posts)
     # Signatures feed the bucket self-join and both similarity lookups;
     # compute them once and cut the lineage in the shared checkpoint folder.
-    checkpoint_root(posts.sparkSession)
     sets = sets.withColumn("bands", minhash_bands(F.col("s"))).checkpoint(eager=True)
     buckets = sets.select("gid", F.posexplode("bands").alias("band", "key"))
     a, b = buckets.alias("a"), buckets.alias("b")
