@@ -99,10 +99,10 @@ def defect_report(lines: DataFrame) -> DataFrame:
     sums = v.agg(*[F.count(F.when(c, 1)).alias(k) for k, c in flags.items()])
     replayed = (v.groupBy("source_file", "value").agg(F.count(F.lit(1)).alias("n"))
                 .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("replayed")))
-    both = sums.crossJoin(replayed)  # two one-row aggregates
-    stack = ", ".join(f"'{k}', `{k}`" for k in DEFECT_KINDS)
-    return both.selectExpr(f"stack({len(DEFECT_KINDS)}, {stack}) AS (defect, lines)").select(
-        "defect", F.col("lines").cast("bigint"))
+    stack = ", ".join(f"'{k}', `{k}`" for k in flags)
+    per_kind = sums.selectExpr(f"stack({len(flags)}, {stack}) AS (defect, lines)")
+    replay_kind = replayed.select(F.lit("replayed").alias("defect"), F.col("replayed").alias("lines"))
+    return per_kind.unionByName(replay_kind).select("defect", F.col("lines").cast("bigint"))
 
 
 def late_arrivals(lines: DataFrame, late_after_hours: float = 24.0) -> DataFrame:

@@ -55,7 +55,7 @@ def validate(store: DataFrame) -> DataFrame:
     sums = store.agg(*[F.count(F.when(c, 1)).alias(k) for k, c in checks.items()])
     copies = (store.groupBy(*POST_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
               .agg(F.coalesce(F.sum(F.when(F.col("n") >= 2, F.col("n"))), F.lit(0)).alias("replay_copy")))
-    both = sums.crossJoin(copies)  # two one-row aggregates
-    stack = ", ".join(f"'{k}', `{k}`" for k in RULES)
-    return both.selectExpr(f"stack({len(RULES)}, {stack}) AS (rule, violations)").select(
-        "rule", F.col("violations").cast("bigint"))
+    stack = ", ".join(f"'{k}', `{k}`" for k in checks)
+    per_rule = sums.selectExpr(f"stack({len(checks)}, {stack}) AS (rule, violations)")
+    copy_rule = copies.select(F.lit("replay_copy").alias("rule"), F.col("replay_copy").alias("violations"))
+    return per_rule.unionByName(copy_rule).select("rule", F.col("violations").cast("bigint"))
