@@ -73,7 +73,7 @@ def assign_row_id(df: DataFrame, key_col: str | None = None, out_col: str = "uui
     """Add a row key: a random UUID, or with ``key_col`` a deterministic one."""
     if key_col is None:
         return df.withColumn(out_col, F.expr("uuid()"))
-    return df.withColumn(out_col, md5_uuid(F.col(key_col)))
+    return df.withColumn(out_col, md5_uuid(F.col(key_col).cast("string")))
 
 
 def enrich(raw: DataFrame, lexicon: Lexicon | DataFrame, stop_words: Sequence[str],

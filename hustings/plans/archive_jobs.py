@@ -70,7 +70,9 @@ def quarantine_invalid_lines(spark: SparkSession, tables_dir: str, out_dir: str
         out + "/quarantine")
     lexicon = read_table(spark, tables_dir, "polarity_lexicon")
     stop_words = load_stop_words(read_table(spark, tables_dir, "stop_words"))
-    append_to_store(enrich(A.parse_records(spread(good, "msg_offset")), lexicon, stop_words), out + "/store")
+    # uuid keyed on the unique stream position: retried tasks write the same rows
+    records = A.parse_records(spread(good, "msg_offset"), keep=("msg_offset",))
+    append_to_store(enrich(records, lexicon, stop_words, key_col="msg_offset"), out + "/store")
     return spark.read.parquet(out + "/quarantine")
 
 

@@ -32,7 +32,9 @@ def enrich_archive_batch(spark: SparkSession, tables_dir: str, store_dir: str |
     lines = spread(read_table(spark, tables_dir, "archive_lines"), "msg_offset")
     lexicon = read_table(spark, tables_dir, "polarity_lexicon")
     stop_words = load_stop_words(read_table(spark, tables_dir, "stop_words"))
-    enriched = enrich(A.csv_records(lines), lexicon, stop_words)
+    # uuid is keyed on the unique stream position, so a retried task after
+    # executor loss writes exactly the same rows
+    enriched = enrich(A.csv_records(lines, keep=("msg_offset",)), lexicon, stop_words, key_col="msg_offset")
     out = store_dir or work_path(spark, "store")
     append_to_store(enriched, out)
     return read_store(spark, out).select(*STORE_COLUMNS)

@@ -73,3 +73,11 @@ def test_report_files_read_back_with_a_schema(spark, sf01, scratch):
     avg = read_report(spark, _run(scratch) + "/output/Avg-Senti-for-dash", "date date, party string, average double")
     assert_same(avg, """SELECT date, party, avg(CAST(sentiment AS DOUBLE)) AS average FROM post_store
                         WHERE party IS DISTINCT FROM 'None' GROUP BY date, party""", sf01)
+
+
+def test_batch_enrichment_keys_are_distinct_and_repeatable(spark, data_root, scratch):
+    d = os.path.join(data_root, "odd")
+    first = J.enrich_archive_batch(spark, d, os.path.join(scratch, "a")).select("uuid", "tweet").collect()
+    second = J.enrich_archive_batch(spark, d, os.path.join(scratch, "b")).select("uuid", "tweet").collect()
+    assert len({r["uuid"] for r in first}) == len(first) > 0
+    assert sorted(map(tuple, first)) == sorted(map(tuple, second))
