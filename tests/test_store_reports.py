@@ -42,3 +42,19 @@ def test_matches_sql(spark, sf01, job, sql):
 def test_matches_sql_on_odd_rows(spark, data_root, job, sql):
     odd = os.path.join(data_root, "odd")
     assert_same(job(spark, odd), sql, odd)
+
+
+def test_sentiment_series_window_on_small_and_empty_stores(spark):
+    import datetime as dt
+
+    from hustings.operators import reports as R
+    schema = "date date, tweet string, hashtags string, sentiment float, sentiment_category string, party string, uuid string"
+    rows = [(dt.date(2019, 9, 1), "a", "x", 0.5, "positive", "L", "1"),
+            (dt.date(2019, 10, 1), "b", "x", -0.5, "negative", "L", "2"),
+            (dt.date(2019, 10, 21), "c", "x", 0.25, "positive", "N", "3"),
+            (None, "d", "x", 1.0, "positive", "L", "4"),
+            (dt.date(2019, 10, 21), "e", "x", 1.0, "positive", "C", "5")]
+    got = sorted(tuple(r) for r in R.sentiment_series(spark.createDataFrame(rows, schema)).collect())
+    # latest date 2019-10-21 (party C does not count): window starts 2019-09-21
+    assert [(r[0], r[1], r[3]) for r in got] == [(dt.date(2019, 10, 1), "L", -0.5), (dt.date(2019, 10, 21), "N", 0.25)]
+    assert R.sentiment_series(spark.createDataFrame([], schema)).collect() == []
