@@ -22,18 +22,28 @@ ONE_ROW_FIELDS = ("username", "text", "mentions", "hashtags", "urls", "geo", "la
 
 
 def per_post(posts: DataFrame, *extra: Column) -> DataFrame:
-    """One row per id: largest non-null counts, earliest non-null date, the
-    set of usernames as stored, and one representative row's text fields
-    (the smallest by value, so the choice is deterministic)."""
+    """One row per id: largest non-null counts, earliest non-null date and
+    one representative row's text fields (the smallest by value, so the
+    choice is deterministic)."""
     rep = F.min(F.struct(*[F.col(c) for c in ONE_ROW_FIELDS])).alias("rep")
     return posts.groupBy("id").agg(
         F.max("retweets").alias("retweets"), F.max("favorites").alias("favorites"),
-        F.min("date").alias("date"), F.collect_set("username").alias("usernames"), rep, *extra)
+        F.min("date").alias("date"), rep, *extra)
+
+
+def post_authors(posts: DataFrame) -> DataFrame:
+    """Each post's non-null usernames as stored, one ``(id, username)`` row each.
+
+    A distinct rather than a per-id set: a post collected many times under
+    many names is spread over tasks by (id, username) instead of being
+    gathered into one row.
+    """
+    return posts.select("id", "username").filter(F.col("username").isNotNull()).distinct()
 
 
 def author_activity(posts: DataFrame) -> DataFrame:
     """Per username as stored: distinct posts, summed engagement, first/last post."""
-    p = per_post(posts).select("id", "retweets", "favorites", "date", F.explode("usernames").alias("username"))
+    p = per_post(posts).select("id", "retweets", "favorites", "date").join(post_authors(posts), "id")
     return p.groupBy("username").agg(
         F.count(F.lit(1)).alias("posts"),
         F.coalesce(F.sum("retweets"), F.lit(0)).alias("retweets"),
@@ -43,8 +53,8 @@ def author_activity(posts: DataFrame) -> DataFrame:
 
 def top_authors_by_engagement(posts: DataFrame, k: int = 20) -> DataFrame:
     """The k accounts with the highest summed retweets plus favorites, ranked."""
-    p = per_post(posts).select("id", (F.coalesce("retweets", F.lit(0)) + F.coalesce("favorites", F.lit(0))).alias("e"),
-                               F.explode("usernames").alias("username"))
+    p = per_post(posts).select("id", (F.coalesce("retweets", F.lit(0)) + F.coalesce("favorites", F.lit(0))).alias("e")
+                               ).join(post_authors(posts), "id")
     agg = p.groupBy("username").agg(F.count(F.lit(1)).alias("posts"), F.sum("e").alias("engagement"))
     top = agg.orderBy(F.desc("engagement"), F.asc("username")).limit(k)
     return top.select(F.row_number().over(Window.orderBy(F.desc("engagement"), F.asc("username"))).cast("int").alias("rank"),
@@ -68,10 +78,8 @@ def geo_post_counts(posts: DataFrame) -> DataFrame:
 
 def daily_post_volume(posts: DataFrame) -> DataFrame:
     """Distinct posts and authors per UTC day of each post's earliest date."""
-    p = per_post(posts).filter(F.col("date").isNotNull()).select(
-        "id", utc_date(F.col("date")).alias("date"), "usernames")
-    authors = p.select("date", F.explode("usernames").alias("username")).groupBy("date").agg(
-        F.countDistinct("username").alias("authors"))
+    p = per_post(posts).filter(F.col("date").isNotNull()).select("id", utc_date(F.col("date")).alias("date"))
+    authors = p.join(post_authors(posts), "id").groupBy("date").agg(F.countDistinct("username").alias("authors"))
     counts = p.groupBy("date").agg(F.count(F.lit(1)).alias("posts"))
     return counts.join(authors, "date").select("date", "posts", "authors")
 
