@@ -259,6 +259,30 @@ def hashtag_sentiment(store: DataFrame, min_posts: int = 1) -> DataFrame:
     ).filter(F.col("posts") >= min_posts)
 
 
+def party_hashtag_lift(store: DataFrame, min_posts: int = 20, parties: Sequence[str] = PARTIES) -> DataFrame:
+    """Tags each party's posts use more (or less) than labelled posts overall.
+
+    Per (party, tag) for tags on at least ``min_posts`` labelled posts:
+    ``posts`` of the party carrying the tag, ``party_share`` (of the party's
+    posts), ``overall_share`` (of all labelled posts) and ``lift``, their
+    ratio -- above 1 the party over-uses the tag. Each distinct tag counts
+    once per row. The party totals hold one row per listed party, so joining
+    them is bounded by the party list, not by the data.
+    """
+    labelled = filter_parties(store, parties)
+    per_pair = distinct_tags_per_row(labelled, "party").groupBy("party", "hashtag").agg(
+        F.count(F.lit(1)).alias("posts"))
+    per_tag = per_pair.groupBy("hashtag").agg(F.sum("posts").alias("tag_posts")).filter(
+        F.col("tag_posts") >= min_posts)
+    totals = labelled.groupBy("party").agg(F.count(F.lit(1)).alias("party_posts"))
+    totals = totals.withColumn("all_posts", F.sum("party_posts").over(Window.partitionBy()))
+    rows = per_pair.join(per_tag, "hashtag").join(F.broadcast(totals), "party")
+    party_share = F.col("posts") / F.col("party_posts")
+    overall_share = F.col("tag_posts") / F.col("all_posts")
+    return rows.select("party", "hashtag", "posts", party_share.alias("party_share"),
+                       overall_share.alias("overall_share"), (party_share / overall_share).alias("lift"))
+
+
 def daily_issue_volume(store: DataFrame, issues: Sequence[str] = ISSUES) -> DataFrame:
     """Labelled posts per day touching each campaign issue (a daily view of
     the monthly issues chart); dated rows only."""

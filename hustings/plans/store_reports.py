@@ -311,6 +311,25 @@ FROM t GROUP BY hashtag
 """
 
 
+def party_hashtag_lift(spark: SparkSession, tables_dir: str, min_posts: int = 20) -> DataFrame:
+    """Per party, how much more often than overall its posts carry each common tag."""
+    return R.party_hashtag_lift(_store(spark, tables_dir), min_posts)
+
+
+PARTY_HASHTAG_LIFT_SQL = """
+WITH l AS (SELECT party, hashtags FROM post_store WHERE party IN ('L', 'C', 'N')),
+t AS (SELECT party, unnest(list_distinct(list_filter(string_split(hashtags, ' '), lambda x: x <> ''))) AS hashtag
+      FROM l),
+pp AS (SELECT party, count(*) AS party_posts FROM l GROUP BY party),
+pt AS (SELECT party, hashtag, count(*) AS posts FROM t GROUP BY party, hashtag),
+tg AS (SELECT hashtag, count(*) AS tag_posts FROM t GROUP BY hashtag HAVING count(*) >= 20)
+SELECT pt.party, pt.hashtag, pt.posts, pt.posts / pp.party_posts AS party_share,
+       tg.tag_posts / (SELECT count(*) FROM l) AS overall_share,
+       (pt.posts / pp.party_posts) / (tg.tag_posts / (SELECT count(*) FROM l)) AS lift
+FROM pt JOIN pp USING (party) JOIN tg USING (hashtag)
+"""
+
+
 def daily_issue_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled posts per day and campaign issue."""
     return R.daily_issue_volume(_store(spark, tables_dir))

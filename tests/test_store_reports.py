@@ -27,6 +27,7 @@ CASES = [
     (P.trending_hashtags, P.TRENDING_HASHTAGS_SQL),
     (P.hashtag_cooccurrence, P.HASHTAG_COOCCURRENCE_SQL),
     (P.hashtag_sentiment, P.HASHTAG_SENTIMENT_SQL),
+    (P.party_hashtag_lift, P.PARTY_HASHTAG_LIFT_SQL),
     (P.daily_issue_volume, P.DAILY_ISSUE_VOLUME_SQL),
     (P.rolling_party_sentiment, P.ROLLING_PARTY_SENTIMENT_SQL),
 ]
