@@ -66,3 +66,14 @@ def test_written_store_prunes_date_partitions(spark, sf001, scratch):
     p = plan(day)
     assert "PartitionFilters: [isnotnull(date" in p and "2019-10-21" in p
     assert day.count() == spark.read.parquet(sf001 + "/post_store.parquet").filter("date = DATE'2019-10-21'").count()
+
+
+def test_reports_plan_no_cartesian_or_nested_loop_joins(spark, sf001):
+    from hustings.plans import archive_jobs, store_jobs, text_jobs
+    jobs = [store_reports.sentiment_series, store_reports.party_hashtag_lift, store_reports.hashtag_cooccurrence,
+            store_reports.issue_share, post_analytics.author_activity, post_analytics.daily_post_volume,
+            post_analytics.top_authors_by_engagement, archive_jobs.archive_defect_report,
+            store_jobs.validate_store_rows, text_jobs.near_duplicate_posts]
+    for job in jobs:
+        p = plan(job(spark, sf001))
+        assert "CartesianProduct" not in p and "NestedLoopJoin" not in p, job.__name__
