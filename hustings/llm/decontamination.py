@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hustings.llm.bitmap_filter import mark_possible
 from hustings.llm.columns import let, plain_words
 from hustings.llm.storage import stored
 
@@ -84,13 +85,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
                 i["at"], lambda at: F.sequence(at, at + i["span"] - 1))))))).alias("n_hit"),
             F.array_sort(F.array_distinct(F.flatten(F.transform(hit, lambda i: i["ids"])))).alias("ids")))
 
-    keyed = docs.select("doc_id", "text", *text_key(F.col("text"))).join(aligned, KEY, "left")
-    judged = keyed.select("doc_id", let(plain_words(F.col("text")), lambda w: F.struct(
-        F.size(w).cast("long").alias("n_words"), F.when(F.col("items").isNotNull(), judge(w)).alias("hit"))).alias("r"))
-    ids = F.coalesce("r.hit.ids", F.array().cast("array<string>"))
+    keyed = mark_possible(docs.select("doc_id", "text", *text_key(F.col("text"))), F.col(KEY[0]), aligned.select(KEY[0]), "possible")
+    # only texts with hits are shuffled; of the others, the number of words
+    narrow = keyed.select("doc_id", *KEY, F.size(plain_words(F.col("text"))).cast("long").alias("n_words"),
+                          F.when(F.col("possible"), F.col("text")).alias("text"))
+    judged = narrow.join(aligned, KEY, "left").select("doc_id", "n_words", F.when(
+        F.col("items").isNotNull(), let(plain_words(F.col("text")), judge)).alias("hit"))
+    ids = F.coalesce("hit.ids", F.array().cast("array<string>"))
     return judged.select(
-        "doc_id", "r.n_words", F.coalesce("r.hit.n_hit", F.lit(0)).cast("long").alias("n_hit"), F.size(ids).cast("long").alias("n_items"),
-        F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"), (F.coalesce("r.hit.n_hit", F.lit(0)) > 0).alias("contaminated"))
+        "doc_id", "n_words", F.coalesce("hit.n_hit", F.lit(0)).cast("long").alias("n_hit"), F.size(ids).cast("long").alias("n_items"),
+        F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"), (F.coalesce("hit.n_hit", F.lit(0)) > 0).alias("contaminated"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

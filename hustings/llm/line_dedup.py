@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hustings.llm.bitmap_filter import mark_possible
 from hustings.llm.storage import stored
 
 #: One word in so many may differ; shorter lines must be equal to repeat.
@@ -23,12 +24,27 @@ def words_of(line: Column) -> Column:
     return F.split(line, " ")
 
 
-def half_keys(words: Column) -> Column:
+def n_words(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+
+def half_keys(line: Column, size: Column) -> Column:
     """Hashes of a line's first and last halves: an edit of one word leaves one
     of them whole. Two lengths each, as the other line may be a word longer."""
-    sizes = [F.floor(F.size(words) / 2).cast("int"), F.floor((F.size(words) - 1) / 2).cast("int")]
-    return F.array_distinct(F.array(*(F.xxhash64(F.lit(side), n, F.slice(words, start, n))
-                                      for n in sizes for side, start in ((0, F.lit(1)), (1, F.size(words) - n + 1)))))
+    return F.array(*(F.xxhash64(F.lit(side), n, F.call_function("substring_index", line, F.lit(" "), n * side))
+                     for n in (F.floor(size / 2).cast("int"), F.floor((size - 1) / 2).cast("int")) for side in (1, -1)))
+
+
+def with_shared_gap(lines: DataFrame, gaps: int = 8) -> DataFrame:
+    """The lines of which another one has the same words but for one stretch in
+    ``gaps``: no others can differ in a single word."""
+    words = F.col("words")
+    keys = [F.xxhash64(F.lit(g), n, F.slice(words, F.lit(1), F.floor(n * g / gaps).cast("int")),
+                       F.slice(words, F.size(words) - n + F.floor(n * (g + 1) / gaps).cast("int") + 1, n))
+            for n in (F.size(words), F.size(words) - 1) for g in range(gaps)]
+    keyed = lines.select("line", F.explode(F.array(*keys)).alias("gap"))
+    shared = keyed.groupBy("gap").agg(F.min("line").alias("low"), F.max("line").alias("high")).filter("low < high")
+    return lines.join(keyed.join(shared, "gap", "left_semi").select("line").distinct(), "line", "left_semi")
 
 
 def close_lines(lines: DataFrame) -> DataFrame:
@@ -76,16 +92,19 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     line = F.col("line")
     lines = docs.select("doc_id", document(), F.posexplode(F.split("text", "\n")).alias("no", "line")).filter(line.rlike(r"[^\x09-\x0D ]"))
     hashed = lines.select(*PLACE, F.xxhash64(line, F.crc32(line)).alias("line"), F.when(
-        F.size(words_of(line)) >= min_words, half_keys(words_of(line))).alias("halves"))
+        n_words(line) >= min_words, half_keys(line, n_words(line))).alias("halves"))
     places = stored(hashed, "lines")
     distinct = stored(places.groupBy("line").agg(F.min(F.struct(*PLACE)).alias("place"), F.first("halves").alias("halves"),
                                                  F.count(F.lit(1)).alias("n")), "distinct_lines")
     halves = distinct.select("line", "place", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    shared = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).filter("low < high")
     candidates = halves.join(shared, "half", "left_semi").select("line", "place.*").distinct()
+    candidates = stored(candidates, "candidates").select("doc", "no", "line")
     texts = lines.withColumn("text", line).withColumn("line", F.xxhash64(line, F.crc32(line)))
-    near = texts.join(stored(candidates, "candidates").select("doc", "no", "line"), ["doc", "no", "line"]).dropDuplicates(["line"])
-    close = close_lines(stored(near.select("line", F.struct(*PLACE).alias("place"), words_of(F.col("text")).alias("words")), "near_lines"))
+    possible = mark_possible(texts, F.col("line"), candidates.select("line"), "possible").filter("possible")
+    near = possible.join(candidates, ["doc", "no", "line"]).dropDuplicates(["line"])
+    near = stored(near.select("line", F.struct(*PLACE).alias("place"), words_of(F.col("text")).alias("words")), "near_lines")
+    close = close_lines(stored(with_shared_gap(near), "close_lines"))
     # what remains of each repeated line: its first place, or none if an earlier line is close
     left = distinct.join(close, "line", "left").filter("n > 1 or earlier is not null").select(
         "line", F.when(F.col("earlier").isNull(), F.col("place")).alias("kept"))
