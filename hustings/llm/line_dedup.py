@@ -9,10 +9,11 @@ close to each other, and each only has to be compared with the earliest.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.llm.bitmap_filter import mark_possible
+from hustings.llm.columns import let
 from hustings.llm.storage import stored
 
 #: One word in so many may differ; shorter lines must be equal to repeat.
@@ -31,8 +32,8 @@ def n_words(line: Column) -> Column:
 def half_keys(line: Column, size: Column) -> Column:
     """Hashes of a line's first and last halves: an edit of one word leaves one
     of them whole. Two lengths each, as the other line may be a word longer."""
-    return F.array(*(F.xxhash64(F.lit(side), n, F.call_function("substring_index", line, F.lit(" "), n * side))
-                     for n in (F.floor(size / 2).cast("int"), F.floor((size - 1) / 2).cast("int")) for side in (1, -1)))
+    return F.array_distinct(F.array(*(F.xxhash64(F.lit(side), n, F.call_function("substring_index", line, F.lit(" "), n * side))
+                     for n in (F.floor(size / 2).cast("int"), F.floor((size - 1) / 2).cast("int")) for side in (1, -1))))
 
 
 def with_shared_gap(lines: DataFrame, gaps: int = 8) -> DataFrame:
@@ -53,15 +54,14 @@ def close_lines(lines: DataFrame) -> DataFrame:
     ``lines`` has distinct lines: ``line`` (a hash), ``place`` (ordered) and
     ``words``. One earlier line is named for each.
     """
-    at = Window.partitionBy("line").orderBy("i")
-    before = F.coalesce(F.bit_xor("here").over(at.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    after = F.coalesce(F.bit_xor("moved").over(at.rowsBetween(1, Window.unboundedFollowing)), F.lit(0))
-    words = lines.select("line", "place", F.posexplode("words").alias("i", "word")).select(
-        "line", "place", "i", F.xxhash64("word", "i").alias("here"), F.xxhash64("word", F.col("i") - 1).alias("moved"))
-    shorter = words.select("line", "place", "i", before.bitwiseXOR(after).alias("version"))
-    itself = words.groupBy("line", "place").agg(F.bit_xor("here").alias("version"))
-    first = F.min(F.struct("place", "line"))
-    met = shorter.groupBy("version", "i").agg(first.alias("first"), F.count(F.lit(1)).alias("n"))
+    versions = lines.select("line", "place", let(F.col("words"), deletions).alias("v"))
+    all_shorter = versions.select("line", "place", F.posexplode("v.shorter").alias("i", "version"))
+    itself = versions.select("line", "place", F.col("v.whole").alias("version"))
+    # few versions are met by two lines: the others go before places are shuffled
+    met = all_shorter.groupBy("version", "i").agg(F.min("line").alias("low"), F.max("line").alias("high")).filter("low < high")
+    useful = mark_possible(all_shorter, F.col("version"), met.select("version").union(itself.select("version")), "met")
+    shorter = stored(useful.filter("met").select("line", "place", "i", "version"), "versions")
+    met = shorter.groupBy("version", "i").agg(F.min(F.struct("place", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
     whole = itself.select("version", F.struct("place", "line").alias("whole"))
     # a replaced word: the earliest line with another word at that place
     replaced = shorter.join(met.filter("n > 1"), ["version", "i"]).select("line", "place", "first")
@@ -76,6 +76,25 @@ def close_lines(lines: DataFrame) -> DataFrame:
         one_word_apart(F.col("words"), F.col("other"))).select("line", "earlier")
 
 
+def deletions(words: Column) -> Column:
+    """Hashes of a line's words without each of them in turn, and of all.
+
+    A version's hash combines its words' hashes with their places in it. Those
+    before the gap keep their place, those behind it move up, so that running
+    combinations from the start give all versions.
+    """
+
+    def running(moved: int) -> Column:
+        hashes = F.transform(words, lambda w, i: F.xxhash64(w, i - moved))
+        return F.reduce(hashes, F.array(F.lit(0).cast("long")), lambda done, h: F.concat(
+            done, F.array(F.element_at(done, -1).bitwiseXOR(h))))
+
+    return let(F.struct(running(0).alias("kept"), running(1).alias("moved")), lambda r: F.struct(
+        F.transform(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.get(r["kept"], i).bitwiseXOR(
+            F.element_at(r["moved"], -1)).bitwiseXOR(F.get(r["moved"], i + 1))).alias("shorter"),
+        F.element_at(r["kept"], -1).alias("whole")))
+
+
 def one_word_apart(a: Column, b: Column) -> Column:
     """Whether the word edit distance is at most one: what the two lines share
     at their beginning and end leaves no more than one word of either."""
@@ -96,10 +115,11 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     places = stored(hashed, "lines")
     distinct = stored(places.groupBy("line").agg(F.min(F.struct(*PLACE)).alias("place"), F.first("halves").alias("halves"),
                                                  F.count(F.lit(1)).alias("n")), "distinct_lines")
-    halves = distinct.select("line", "place", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).filter("low < high")
-    candidates = halves.join(shared, "half", "left_semi").select("line", "place.*").distinct()
-    candidates = stored(candidates, "candidates").select("doc", "no", "line")
+    halves = distinct.select("line", F.explode("halves").alias("half"))
+    shared = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).filter("low < high").select("half")
+    halves = mark_possible(halves, F.col("half"), shared, "possible").filter("possible")
+    possible = halves.select("line").distinct()
+    candidates = stored(distinct.join(possible, "line", "left_semi").select("line", "place.*"), "candidates").select("doc", "no", "line")
     texts = lines.withColumn("text", line).withColumn("line", F.xxhash64(line, F.crc32(line)))
     possible = mark_possible(texts, F.col("line"), candidates.select("line"), "possible").filter("possible")
     near = possible.join(candidates, ["doc", "no", "line"]).dropDuplicates(["line"])
