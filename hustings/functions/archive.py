@@ -58,7 +58,7 @@ def post_minute(date_field: Column) -> Column:
 
 def clean_post_id(id_field: Column, trim: bool = False) -> Column:
     """The id field with one trailing stray ``"`` removed (optionally trimmed first)."""
-    c = F.trim(id_field) if trim else id_field
+    c = F.regexp_replace(id_field, r"^\s+|\s+\z", "") if trim else id_field
     return F.regexp_replace(c, r'"\z', "")
 
 

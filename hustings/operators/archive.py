@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hustings.functions import archive as A
 from hustings.functions.dates import archive_minute, utc_date
+from hustings.session import work_path
 
 
 def parse_records(lines: DataFrame, keep: Sequence[str] = (), value_col: str = "value") -> DataFrame:
@@ -130,12 +131,17 @@ def with_sequence(df: DataFrame, order: Sequence[str], seq_col: str = "seq") ->
     partition comes from ``monotonically_increasing_id`` (partition index in
     the high bits), and the per-partition row counts -- one row per
     partition, so bounded by the partition count -- give each partition's
-    starting offset.
+    starting offset. The numbered rows are written to the shared folder first:
+    range bounds are sampled anew on every run, so that counts and rows must
+    come from the same one.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
         "__mid", F.monotonically_increasing_id())
     ranged = ranged.withColumn("__pid", F.shiftright("__mid", 33)).withColumn(
         "__local", F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1)))
+    path = work_path(df.sparkSession, "sequence")
+    ranged.write.parquet(path)
+    ranged = df.sparkSession.read.schema(ranged.schema).parquet(path)
     counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     starts = counts.select("__pid", (F.sum("__n").over(Window.orderBy("__pid")) - F.col("__n")).alias("__start"))
     return (ranged.join(F.broadcast(starts), "__pid")

@@ -81,7 +81,7 @@ def daily_post_volume(posts: DataFrame) -> DataFrame:
     p = per_post(posts).filter(F.col("date").isNotNull()).select("id", utc_date(F.col("date")).alias("date"))
     authors = p.join(post_authors(posts), "id").groupBy("date").agg(F.countDistinct("username").alias("authors"))
     counts = p.groupBy("date").agg(F.count(F.lit(1)).alias("posts"))
-    return counts.join(authors, "date").select("date", "posts", "authors")
+    return counts.join(authors, "date", "left").select("date", "posts", F.coalesce("authors", F.lit(0)).alias("authors"))
 
 
 def hourly_post_heatmap(posts: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def _distinct_sets(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     # not-null filter on the set would also pull the shingling below it.)
     checkpoint_root(posts.sparkSession)
     keyed = sets.select("id", "s", F.xxhash64("s").alias("h")).checkpoint(eager=True)
-    num = F.col("id").cast("decimal(38,0)")
+    num = F.col("id").try_cast("decimal(38,0)")
     groups = keyed.groupBy("h", "s").agg(F.min(F.struct(num.alias("n"), F.col("id"))).alias("first"),
                                           F.count(F.lit(1)).alias("copies"))
     groups = groups.select("h", "s", F.col("first.id").alias("gid"), "copies")
@@ -95,7 +95,7 @@ def _pairs_within(members: DataFrame, pair_block: int) -> DataFrame:
     cells = m.select("id", "gid", "blk", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("j"))
     cells = cells.select("id", "gid", "blk", F.least("blk", "j").alias("lo"), F.greatest("blk", "j").alias("hi"))
     x, y = cells.alias("x"), cells.alias("y")
-    num = lambda c: c.cast("decimal(38,0)")
+    num = lambda c: c.try_cast("decimal(38,0)")
     same_cell = [F.col("x.gid") == F.col("y.gid"), F.col("x.lo") == F.col("y.lo"), F.col("x.hi") == F.col("y.hi")]
     pairs = x.join(y, same_cell).filter(
         (num(F.col("x.id")) < num(F.col("y.id")))
@@ -121,7 +121,7 @@ def near_duplicates(posts: DataFrame, threshold: float = 0.8, pair_block: int =
     sets = sets.withColumn("bands", minhash_bands(F.col("s"))).checkpoint(eager=True)
     buckets = sets.select("gid", F.posexplode("bands").alias("band", "key"))
     a, b = buckets.alias("a"), buckets.alias("b")
-    num = lambda c: c.cast("decimal(38,0)")
+    num = lambda c: c.try_cast("decimal(38,0)")
     cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
                    & (num(F.col("a.gid")) < num(F.col("b.gid"))))
             .select(F.col("a.gid").alias("ga"), F.col("b.gid").alias("gb")).distinct())

@@ -17,7 +17,7 @@ from hustings.sources.store import read_store
 from hustings.schemas import ARCHIVE_LINES
 from hustings.session import use_utc, work_path
 from hustings.sources.archive import read_line_stream
-from hustings.sources.tables import read_table
+from hustings.sources.tables import read_table, table_path
 from hustings.streaming import aggregates as G
 from hustings.streaming import dedupe as D
 from hustings.streaming import ingest as I
@@ -25,12 +25,13 @@ from hustings.streaming import ingest as I
 
 def line_stream(spark: SparkSession, tables_dir: str, format: str = "parquet", **options) -> DataFrame:
     """Archive lines as a stream: the table's files, or e.g. ``format='kafka'``
-    with ``subscribe`` and ``kafka.bootstrap.servers`` options."""
+    with ``subscribe`` and ``kafka.bootstrap.servers`` options. Pass
+    ``maxFilesPerTrigger`` to limit how many files one micro-batch reads."""
     use_utc(spark)
     if format == "kafka":
         return read_line_stream(spark, "kafka", **options)
-    opts = {"pathGlobFilter": "archive_lines.parquet", "maxFilesPerTrigger": "1", **options}
-    return read_line_stream(spark, format, path=tables_dir, schema=ARCHIVE_LINES, **opts)
+    # the pattern matches the table whether it is one file or a folder of them
+    return read_line_stream(spark, format, path=table_path(tables_dir, "archive_lines") + "*", schema=ARCHIVE_LINES, **options)
 
 
 def _folders(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str]:
@@ -103,11 +104,12 @@ FROM p WHERE id IS NOT NULL AND id <> '' GROUP BY id
 
 
 def stream_windowed_tag_trends(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                               window: str = "1 hour", lateness: str = "6 hours") -> DataFrame:
-    """Hourly tag counts by post time; windows close after the lateness allowance."""
+                               window: str = "1 hour", lateness: str = "90 days") -> DataFrame:
+    """Hourly tag counts by post time, open windows included. Archives are sent
+    weeks after their posts, so windows only close after ``lateness``."""
     data, ck = _folders(spark, "windowed_trends", out_dir)
-    _run(G.append_windows(G.windowed_tag_trends(line_stream(spark, tables_dir), window, lateness), data, ck))
-    return spark.read.schema(G.WINDOW_SCHEMA).parquet(data)
+    _run(G.write_changes(G.windowed_tag_trends(line_stream(spark, tables_dir), window, lateness), data, ck))
+    return G.read_current(spark, data, ["window_start", "window_end", "hashtag"], ["count"])
 
 
 def upsert_store_by_post_id(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

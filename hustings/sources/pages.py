@@ -45,6 +45,7 @@ class _PostWalker(HTMLParser):
         self.post_depth = -1
         self.withheld_depth = -1
         self.capture: list[tuple[int, str]] = []  # (depth, field) collecting text
+        self.outer: list[tuple] = []  # posts around the current one, with their depth and capture
 
     def _classes(self, attrs) -> frozenset[str]:
         for k, v in attrs:
@@ -62,12 +63,15 @@ class _PostWalker(HTMLParser):
             self.withheld_depth = depth
         if self.withheld_depth >= 0:
             return
+        if tag == "div" and "js-stream-tweet" in classes:
+            self.outer.append((self.post, self.post_depth, self.capture))
+            self.post = {"tweet_id": a.get("data-tweet-id"), "permalink_path": a.get("data-permalink-path"),
+                         "username": None, "author_id": None, "text": None, "retweets": None,
+                         "favorites": None, "time": None, "geo": None, "urls": []}
+            self.post_depth, self.capture = depth, []
+            self.posts.append(self.post)
+            return
         if self.post is None:
-            if tag == "div" and "js-stream-tweet" in classes:
-                self.post = {"tweet_id": a.get("data-tweet-id"), "permalink_path": a.get("data-permalink-path"),
-                             "username": None, "author_id": None, "text": None, "retweets": None,
-                             "favorites": None, "time": None, "geo": None, "urls": []}
-                self.post_depth = depth
             return
         p = self.post
         if tag == "a":
@@ -121,8 +125,7 @@ class _PostWalker(HTMLParser):
             if depth == self.withheld_depth:
                 self.withheld_depth = -1
             if self.post is not None and depth == self.post_depth:
-                self.posts.append(self.post)
-                self.post, self.post_depth = None, -1
+                self.post, self.post_depth, self.capture = self.outer.pop()
 
     def handle_data(self, data):
         if self.post is None or self.withheld_depth >= 0:
@@ -158,9 +161,14 @@ def _extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def parse_page_envelope(pages: DataFrame) -> DataFrame:
-    """Add ``envelope`` (the decoded JSON body, null when unreadable)."""
+    """Add ``envelope``: the decoded JSON body, null unless the whole body is
+    one JSON value whose ``items_html`` is a string."""
+    # in brackets, whatever follows the first value is an error or a second one
+    body = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    html = F.schema_of_variant(F.try_variant_get(body, "$[0].items_html", "variant"))
+    valid = (html == "STRING") & F.try_variant_get(body, "$[1]", "variant").isNull()
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
-    return pages.withColumn("envelope", F.from_json("body", PAGE_ENVELOPE, strict))
+    return pages.withColumn("envelope", F.when(valid, F.from_json("body", PAGE_ENVELOPE, strict)))
 
 
 def readable(envelope: Column) -> Column:

@@ -41,16 +41,12 @@ def running_party_volume(lines: DataFrame) -> DataFrame:
     return rec.filter(F.col("party") != "None").groupBy("date", "party").agg(F.count(F.lit(1)).alias("count"))
 
 
-WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, hashtag string, count bigint"
-
-
 def windowed_tag_trends(lines: DataFrame, window: str = "1 hour", lateness: str = "6 hours") -> DataFrame:
     """Tag counts per event-time window of post time.
 
     A watermark of ``lateness`` behind the latest post time seen closes
-    windows: a closed window is emitted once (append mode) and its state
-    dropped, so state stays bounded however long the stream runs; lines later
-    than the allowance are left out by design.
+    windows: their state is dropped, and lines for them that come later still
+    are left out by design. Written in update mode, open windows show too.
     """
     rec = storable_records(lines).select(
         A.post_minute(A.field(F.col("__f"), 1)).alias("post_time"),
@@ -81,9 +77,3 @@ def read_current(spark: SparkSession, path: str, keys: Sequence[str], values: Se
     changes = spark.read.parquet(path)
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col("v." + v).alias(v) for v in values])
-
-
-def append_windows(counts: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Write closed windows with the exactly-once file sink."""
-    return (counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-            .format("parquet").trigger(**(trigger or {"availableNow": True})).start(path))

@@ -65,7 +65,7 @@ def test_results_do_not_depend_on_partitioning(spark, sf01):
     assert one == many
 
 
-def test_windowed_trends_equal_batch_counts_for_closed_windows(spark, sf01):
+def test_windowed_trends_equal_batch_counts(spark, sf01):
     got = rows_of(SJ.stream_windowed_tag_trends(spark, sf01))
     _, exp = duck("""WITH p AS (SELECT string_split(regexp_replace(value, '\\r?\\n$', ''), chr(1)) AS f FROM archive_lines),
         r AS (SELECT CASE WHEN regexp_matches(f[2], '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}$')
@@ -74,6 +74,4 @@ def test_windowed_trends_equal_batch_counts_for_closed_windows(spark, sf01):
               FROM r WHERE t IS NOT NULL)
         SELECT w, hashtag, count(*) FROM e WHERE hashtag <> '' GROUP BY ALL""", sf01)
     batch = {(w.replace(tzinfo=None), h): n for w, h, n in exp}
-    assert got
-    for start, end, tag, n in got:
-        assert batch[(start, tag)] == n
+    assert {(start, tag): n for start, _, tag, n in got} == batch
