@@ -244,9 +244,9 @@ def encode_giants(giants: DataFrame, model: ModelFile, chunk: int) -> DataFrame:
         lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
         return pa.StructArray.from_arrays([lists, pa.array(exact)], fields=list(ENCODED))
 
-    # row numbers are drawn once, as the chunks are stored before they are used
-    chunks = stored(giants.select("doc_id", F.monotonically_increasing_id().alias("row"), F.posexplode(cut("text")).alias("no", "c"))
-                    .select("doc_id", "row", "no", "c.*"), "chunks")
+    # row numbers are drawn before the chunks are dealt out, and once, as these are stored
+    numbered = giants.select("doc_id", F.monotonically_increasing_id().alias("row"), cut("text").alias("cut"))
+    chunks = stored(numbered.select("doc_id", "row", F.posexplode("cut").alias("no", "c")).select("doc_id", "row", "no", "c.*"), "chunks")
     matrices = chunks.select("row", "no", transfer("before", "chunk", "after").alias("matrix"))
     # one small matrix for each chunk: under a hundredth of the document that is one row already
     states = matrices.groupBy("row").applyInPandas(choose, "row long, no int, entry int, exit int")
