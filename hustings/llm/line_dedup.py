@@ -54,7 +54,7 @@ def close_lines(lines: DataFrame) -> DataFrame:
     ``lines`` has distinct lines: ``line`` (a hash), ``place`` (ordered) and
     ``words``. One earlier line is named for each.
     """
-    versions = lines.select("line", "place", let(F.col("words"), deletions).alias("v"))
+    versions = stored(lines.select("line", "place", let(F.col("words"), deletions).alias("v")), "line_versions")
     all_shorter = versions.select("line", "place", F.posexplode("v.shorter").alias("i", "version"))
     itself = versions.select("line", "place", F.col("v.whole").alias("version"))
     # few versions are met by two lines: the others go before places are shuffled
