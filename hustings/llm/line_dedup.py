@@ -110,8 +110,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc`` and ``removed``, the numbers of its lines that repeat earlier ones."""
     line = F.col("line")
     lines = docs.select("doc_id", document(), F.posexplode(F.split("text", "\n")).alias("no", "line")).filter(line.rlike(r"[^\x09-\x0D ]"))
-    hashed = lines.select(*PLACE, F.xxhash64(line, F.crc32(line)).alias("line"), F.when(
-        n_words(line) >= min_words, half_keys(line, n_words(line))).alias("halves"))
+    hashed = lines.withColumn("size", n_words(line)).select(*PLACE, F.xxhash64(line, F.crc32(line)).alias("line"), F.when(
+        F.col("size") >= min_words, half_keys(line, F.col("size"))).alias("halves"))
     places = stored(hashed, "lines")
     distinct = stored(places.groupBy("line").agg(F.min(F.struct(*PLACE)).alias("place"), F.first("halves").alias("halves"),
                                                  F.count(F.lit(1)).alias("n")), "distinct_lines")
