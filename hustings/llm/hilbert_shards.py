@@ -86,8 +86,7 @@ def write_shards(docs: DataFrame, path: str, shards: int, dimensions: tuple[str,
     before = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"),
                           F.sum("n").over(Window.partitionBy()).alias("total"))
     rank = F.col("before") + F.col("at")
-    numbered = written.join(before, "part").withColumn("rank", rank).withColumn("shard", F.expr(f"rank * {shards} div total"))
+    numbered = written.join(F.broadcast(before), "part").withColumn("rank", rank).withColumn("shard", F.expr(f"rank * {shards} div total"))
     first = F.expr(f"(shard * total + {shards} - 1) div {shards}")
     return numbered.withColumn("slot", F.col("rank") - first).withColumn("shard", F.col("shard").cast("int")).drop(
         "part", "at", "before", "total", "rank", "curve")
-

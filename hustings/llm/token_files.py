@@ -151,5 +151,4 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("n"))  # one row per written partition
     before = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
     read = blocks.mapInArrow(documents, "part int, doc_id long, within long, n_tokens long, ids binary")
-    return read.join(before, "part").select("doc_id", (F.col("before") + F.col("within")).alias("start"), "n_tokens", "ids")
-
+    return read.join(F.broadcast(before), "part").select("doc_id", (F.col("before") + F.col("within")).alias("start"), "n_tokens", "ids")
