@@ -126,8 +126,9 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     near = stored(near.select("line", F.struct(*PLACE).alias("place"), words_of(F.col("text")).alias("words")), "near_lines")
     close = close_lines(stored(with_shared_gap(near), "close_lines"))
     # what remains of each repeated line: its first place, or none if an earlier line is close
-    left = distinct.join(close, "line", "left").filter("n > 1 or earlier is not null").select(
-        "line", F.when(F.col("earlier").isNull(), F.col("place")).alias("kept"))
+    left = stored(distinct.join(close, "line", "left").filter("n > 1 or earlier is not null").select(
+        "line", F.when(F.col("earlier").isNull(), F.col("place")).alias("kept")), "repeated_lines")
+    # joined as a table of its own, so that Spark can split a line found in very many places
     removed = places.join(left, "line").filter(~F.struct(*PLACE).eqNullSafe(F.col("kept")))
     return removed.groupBy("doc").agg(F.collect_set("no").alias("removed"))
 
