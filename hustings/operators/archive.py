@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hustings.functions import archive as A
 from hustings.functions.dates import archive_minute, utc_date
+from hustings.operators.partitioning import row_hash
 from hustings.session import work_path
 
 
@@ -98,7 +99,7 @@ def defect_report(lines: DataFrame) -> DataFrame:
         "line_break": F.col("value").endswith("\n"),
     }
     sums = v.agg(*[F.count(F.when(c, 1)).alias(k) for k, c in flags.items()])
-    replayed = (v.groupBy("source_file", "value").agg(F.count(F.lit(1)).alias("n"))
+    replayed = (v.groupBy(row_hash("source_file", "value")).agg(F.count(F.lit(1)).alias("n"))
                 .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("replayed")))
     stack = ", ".join(f"'{k}', `{k}`" for k in flags)
     per_kind = sums.selectExpr(f"stack({len(flags)}, {stack}) AS (defect, lines)")

@@ -17,18 +17,19 @@ from pyspark.sql import functions as F
 from hustings.functions.dates import DISPLAY_FORMAT, iso_weekday, utc_date, utc_hour
 from hustings.functions.party import label_party
 from hustings.functions.text import split_tags
+from hustings.operators.partitioning import row_hash
 
 ONE_ROW_FIELDS = ("username", "text", "mentions", "hashtags", "urls", "geo", "lang")
 
 
-def per_post(posts: DataFrame, *extra: Column) -> DataFrame:
-    """One row per id: largest non-null counts, earliest non-null date and
-    one representative row's text fields (the smallest by value, so the
-    choice is deterministic)."""
-    rep = F.min(F.struct(*[F.col(c) for c in ONE_ROW_FIELDS])).alias("rep")
+def per_post(posts: DataFrame, fields: tuple[str, ...] = ONE_ROW_FIELDS) -> DataFrame:
+    """One row per id: largest non-null counts, earliest non-null date and, as
+    ``rep``, the text fields of one of its rows (the smallest by value, so the
+    choice is deterministic). Leading ``fields`` alone come from the same row,
+    without reading or shuffling the others."""
     return posts.groupBy("id").agg(
         F.max("retweets").alias("retweets"), F.max("favorites").alias("favorites"),
-        F.min("date").alias("date"), rep, *extra)
+        F.min("date").alias("date"), F.min(F.struct(*fields)).alias("rep"))
 
 
 def post_authors(posts: DataFrame) -> DataFrame:
@@ -126,7 +127,7 @@ def geo_party_volume(posts: DataFrame) -> DataFrame:
 
 def recollected_post_changes(posts: DataFrame) -> DataFrame:
     """Per id collected at least twice: copies, versions and count ranges."""
-    versions = posts.groupBy(*posts.columns).agg(F.count(F.lit(1)).alias("n"))
+    versions = posts.groupBy("id", "retweets", "favorites", row_hash(*posts.columns)).agg(F.count(F.lit(1)).alias("n"))
     return versions.groupBy("id").agg(
         F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions"),
         F.min("retweets").alias("retweets_min"), F.max("retweets").alias("retweets_max"),
@@ -175,7 +176,7 @@ def copied_text_clusters(posts: DataFrame) -> DataFrame:
 
 def high_volume_accounts(posts: DataFrame, min_posts: int = 50) -> DataFrame:
     """(UTC date, account) pairs with at least ``min_posts`` distinct posts."""
-    p = per_post(posts).filter(F.col("date").isNotNull()).select(
+    p = per_post(posts, ONE_ROW_FIELDS[:1]).filter(F.col("date").isNotNull()).select(
         "id", utc_date(F.col("date")).alias("date"), F.lower(F.col("rep.username")).alias("account"))
     per_acct = p.groupBy("date", "account").agg(F.count(F.lit(1)).alias("posts"))
     day_tot = per_acct.groupBy("date").agg(F.sum("posts").alias("day_posts"))

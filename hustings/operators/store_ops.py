@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hustings.functions.party import PARTIES, PARTY_RULES, UNLABELLED, label_party
 from hustings.functions.sentiment import Lexicon, score_text, score_with_table
+from hustings.operators.partitioning import row_hash
 
 POST_COLUMNS = ["date", "tweet", "hashtags", "sentiment", "sentiment_category", "party"]
 
@@ -53,7 +54,7 @@ def validate(store: DataFrame) -> DataFrame:
         "null_date": F.col("date").isNull(),
     }
     sums = store.agg(*[F.count(F.when(c, 1)).alias(k) for k, c in checks.items()])
-    copies = (store.groupBy(*POST_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    copies = (store.groupBy(row_hash(*POST_COLUMNS)).agg(F.count(F.lit(1)).alias("n"))
               .agg(F.coalesce(F.sum(F.when(F.col("n") >= 2, F.col("n"))), F.lit(0)).alias("replay_copy")))
     stack = ", ".join(f"'{k}', `{k}`" for k in checks)
     per_rule = sums.selectExpr(f"stack({len(checks)}, {stack}) AS (rule, violations)")

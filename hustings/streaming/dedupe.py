@@ -40,7 +40,12 @@ def _first_seen(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[
 
 
 def post_ids(lines: DataFrame) -> DataFrame:
-    """(id, msg_offset, source_file) for lines with a non-empty cleaned id."""
+    """(id, msg_offset, source_file) for lines with a non-empty cleaned id.
+
+    ``source_file`` is null for lines that come without it, as those of a topic do.
+    """
+    if "source_file" not in lines.columns:
+        lines = lines.withColumn("source_file", F.lit(None).cast("string"))
     pieces = A.split_fields(A.strip_line_break(F.col("value")))
     ids = lines.select(A.clean_post_id(A.field(pieces, A.ID_FIELD), trim=True).alias("id"),
                        "msg_offset", "source_file")

@@ -3,7 +3,7 @@
 from hustings.functions.sentiment import load_lexicon
 from hustings.operators.archive import parse_records
 from hustings.operators.enrich import enrich, load_stop_words
-from hustings.plans import post_analytics, store_reports
+from hustings.plans import archive_jobs, post_analytics, store_jobs, store_reports
 from hustings.schemas import ARCHIVE_LINES
 from hustings.sources.archive import read_line_stream
 from hustings.streaming.ingest import enriched_stream
@@ -77,3 +77,15 @@ def test_reports_plan_no_cartesian_or_nested_loop_joins(spark, sf001):
     for job in jobs:
         p = plan(job(spark, sf001))
         assert "CartesianProduct" not in p and "NestedLoopJoin" not in p, job.__name__
+
+
+def test_busy_accounts_are_found_without_reading_texts(spark, sf001):
+    schema = plan(post_analytics.high_volume_accounts(spark, sf001)).split("ReadSchema: ")[1].split("\n")[0]
+    assert "username:" in schema and "text:" not in schema
+
+
+def test_equal_rows_are_counted_by_hash(spark, sf001):
+    for job, text in ((archive_jobs.archive_defect_report, "value"), (store_jobs.validate_store_rows, "tweet"),
+                      (post_analytics.recollected_post_changes, "text")):
+        exchanges = [line for line in plan(job(spark, sf001)).split("\n") if "hashpartitioning" in line]
+        assert exchanges and not any(f"{text}#" in line for line in exchanges), job

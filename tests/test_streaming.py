@@ -93,6 +93,16 @@ def test_dedupe_restart_does_not_reemit(spark, sf01, scratch):
     assert_same(spark.read.parquet(data), J.STREAM_DEDUPE_BY_POST_ID_SQL, sf01)
 
 
+def test_dedupe_accepts_lines_without_file_names(spark, sf001, scratch):
+    shutil.copy(f"{sf001}/archive_lines.parquet", f"{scratch}/lines.parquet")
+    lines = _stream(spark, scratch).select("value", "msg_offset", "arrived_at")
+    assert D.first_seen_by_id(lines).columns == ["id", "msg_offset", "source_file"]
+    D.dedupe_stream(lines, scratch + "/out/ids", scratch + "/out/ck").awaitTermination()
+    got = spark.read.parquet(scratch + "/out/ids")
+    assert got.count() == got.select("id").distinct().count() > 0
+    assert got.filter("source_file is not null").count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_keyed_store_keeps_latest_line_per_id_and_reruns_unchanged(spark, data_root, folder, scratch):
     d = os.path.join(data_root, folder)
