@@ -177,3 +177,58 @@ def archive_rows(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
         utc_date(F.col("date")).alias("day"), archive_line(posts).alias("line"))
     rejects = posts.filter(F.col("date").isNull())
     return dated, rejects
+
+
+def split_glued(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Take lines apart into whole records -> (*keep, records, rest).
+
+    Where files were joined without a line break, the next record begins right
+    behind a permalink, in the same piece. A record is ten pieces whose last one
+    holds ``/status/`` and the id; it ends there. Record j of a line therefore
+    starts within piece 9j. ``rest`` is what follows the last whole record
+    ('' if nothing). Null and blank lines and headers are left out.
+    """
+    line = A.strip_line_break(F.col("value"))
+    pieces = lines.filter(F.col("value").isNotNull() & ~A.is_blank(line) & ~A.is_header(line)).select(
+        *keep, A.split_fields(line).alias("f"))
+    f, ends = F.col("f"), F.col("ends")
+    n_fields = len(A.FIELD_NAMES)
+    step = n_fields - 1
+
+    def end(j: Column) -> Column:
+        """Length of the permalink of record j, null where there is no record."""
+        post_id = A.clean_post_id(F.get(f, j * step + A.ID_FIELD))
+        mark = F.concat(F.lit("/status/"), post_id)
+        place = F.instr(F.get(f, (j + 1) * step), mark)
+        return F.when((post_id != "") & (place > 0), place + F.length(mark) - 1)
+
+    def start(j: Column) -> Column:
+        """The first field of record j: what its piece holds behind the record before."""
+        return F.when(j == 0, F.get(f, j)).otherwise(
+            F.substring(F.get(f, j * step), F.get(ends, j - 1) + 1, F.length(F.get(f, j * step))))
+
+    most = F.floor((F.size(f) - 1) / step).cast("int")
+    numbers = F.when(most > 0, F.sequence(F.lit(0), most - 1)).otherwise(F.array().cast("array<int>"))
+    ended = pieces.withColumn("ends", F.transform(numbers, end))
+    broken = F.array_position(F.transform(ends, lambda e: e.isNull()), F.lit(True)).cast("int")
+    counted = ended.withColumn("n", F.when(broken > 0, broken - 1).otherwise(F.size(ends)))
+
+    def record(e: Column, j: Column) -> Column:
+        middle = [F.get(f, j * step + i).alias(A.FIELD_NAMES[i]) for i in range(1, A.ID_FIELD)]
+        return F.struct(start(j).alias(A.FIELD_NAMES[0]), *middle, A.clean_post_id(F.get(f, j * step + A.ID_FIELD)).alias("id"),
+                        F.substring(F.get(f, (j + 1) * step), F.lit(1), e).alias("permalink"))
+
+    n = F.col("n")
+    rest = F.array_join(F.concat(F.array(start(n)), F.slice(f, n * step + 2, F.size(f))), A.FIELD_SEP)
+    return counted.select(*keep, F.transform(F.slice(ends, F.lit(1), n), record).alias("records"), rest.alias("rest"))
+
+
+def distinct_records(split: DataFrame) -> DataFrame:
+    """The ten fields of each distinct record, and how often it occurs (``copies``)."""
+    return split.select(F.explode("records").alias("r")).select("r.*").groupBy(*A.FIELD_NAMES).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def record_lines(records: DataFrame) -> DataFrame:
+    """Records as archive rows (day, line)."""
+    return records.select(A.post_day(F.col("date")).alias("day"),
+                          F.concat_ws(A.FIELD_SEP, *[A.archive_field(F.col(c)) for c in A.FIELD_NAMES]).alias("line"))

@@ -303,6 +303,14 @@ def rolling_party_sentiment(store: DataFrame, days: int = 7) -> DataFrame:
                         (F.sum("total").over(span) / F.when(scored > 0, scored)).alias("average_7d"))
 
 
+def party_sentiment_report(store: DataFrame) -> DataFrame:
+    """Per day and party: posts, their mean sentiment, and posts per category."""
+    category = lambda name: F.count_if(F.col("sentiment_category") == name).alias(name)
+    return drop_unlabelled(store).groupBy("date", "party").agg(
+        F.count(F.lit(1)).alias("posts"), F.avg(F.col("sentiment").cast("double")).alias("average"),
+        category("positive"), category("neutral"), category("negative"))
+
+
 def union_reports(*reports: DataFrame) -> DataFrame:
     """Stack reports with the same columns (UNION ALL by name)."""
     return reduce(lambda a, b: a.unionByName(b), reports)

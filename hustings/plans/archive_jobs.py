@@ -177,3 +177,16 @@ SELECT CAST(date AT TIME ZONE 'UTC' AS DATE) AS day,
                  {_AF.format(c='id')}, {_AF.format(c='permalink')}) AS line
 FROM collected_posts WHERE date IS NOT NULL
 """
+
+
+def repair_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild a clean archive: whole records, each once, as a table and as daily
+    files; text that belongs to no record is set aside with its place."""
+    use_utc(spark)
+    split = A.split_glued(read_table(spark, tables_dir, "archive_lines"), keep=("source_file", "line_no"))
+    out = run_folder(spark, "repaired_archive", out_dir)
+    A.distinct_records(split).write.parquet(out + "/records")
+    records = spark.read.parquet(out + "/records")
+    write_archive(A.record_lines(records), out + "/days")
+    split.filter("rest <> ''").select("source_file", "line_no", "rest").write.parquet(out + "/quarantine")
+    return records

@@ -6,10 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hustings.functions.dates import utc_date
 from hustings.operators.archive import archive_rows
-from hustings.session import run_folder, use_utc
+from hustings.operators.enrich import enrich, load_stop_words
+from hustings.operators.reports import party_sentiment_report
+from hustings.session import run_folder, use_utc, work_path
 from hustings.sources import pages as PG
 from hustings.sources.archive import write_archive
+from hustings.sources.store import read_report, read_store, replace_store, write_report
 from hustings.sources.tables import read_table
 
 
@@ -90,3 +94,17 @@ def export_archive_from_pages(spark: SparkSession, tables_dir: str, out_dir: str
     out = run_folder(spark, "page_archives", out_dir)
     write_archive(rows, out)
     return spark.read.schema("value string, day date").text(out).select("day", F.col("value").alias("line"))
+
+
+def party_report_from_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole chain: pages -> current posts -> a new store of all of them ->
+    each party's daily volume and sentiment, replacing the report in ``out_dir``."""
+    posts = merge_posts_by_id(_pages(spark, tables_dir)).withColumn("date", utc_date(F.col("date")))
+    stop_words = load_stop_words(read_table(spark, tables_dir, "stop_words"))
+    rows = enrich(posts, read_table(spark, tables_dir, "polarity_lexicon"), stop_words, key_col="id")
+    out = out_dir or work_path(spark, "party_report")
+    store = run_folder(spark, "page_store", f"{out}/store")
+    replace_store(rows, store)
+    report = party_sentiment_report(read_store(spark, store)).orderBy(F.asc_nulls_first("date"), "party")
+    write_report(report, f"{out}/party-report")
+    return read_report(spark, f"{out}/party-report", report.schema)

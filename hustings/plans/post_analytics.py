@@ -5,9 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hustings.operators import cascades
 from hustings.operators import posts as P
 from hustings.operators import search as S
-from hustings.session import use_utc
+from hustings.session import checkpoint_root, use_utc
 from hustings.sources.tables import read_table
 
 
@@ -305,3 +306,15 @@ SELECT trim(rep.geo, E' \\t\\n\\r\\f\\x0B') AS geo,
 FROM pp WHERE trim(rep.geo, E' \\t\\n\\r\\f\\x0B') <> ''
 GROUP BY 1, 2
 """
+
+
+def match_stored_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All searches of the stored result pages, each with the posts it finds."""
+    posts = _posts(spark, tables_dir)
+    return S.match_searches(read_table(spark, tables_dir, "result_pages"), posts)
+
+
+def repost_cascades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each reposted message spread: reposts, steps and accounts."""
+    checkpoint_root(spark)
+    return cascades.repost_cascades(_posts(spark, tables_dir))

@@ -16,7 +16,7 @@ from hustings.operators.enrich import STORE_COLUMNS, enrich, load_stop_words
 from hustings.operators.partitioning import spread
 from hustings.plans import store_reports as R_SQL
 from hustings.session import run_folder, use_utc, work_path
-from hustings.sources.store import append_to_store, read_store, replace_store, write_report
+from hustings.sources.store import append_to_store, read_store, read_report, replace_store, write_report
 from hustings.sources.tables import read_table
 
 
@@ -131,8 +131,8 @@ REPORT_NAMES = ("L-for-dash", "C-for-dash", "N-for-dash", "Tweet-Count-for-dash"
 
 def refresh_reports(spark: SparkSession, store: DataFrame, out_dir: str, work_dir: str) -> dict[str, DataFrame]:
     """Recompute the six dashboard reports from the whole store and write
-    each as one CSV folder under ``out_dir`` (a new folder per refresh; the
-    newest refresh supersedes the previous set). Two scans of the store: one
+    each as one CSV file under its name in ``out_dir``, where readers find the
+    newest version. Two scans of the store: one
     daily rollup (written to ``work_dir``) feeds the five daily reports, one
     issue count feeds the last."""
     rollup = materialize_rollup(spark, store, work_dir + "/rollup")
@@ -156,15 +156,34 @@ def refresh_reports(spark: SparkSession, store: DataFrame, out_dir: str, work_di
 
 
 def refresh_report_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write a fresh set of the six report folders (a new run folder inside
-    ``out_dir`` each time); returns each report's written row count."""
+    """Replace the six reports kept in ``out_dir``; returns each report's
+    written row count."""
     store = _store(spark, tables_dir)
-    base = run_folder(spark, "reports", out_dir)
-    refresh_reports(spark, store, base + "/output", base + "/work")
-    counts = [spark.read.option("header", "true").csv(f"{base}/output/{n}").select(
+    out = out_dir or work_path(spark, "reports")
+    reports = refresh_reports(spark, store, out, work_path(spark, "reports_work"))
+    counts = [read_report(spark, f"{out}/{n}", reports[n].schema).select(
         F.lit(n).alias("report"), F.count(F.lit(1)).alias("rows")) for n in REPORT_NAMES]
-    return R.union_reports(*[c.groupBy("report").agg(F.sum("rows").alias("rows")) for c in counts]).select(
-        "report", F.col("rows").cast("bigint"))
+    return R.union_reports(*counts)
+
+
+def refresh_tag_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None, keyword: str = "voss") -> DataFrame:
+    """Recount the hashtags of both word clouds, all tags and those that contain
+    ``keyword``, and replace their files in ``out_dir`` -> (report, hashtag, count)."""
+    work = work_path(spark, "tag_counts")
+    R.hashtag_frequency(_store(spark, tables_dir)).write.parquet(work)
+    counts = spark.read.schema("hashtag string, count bigint").parquet(work)
+    reports = {"hashtags_word_cloud": counts, f"{keyword}_word_cloud": counts.filter(F.col("hashtag").contains(keyword))}
+    out = out_dir or work_path(spark, "tag_reports")
+    for name, rows in reports.items():
+        write_report(rows.orderBy(F.desc("count"), "hashtag"), f"{out}/{name}", single_file=False)
+    return R.union_reports(*[rows.select(F.lit(name).alias("report"), "hashtag", "count") for name, rows in reports.items()])
+
+
+REFRESH_TAG_REPORTS_SQL = """
+WITH c AS (SELECT hashtag, count(*) AS count FROM (SELECT unnest(string_split(hashtags, ' ')) AS hashtag FROM post_store) GROUP BY hashtag)
+SELECT 'hashtags_word_cloud' AS report, hashtag, count FROM c
+UNION ALL SELECT 'voss_word_cloud', hashtag, count FROM c WHERE contains(hashtag, 'voss')
+"""
 
 
 REFRESH_REPORT_FILES_SQL = """

@@ -61,7 +61,7 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 def run_id() -> str:
     """Sortable, unique name for one run's output folder."""
-    return datetime.now(timezone.utc).strftime("run-%Y%m%dT%H%M%S-") + uuid.uuid4().hex[:12]
+    return datetime.now(timezone.utc).strftime("run-%Y%m%dT%H%M%S%f-") + uuid.uuid4().hex[:12]
 
 
 def run_folder(spark: SparkSession, name: str, base: str | None = None) -> str:

@@ -8,9 +8,11 @@ and ``table`` options) -- the same description serves writers and readers.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hustings.schemas import STORE
+from hustings.session import run_id
 
 STORE_ORDER = ["uuid", "date", "tweet", "hashtags", "sentiment", "sentiment_category", "party"]
 
@@ -58,14 +60,20 @@ def read_store(spark: SparkSession, path: str | None = None, format: str = "parq
     return df.select(*STORE_ORDER)
 
 
-def write_report(df: DataFrame, path: str) -> None:
-    """Write ``path`` (a new folder) as one CSV file with a header.
+def write_report(df: DataFrame, path: str, single_file: bool = True) -> None:
+    """Write a new version of the report kept at ``path``: CSV with a header.
 
-    Only for aggregated reports: ``coalesce(1)`` funnels the rows through one
-    task, which is fine for a few thousand rows and wrong for raw data.
+    :func:`read_report` gives the newest version only, so a refresh replaces the
+    report for its readers, and nobody meets a half-written one. One file is
+    right for aggregated reports of a few thousand rows; longer ones take
+    ``single_file=False`` and keep their order over the files' names.
     """
-    df.coalesce(1).write.mode("errorifexists").option("header", "true").csv(path)
+    if single_file:
+        df = df.coalesce(1)
+    df.write.option("header", "true").csv(f"{path}/run={run_id()}")
 
 
-def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).option("header", "true").csv(path)
+def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The newest version of the report kept at ``path``."""
+    newest = spark.read.format("binaryFile").load(path).agg(F.max("run")).first()[0]
+    return spark.read.schema(schema).option("header", "true").csv(f"{path}/run={newest}")

@@ -9,12 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from hustings.functions import archive as A
 from hustings.functions.party import PARTY_RULES
 from hustings.functions.sentiment import Lexicon
 from hustings.operators.archive import parse_records, split_quarantine
 from hustings.operators.enrich import STORE_COLUMNS, enrich
+from hustings.schemas import STORE
 
 
 SALT_BUCKETS = 64
@@ -61,6 +63,35 @@ def ingest_to_store(lines: DataFrame, lexicon: Lexicon, stop_words: Sequence[str
     return _start(w.foreachBatch(write), trigger).start()
 
 
+def ingest_messages(messages: DataFrame, lexicon: Lexicon, stop_words: Sequence[str], store_path: str,
+                    checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Store each message of a partitioned topic once, however often it comes.
+
+    ``messages`` has ``partition``, ``offset`` and ``value``, as a Kafka source
+    gives them. The two numbers name a message and make its ``uuid``. Each batch
+    leaves out what the store holds already. It looks only at stored offsets
+    within its own range, which the files' statistics narrow down, so neither
+    state nor the search grows with the store.
+    """
+    key = ["partition", "offset"]
+    spark = messages.sparkSession
+    schema = StructType([StructField("partition", IntegerType()), StructField("offset", LongType()), *STORE.fields])
+    spark.createDataFrame([], schema).write.mode("append").partitionBy("date").parquet(store_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+        if low is not None:
+            stored = batch.sparkSession.read.schema(schema).parquet(store_path).filter(F.col("offset").between(low, high))
+            new = batch.dropDuplicates(key).join(stored.select(*key), key, "left_anti")
+            named = new.withColumn("message", F.concat_ws("-", *key)).withColumn("value", F.col("value").cast("string"))
+            rows = enrich(parse_records(named, keep=(*key, "message")), lexicon, stop_words, key_col="message", keep=key)
+            rows.select(*schema.names).hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(store_path)
+        batch.unpersist()
+
+    return _start(messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), trigger).start()
+
+
 def quarantine_stream(lines: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Write the lines the ingest cannot store, with their reason, as they arrive."""
     _, bad = split_quarantine(lines)

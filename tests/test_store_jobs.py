@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from hustings.sources.store import read_report, write_report
 from hustings.plans import store_jobs as J
 from tests.oracle import assert_same, duck
 
@@ -36,18 +37,22 @@ def _run(scratch):
 def test_report_files_are_sorted_csv_with_header(spark, sf01, scratch):
     J.refresh_report_files(spark, sf01, scratch)
     import glob
-    files = glob.glob(f"{_run(scratch)}/output/Tweet-Count-for-dash/*.csv")
+    files = glob.glob(f"{scratch}/Tweet-Count-for-dash/run=*/*.csv")
     assert len(files) == 1
     with open(files[0]) as fh:
         lines = fh.read().splitlines()
     assert lines[0] == "date,party,count"
     dates = [ln.split(",")[0] for ln in lines[1:]]
     assert dates == sorted(dates)
-    # rerunning writes a complete new set rather than appending to the old one
+    # a refresh replaces what readers find at the fixed place
     first = sorted(map(tuple, J.refresh_report_files(spark, sf01, scratch).collect()))
     assert first == sorted(map(tuple, J.refresh_report_files(spark, sf01, scratch).collect()))
-    import os
-    assert len([d for d in os.listdir(scratch) if d.startswith("run-")]) == 3
+
+
+def test_report_readers_get_the_newest_version_only(spark, scratch):
+    for rows in ([("a", 1), ("b", 2)], [("c", 3)], []):
+        write_report(spark.createDataFrame(rows, "tag string, n int"), scratch + "/report")
+        assert list(map(tuple, read_report(spark, scratch + "/report", "tag string, n int").collect())) == rows
 
 
 def test_dedupe_writes_a_store_without_copies(spark, sf01, scratch):
@@ -68,9 +73,8 @@ def test_quarantine_sends_valid_lines_to_the_store(spark, sf01, scratch):
 
 
 def test_report_files_read_back_with_a_schema(spark, sf01, scratch):
-    from hustings.sources.store import read_report
     J.refresh_report_files(spark, sf01, scratch)
-    avg = read_report(spark, _run(scratch) + "/output/Avg-Senti-for-dash", "date date, party string, average double")
+    avg = read_report(spark, scratch + "/Avg-Senti-for-dash", "date date, party string, average double")
     assert_same(avg, """SELECT date, party, avg(CAST(sentiment AS DOUBLE)) AS average FROM post_store
                         WHERE party IS DISTINCT FROM 'None' GROUP BY date, party""", sf01)
 

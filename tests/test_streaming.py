@@ -5,6 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from hustings.functions.sentiment import Lexicon
+from hustings.streaming.ingest import ingest_messages
 from hustings.functions.sentiment import load_lexicon
 from hustings.operators.archive import parse_records
 from hustings.operators.enrich import enrich, load_stop_words
@@ -145,3 +147,22 @@ def test_late_file_updates_earlier_days(spark, sf01, scratch):
     grown = [k for k in first if after[k] > first[k]]
     assert grown, "late lines in the second file should update days already seen"
     assert all(after[k] >= first[k] for k in first)
+
+
+def test_messages_delivered_again_are_stored_once(spark, scratch):
+    # messages made up for this test; equal values are different messages
+    line = lambda text: "\x01".join(["ann", "2019-10-01 10:00", "0", "0", text, "", "", "#NDP", "1", "link"]).encode()
+    deliveries = [[(0, 0, line("good")), (1, 0, line("good")), (0, 0, line("good"))], [(0, 0, line("good")), (0, 1, line("bad")), (1, 1, b"short")]]
+    schema = "partition int, offset bigint, value binary"
+    lexicon = Lexicon({"good": 0.5}, {}, frozenset())
+    for rows in deliveries:
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(scratch + "/topic")
+        ingest_messages(spark.readStream.schema(schema).parquet(scratch + "/topic"), lexicon, [], scratch + "/store",
+                        scratch + "/checkpoint").awaitTermination()
+    # a lost checkpoint delivers everything again
+    ingest_messages(spark.readStream.schema(schema).parquet(scratch + "/topic"), lexicon, [], scratch + "/store",
+                    scratch + "/new_checkpoint").awaitTermination()
+    store = spark.read.parquet(scratch + "/store").collect()
+    assert sorted((r["partition"], r["offset"], r["tweet"], r["party"]) for r in store) == [
+        (0, 0, "good", "N"), (0, 1, "bad", "N"), (1, 0, "good", "N")]
+    assert len({r["uuid"] for r in store}) == 3
