@@ -19,7 +19,10 @@ is exact; the score is rounded to a float last.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
 from dataclasses import dataclass
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +33,9 @@ from hustings.functions.text import non_empty_tokens
 # -0.5 stay exact at scale 9) and their per-post sums.
 EXACT = "decimal(18,9)"
 TOTAL = "decimal(38,9)"
-# Largest lexicon inlined into the query plan as map literals; larger
-# lexicons are scored with a join instead.
-MAX_INLINE_LEXICON = 5000
+# Largest lexicon brought to the Spark driver and sent along with the plan (some
+# ten megabytes); batch jobs score with a still larger one through a join.
+MAX_INLINE_LEXICON = 200_000
 
 
 @dataclass(frozen=True)
@@ -62,25 +65,28 @@ def load_lexicon(lexicon_df: DataFrame, limit: int = MAX_INLINE_LEXICON) -> Lexi
     """Bring a lexicon table to the Spark driver after checking it is small."""
     rows = lexicon_df.select("word", "kind", "polarity", "factor").limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"lexicon has more than {limit} words; use score_tokens_join")
+        raise ValueError(f"lexicon has more than {limit} words; use score_text_join")
     return Lexicon.from_rows(rows)
 
 
 POLAR, INTENSIFIER, NEGATOR = 1, 2, 3
 
 
-def _info_map(lex: Lexicon) -> Column:
-    """Literal map word -> (kind, exact value): one lookup per token."""
-    entries = ([(w, POLAR, v) for w, v in lex.polar.items()]
-               + [(w, INTENSIFIER, v) for w, v in lex.intensifiers.items()]
-               + [(w, NEGATOR, None) for w in lex.negators])
-    if not entries:
-        return F.create_map().cast(f"map<string,struct<k:int,v:{EXACT}>>")
-    args = []
-    for w, k, v in sorted(entries):
-        val = F.lit(repr(v)).cast(EXACT) if v is not None else F.lit(None).cast(EXACT)
-        args += [F.lit(w), F.struct(F.lit(k).alias("k"), val.alias("v"))]
-    return F.create_map(*args)
+# Words that share a hash bucket on average.
+BUCKET = 4
+
+
+def _word_info(lex: Lexicon) -> Callable[[Column], Column]:
+    """Word -> (kind, exact value), null for others. The words lie in hash
+    buckets, so that a lookup costs the same however large the lexicon is."""
+    words = ({w: {"k": NEGATOR} for w in lex.negators} | {w: {"k": INTENSIFIER, "v": v} for w, v in lex.intensifiers.items()}
+             | {w: {"k": POLAR, "v": v} for w, v in lex.polar.items()})
+    buckets: list[dict] = [{} for _ in range(len(words) // BUCKET + 1)]
+    for word, info in words.items():
+        buckets[crc32(word.encode()) % len(buckets)][word] = info
+    # a constant, which Spark reads once while planning
+    table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,struct<k:int,v:{EXACT}>>>")
+    return lambda word: F.get(table, (F.crc32(word) % len(buckets)).cast("int"))[word]
 
 
 def _hit_value(x: Column, p1: Column, p2: Column) -> Column:
@@ -119,9 +125,9 @@ def score_text(df: DataFrame, lex: Lexicon, text_col: str = "tweet",
     copies of the looked-up array zipped alongside, so evaluation is linear
     in the number of tokens.
     """
-    info = _info_map(lex)
+    info = _word_info(lex)
     tmp = ["__lex", "__p1", "__p2", "__hits", "__total"]
-    out = (df.withColumn("__lex", F.transform(non_empty_tokens(F.col(text_col)), lambda t: info[t]))
+    out = (df.withColumn("__lex", F.transform(non_empty_tokens(F.col(text_col)), info))
            .withColumn("__p1", _shifted(F.col("__lex"), 1))
            .withColumn("__p2", _shifted(F.col("__lex"), 2))
            .withColumn("__hits", F.filter(

@@ -50,11 +50,12 @@ def rescore_store_sentiment(spark: SparkSession, tables_dir: str, store_dir: str
 
 
 def relabel_store_party(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Re-apply the party rules to every stored post and write the updated store."""
+    """Re-apply the party rules to every stored post and write the updated store;
+    returns each post's old and new label."""
     relabelled = O.relabel(_store(spark, tables_dir))
     out = run_folder(spark, "store_relabelled", store_dir)
-    relabelled.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out).select("uuid", "old_party", "party")
+    replace_store(relabelled, out)
+    return relabelled.select("uuid", "old_party", "party")
 
 
 RELABEL_STORE_PARTY_SQL = """

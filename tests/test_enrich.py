@@ -168,3 +168,12 @@ def test_keyed_store_matches_brute_force(spark, data_root, folder):
     got = {r["uuid"]: (r["date"], r["tweet"], r["hashtags"], r["sentiment"], r["sentiment_category"], r["party"])
            for r in upsert_store_by_post_id(spark, d).collect()}
     assert got == expected
+
+
+def test_large_lexicons_score_like_the_join(spark):
+    words = [(f"w{i}", "polar", (i % 19 - 9) / 10, None) for i in range(20_000)] + [("very", "intensifier", None, 1.5), ("not", "negator", None, None)]
+    lexicon = spark.createDataFrame(words, "word string, kind string, polarity double, factor double")
+    texts = [(" ".join(f"w{i * j}" for j in range(1, 9)) + f" not very w{i} é very w{i + 1}",) for i in range(0, 30_000, 997)]
+    store = spark.createDataFrame(texts + [("",), (None,), ("unknown",)], "tweet string")
+    scores = lambda df: sorted(map(str, df.collect()))
+    assert scores(score_text(store, load_lexicon(lexicon))) == scores(score_text_join(store, lexicon))

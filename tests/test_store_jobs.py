@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from hustings.sources.store import read_report, write_report
+from hustings.sources.store import read_report, read_store, write_report
 from hustings.plans import store_jobs as J
 from tests.oracle import assert_same, duck
 
@@ -56,7 +56,6 @@ def test_report_readers_get_the_newest_version_only(spark, scratch):
 
 
 def test_dedupe_writes_a_store_without_copies(spark, sf01, scratch):
-    from hustings.sources.store import read_store
     J.dedupe_store_replays(spark, sf01, scratch)
     store = read_store(spark, _run(scratch) + "/store")
     assert store.columns == ["uuid", "date", "tweet", "hashtags", "sentiment", "sentiment_category", "party"]
@@ -85,3 +84,9 @@ def test_batch_enrichment_keys_are_distinct_and_repeatable(spark, data_root, scr
     second = J.enrich_archive_batch(spark, d, os.path.join(scratch, "b")).select("uuid", "tweet").collect()
     assert len({r["uuid"] for r in first}) == len(first) > 0
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
+
+
+def test_relabelled_store_can_be_read_as_a_store(spark, sf01, scratch):
+    changes = J.relabel_store_party(spark, sf01, scratch)
+    store = read_store(spark, _run(scratch))
+    assert sorted(map(tuple, store.select("uuid", "party").collect())) == sorted(map(tuple, changes.select("uuid", "party").collect()))
