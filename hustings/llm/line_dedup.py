@@ -1,10 +1,15 @@
-"""Lines that repeat, exactly or but for one word, anywhere in a corpus.
-
-Exact copies meet by hash. For the rest, a line's deletion neighbourhood is the
-line itself and all versions with one word left out: two lines differ in one
-replaced, added or missing word exactly if their neighbourhoods meet. Versions
-are hashed with the place of the missing word, so all lines that meet there are
-close to each other, and each only has to be compared with the earliest.
+"""Lines that repeat, exactly or but for one word in ten, anywhere in a corpus.
+
+Exact copies meet by hash. For lines in which one word may differ, the deletion
+neighbourhood is the line itself and all versions with one word left out: two
+lines differ in one replaced, added or missing word exactly if their
+neighbourhoods meet. Versions are hashed with the place of the missing word, so
+all lines that meet there are close to each other, and each only has to be
+compared with the earliest.
+
+Longer lines are cut into blocks of words. An edit changes one block at most, so
+of any ``edits + 1`` blocks a close line holds one unchanged, at whatever place.
+The blocks that fewest lines hold name the lines to compare, by edit distance.
 """
 
 from __future__ import annotations
@@ -16,7 +21,7 @@ from hustings.llm.bitmap_filter import mark_possible
 from hustings.llm.columns import let
 from hustings.llm.storage import stored
 
-#: One word in so many may differ; shorter lines must be equal to repeat.
+#: One word in so many of the shorter line may differ; lines below that must be equal to repeat.
 MIN_WORDS = 10
 PLACE = ["doc_id", "doc", "no"]
 
@@ -106,14 +111,95 @@ def one_word_apart(a: Column, b: Column) -> Column:
         F.size(a) > F.size(b), rest(a, 1) == rest(b, 0)).otherwise(rest(a, 0) == rest(b, 1))
 
 
+def passages(line: Column, width: int, step: int = 1) -> Column:
+    """Hashes of the ``width`` words from every ``step``-th word on."""
+    return let(F.transform(words_of(line), lambda w: F.xxhash64(w)), lambda h: F.transform(
+        F.sequence(F.lit(0), F.size(h) - width, F.lit(step)), lambda i: F.xxhash64(*(F.get(h, i + j) for j in range(width)))))
+
+
+def as_characters(line: Column, seed: int) -> Column:
+    """A string with one character for each word, equal for equal words."""
+    codes = F.transform(words_of(line), lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w, F.lit(seed)), F.lit(1 << 20)) + (1 << 16)), 8, "0"))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
+
+
+def within_edits(pairs: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+    """Those ``pairs`` of ``line`` and ``earlier`` whose word edit distance is at
+    most one in ``min_words`` words of the shorter line."""
+    wanted = pairs.select("line").union(pairs.select("earlier")).distinct()
+    found = mark_possible(texts, F.col("line"), wanted, "wanted").filter("wanted").join(wanted, "line", "left_semi").dropDuplicates(["line"])
+    # different words share a character once in a million times, but not under both seeds
+    coded = stored(found.select("line", n_words(F.col("text")).alias("size"), *(as_characters(F.col("text"), s).alias(f"c{s}") for s in (0, 1))), "coded_lines")
+    both = pairs.join(coded, "line").join(coded.select(F.col("line").alias("earlier"), *(F.col(c).alias(f"other_{c}") for c in coded.columns[1:])), "earlier")
+    edits = F.floor(F.least("size", "other_size") / min_words).cast("int")
+    return both.filter((F.abs(F.col("size") - F.col("other_size")) <= edits) & (F.call_function("levenshtein", "c0", "other_c0", edits) >= 0)
+                       & (F.call_function("levenshtein", "c1", "other_c1", edits) >= 0)).select("line", "earlier")
+
+
+def close_long_lines(texts: DataFrame, distinct: DataFrame, min_words: int) -> DataFrame:
+    """``line`` and ``earlier`` of lines in which two words or more may differ
+    and that are close to an earlier one. One earlier line is named for each.
+
+    ``texts`` has ``line`` (a hash) and ``text`` of all lines, ``distinct`` one
+    row for each line with its ``place``, ``size`` and ``blocks``.
+    """
+    width = block_words(min_words)
+    long = texts.filter(n_words(F.col("text")) >= 2 * min_words)
+    blocks = distinct.select("line", "size", F.explode("blocks").alias("passage"))
+    held = long.select("line", F.explode(passages(F.col("text"), width)).alias("passage"))
+    # most blocks stand in one line only: the others are found before places are looked up
+    met = mark_possible(held, F.col("passage"), blocks.select("passage"), "met").filter("met")
+    shared = stored(met.groupBy("passage").agg(F.min("line").alias("low"), F.max("line").alias("high")).filter("low < high").select("passage"), "shared_passages")
+    holders = mark_possible(held, F.col("passage"), shared, "met").filter("met").join(shared, "passage", "left_semi").distinct()
+    holders = stored(holders.join(distinct.select("line", "place"), "line"), "passage_holders")
+    first = holders.groupBy("passage").agg(F.min(F.struct("place", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
+    # blocks that no earlier line holds name nobody; of the others, as many as are needed to make edits + 1
+    earlier = blocks.join(first, "passage").filter(F.col("first.line") != F.col("line")).groupBy("line", "size").agg(
+        F.array_sort(F.collect_list(F.struct("n", "passage", F.col("first.line").alias("earlier")))).alias("held"))
+    needed = F.floor(F.col("size") / min_words) + 1 - (F.floor(F.col("size") / width) - F.size("held"))
+    chosen = stored(earlier.filter(needed > 0).select("line", F.explode(F.slice("held", F.lit(1), needed.cast("int"))).alias("b")).select("line", "b.*"), "chosen_blocks")
+    # large groups of copies are mostly close to their earliest line; only what is left meets all holders
+    close = stored(within_edits(chosen.select("line", "earlier").distinct(), long, min_words), "close_to_first")
+    left = stored(chosen.join(close, "line", "left_anti").select("line", "passage"), "lines_left")
+    # a passage found in very many lines pairs only those that share a rare word too
+    others = stored(holders.join(left.select("passage").distinct(), "passage", "left_semi"), "other_holders")
+    rare = stored(rare_words(long, others.select("line").distinct(), min_words), "rare_words")
+    others = others.join(rare, "line")
+    pairs = left.join(others, ["line", "passage"]).join(
+        others.select("passage", "word", F.col("line").alias("earlier"), F.col("place").alias("before")), ["passage", "word"])
+    pairs = stored(pairs.filter("before < place").select("line", "earlier").distinct(), "line_pairs")
+    return close.union(within_edits(pairs, long, min_words)).groupBy("line").agg(F.min("earlier").alias("earlier"))
+
+
+def rare_words(texts: DataFrame, lines: DataFrame, min_words: int) -> DataFrame:
+    """``line`` and ``word`` (a hash) of the words of each of ``lines`` that
+    fewest of them have, one more than may differ: close lines share one."""
+    found = mark_possible(texts, F.col("line"), lines, "wanted").filter("wanted").join(lines, "line", "left_semi")
+    words = found.select("line", n_words(F.col("text")).alias("size"), F.explode(words_of(F.col("text"))).alias("word")).select(
+        "line", "size", F.xxhash64("word").alias("word")).distinct()
+    counted = words.join(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word")
+    ranked = counted.groupBy("line", "size").agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("words"))
+    return ranked.select("line", F.explode(F.slice("words", F.lit(1), F.floor(F.col("size") / min_words).cast("int") + 1)["word"]).alias("word"))
+
+
+def block_words(min_words: int) -> int:
+    """Words in a block, such that every line of ``2 * min_words`` words or more
+    has more blocks than words that may differ."""
+    return max(2 * min_words // 3, 1)
+
+
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc`` and ``removed``, the numbers of its lines that repeat earlier ones."""
     line = F.col("line")
     lines = docs.select("doc_id", document(), F.posexplode(F.split("text", "\n")).alias("no", "line")).filter(line.rlike(r"[^\x09-\x0D ]"))
-    hashed = lines.withColumn("size", n_words(line)).select(*PLACE, F.xxhash64(line, F.crc32(line)).alias("line"), F.when(
-        F.col("size") >= min_words, half_keys(line, F.col("size"))).alias("halves"))
+    size, width = F.col("size"), block_words(min_words)
+    # a line in which one word may differ can be close to one that is a word longer
+    hashed = lines.withColumn("size", n_words(line)).select(
+        *PLACE, "size", F.xxhash64(line, F.crc32(line)).alias("line"),
+        F.when(size.between(min_words, 2 * min_words), half_keys(line, size)).alias("halves"),
+        F.when(size >= 2 * min_words, passages(line, width, width)).alias("blocks"))
     places = stored(hashed, "lines")
-    distinct = stored(places.groupBy("line").agg(F.min(F.struct(*PLACE)).alias("place"), F.first("halves").alias("halves"),
+    distinct = stored(places.groupBy("line").agg(F.min(F.struct(*PLACE)).alias("place"), *(F.first(c).alias(c) for c in ("size", "halves", "blocks")),
                                                  F.count(F.lit(1)).alias("n")), "distinct_lines")
     halves = distinct.select("line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).filter("low < high").select("half")
@@ -124,7 +210,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     possible = mark_possible(texts, F.col("line"), candidates.select("line"), "possible").filter("possible")
     near = possible.join(candidates, ["doc", "no", "line"]).dropDuplicates(["line"])
     near = stored(near.select("line", F.struct(*PLACE).alias("place"), words_of(F.col("text")).alias("words")), "near_lines")
-    close = close_lines(stored(with_shared_gap(near), "close_lines"))
+    close = close_lines(stored(with_shared_gap(near), "close_lines")).union(
+        close_long_lines(texts.select("line", "text"), distinct, min_words)).groupBy("line").agg(F.min("earlier").alias("earlier"))
     # what remains of each repeated line: its first place, or none if an earlier line is close
     left = stored(distinct.join(close, "line", "left").filter("n > 1 or earlier is not null").select(
         "line", F.when(F.col("earlier").isNull(), F.col("place")).alias("kept")), "repeated_lines")
@@ -142,8 +229,10 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     """``docs`` without the lines that stand in an earlier place already.
 
     Places are ordered by ``doc_id`` (null first) and line. A line goes if an
-    earlier one, itself kept or not, is equal or, from ``min_words`` words on,
-    differs in one word. Lines without a word stay, null and empty texts too.
+    earlier one, itself kept or not, is equal or differs in at most one word
+    (replaced, added or missing) for every full ``min_words`` words of the
+    shorter line. Lines without a word stay, null and empty texts too.
+    ``min_words`` is at least two.
     All columns of ``docs`` are returned, with ``text`` shortened and
     ``lines_removed`` added (replacing one of that name). Equal rows stay equal.
     """

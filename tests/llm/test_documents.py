@@ -88,13 +88,36 @@ def test_repeated_lines(spark):
     line = lambda: draw.choice(["", " ", "x", " ".join(draw.choices("abc", k=draw.randint(3, 9)))])
     rows = [(i, "\n".join(line() for _ in range(draw.randint(0, 7)))) for i in range(80)] + [(200, None)]
 
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(documents(spark, rows), 4).collect()} == without_close_lines(rows, 4)
+
+
+def test_edits_of_repeated_lines_grow_with_length(spark):
+    draw = random.Random(8)
+    base = [[f"w{draw.randrange(500)}" for _ in range(n)] for n in (19, 20, 29, 35, 60, 100, 101)]
+
+    def edited():
+        words = list(draw.choice(base))
+        for _ in range(draw.randint(0, len(words) // 10 + 1)):
+            at = draw.randrange(len(words))
+            words[at:at + draw.randint(0, 1)] = draw.choice([["new"], [], ["x"]])
+        return " ".join(words)
+
+    rows = [(i, "\n".join(edited() for _ in range(3))) for i in range(60)]
+    changed = " ".join(["p", "q", *(f"v{i}" for i in range(98))])
+    rows += [(100, " ".join(f"v{i}" for i in range(-2, 98))), (101, changed)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(documents(spark, rows)).collect()}
+    assert got == without_close_lines(rows, 10) and got[101] == ""
+
+
+def without_close_lines(rows, min_words):
     def close(a, b):
-        a, b = sorted((a.split(" "), b.split(" ")), key=len)
-        if a == b or len(a) < 4:
-            return a == b
-        if len(a) == len(b):
-            return sum(x != y for x, y in zip(a, b)) == 1
-        return any(b[:i] + b[i + 1:] == a for i in range(len(b)))
+        a, b = a.split(" "), b.split(" ")
+        costs = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            before, costs[0] = costs[0], i
+            for j, y in enumerate(b, 1):
+                before, costs[j] = costs[j], min(costs[j] + 1, costs[j - 1] + 1, before + (x != y))
+        return costs[-1] <= min(len(a), len(b)) // min_words
 
     seen, expected = [], {}
     for doc, text in rows:
@@ -104,7 +127,7 @@ def test_repeated_lines(spark):
                 kept.append(part)
             seen += [part] * bool(part.strip())
         expected[doc] = None if text is None else "\n".join(kept)
-    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(documents(spark, rows), 4).collect()} == expected
+    return expected
 
 
 @pytest.mark.parametrize("axes, bits", [(2, 3), (3, 3), (4, 2)])
