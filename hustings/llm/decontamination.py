@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hustings.llm.bitmap_filter import mark_possible
 from hustings.llm.columns import let, plain_words
+from hustings.llm.line_dedup import document
 from hustings.llm.storage import stored
 
 WINDOW, GRAM = 10, 5
@@ -98,7 +99,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc_id`` names no
-    document that holds a benchmark passage."""
-    hit = find_contamination(docs, benchmark, window).filter("contaminated").select(F.col("doc_id").alias("_hit")).distinct()
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("_hit")), "left_anti")
+    """The rows of ``docs``, with all their columns, that hold no benchmark
+    passage. Each is judged by its own text, also if ids are equal or null."""
+    keyed = docs.select(document().alias("doc_id"), "text")
+    hit = find_contamination(keyed, benchmark, window).filter("contaminated").select(F.col("doc_id").alias("_hit")).distinct()
+    return docs.withColumn("_key", document()).join(hit, F.col("_key") == F.col("_hit"), "left_anti").drop("_key")

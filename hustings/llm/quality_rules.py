@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hustings.llm.arrow_text import pieces_at, slices, text_buffer
+from hustings.llm.line_dedup import document
 
 SPACES, SYMBOLS = b" \t\n\v\f\r", b"#*$%&|<>"
 NEWLINE = 10
@@ -148,7 +149,7 @@ def measure_quality(docs: DataFrame) -> DataFrame:
 
 
 def keep_running_text(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc_id`` names a
-    document that the rules keep. Rows with a null id are judged as one."""
-    kept = measure_quality(docs).groupBy("doc_id").agg(F.max("kept").alias("_kept")).filter("_kept").select(F.col("doc_id").alias("_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    """The rows of ``docs``, with all their columns, that the rules keep. Each
+    is judged by its own text, also if ids are equal or null."""
+    kept = measure_quality(docs.select(document().alias("doc_id"), "text")).filter("kept").select(F.col("doc_id").alias("_id")).distinct()
+    return docs.withColumn("_key", document()).join(kept, F.col("_key") == F.col("_id"), "left_semi").drop("_key")

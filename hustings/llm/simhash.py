@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hustings.llm.components import connected_components
 from hustings.llm.golay import WORD, fuzzy_keys
+from hustings.llm.line_dedup import document
 from hustings.llm.storage import stored
 
 #: Shingles whose bits are counted at a time, to bound memory on very long texts.
@@ -128,6 +129,14 @@ def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield links(*map(np.concatenate, zip(*held)))
 
 
+def with_components(nodes: DataFrame) -> DataFrame:
+    """``nodes``, one for each fingerprint ``fp``, with the ``component`` that close ones share."""
+    links = (nodes.select("fp").mapInArrow(keyed, "key int, fp long").repartition("key").sortWithinPartitions("key")
+             .mapInArrow(linked, "a long, b long"))
+    groups = connected_components(links).withColumnRenamed("node", "fp")
+    return stored(nodes.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp")), "groups")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """Group documents whose fingerprints differ in at most four bits, directly
     or through others.
@@ -143,11 +152,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     a spanning tree of the close ones, not their pairs.
     """
     marked = stored(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fp")), "fingerprints")
-    nodes = marked.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    links = (nodes.select("fp").mapInArrow(keyed, "key int, fp long").repartition("key").sortWithinPartitions("key")
-             .mapInArrow(linked, "a long, b long"))
-    groups = connected_components(links).withColumnRenamed("node", "fp")
-    nodes = stored(nodes.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp")), "groups")
+    nodes = with_components(marked.groupBy("fp").agg(F.min("doc_id").alias("first")))
     first = nodes.groupBy("component").agg(F.min("first").alias("component_id"))
     named = nodes.join(first, "component").select("fp", "component_id")
     return marked.join(named, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
@@ -155,9 +160,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is the smallest of its group, with
-    all their columns; of rows with equal ids one stays. Rows whose id is null
-    stay only if their group has no other id."""
-    groups = near_duplicate_groups(docs, shingle_words)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
+    """One row of ``docs`` for each group of near-duplicates, with all its
+    columns: the one with the smallest ``doc_id``, null being the largest.
+    Documents of different groups stay, also if their ids are equal or null."""
+    marked = stored(docs.select("doc_id", document(), simhash(F.col("text"), shingle_words).alias("fp")), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc")).alias("first")
+    nodes = with_components(marked.groupBy("fp").agg(first))
+    kept = nodes.groupBy("component").agg(F.min("first").alias("first")).select(F.col("first.doc").alias("_kept"))
+    return docs.withColumn("_key", document()).join(kept, F.col("_key") == F.col("_kept"), "left_semi").dropDuplicates(["_key"]).drop("_key")

@@ -130,6 +130,17 @@ def without_close_lines(rows, min_words):
     return expected
 
 
+def test_filters_judge_documents_with_null_and_repeated_ids(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abcdef"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[2]), (7, texts[3]), (7, texts[4]), (8, texts[5])]
+    left = lambda result: sorted(((r.doc_id, r.text) for r in result.collect()), key=str)
+    expected = lambda kept: sorted(kept, key=str)
+    assert left(simhash.drop_near_duplicates(documents(spark, rows + [(9, texts[0]), (7, texts[3])]))) == expected(rows[1:] + [(9, texts[0])])
+    bench = spark.createDataFrame([(1, texts[0]), (2, texts[3])], "item_id long, text string")
+    assert left(decontamination.drop_contaminated(documents(spark, rows), bench)) == expected(rows[1:3] + rows[4:])
+    assert left(quality_rules.keep_running_text(documents(spark, rows + [(None, "a"), (7, "b"), (7, None)]))) == expected(rows)
+
+
 @pytest.mark.parametrize("axes, bits", [(2, 3), (3, 3), (4, 2)])
 def test_hilbert_curve_visits_neighbours(axes, bits):
     path = sorted(itertools.product(range(1 << bits), repeat=axes), key=lambda p: hilbert_shards.hilbert_index(p, bits))
