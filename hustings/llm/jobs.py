@@ -30,9 +30,10 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document by how likely it is well written and not toxic."""
     documents = read_table(spark, tables_dir, "documents")
-    labels = read_table(spark, tables_dir, "labels").select(
-        "doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int").alias("label"))
-    return quality_cotraining.train(documents, labels).score(documents)
+    labels = read_table(spark, tables_dir, "labels")
+    quality = quality_cotraining.train(documents, labels.select("doc_id", F.col("quality").alias("label")))
+    clean = quality_cotraining.train(documents, labels.select("doc_id", (1 - F.col("toxic")).alias("label")), balanced=True)
+    return quality_cotraining.score_both(documents, quality, clean)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

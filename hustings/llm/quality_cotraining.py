@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from math import log
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, HashingTF
@@ -26,6 +27,8 @@ from hustings.llm.storage import stored
 TRAINING_DOCS = 12_000
 ROUNDS, CERTAIN, WORD_FEATURES = 2, 0.97, 1 << 16
 VIEWS = {"words": "word_features", "page": "page_features"}
+#: Few words tell toxic or poor texts: all others get no weight, so that chance finds in a few texts don't count.
+PENALTY = {"words": {"regParam": 0.001, "elasticNetParam": 1.0, "standardization": False}, "page": {"regParam": 0.01}}
 
 
 def log_count(pattern: str) -> Column:
@@ -51,24 +54,37 @@ def margin(model: LogisticRegressionModel, view: str, rows: DataFrame) -> DataFr
 
 @dataclass
 class QualityModel:
-    """Both views' models, their calibration (slope and shift) and the labels' log odds."""
+    """Both views' models, their calibration (slope and shift), the labels' log
+    odds and the score from which a document is kept."""
 
     models: dict[str, LogisticRegressionModel]
     calibration: dict[str, tuple[float, float]]
     prior: float
+    threshold: float = 0.5
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row of ``docs``: ``doc_id``, the probabilities
         ``words_score`` and ``page_score``, their combination ``score``, and
-        ``kept`` (a score of a half or more). Null texts are empty ones."""
-        scored, odds = with_features(docs), F.lit(-self.prior)
+        ``kept`` (a score of ``threshold`` or more). Null texts are empty ones."""
+        return self.judge(with_features(docs)).drop(*VIEWS.values())
+
+    def judge(self, rows: DataFrame) -> DataFrame:
+        """``rows``, which have both views' features, with the columns of ``score``."""
+        scored, odds = rows, F.lit(-self.prior)
         for view, model in self.models.items():
             scored = margin(model, view, scored)
             slope, shift = self.calibration[view]
             odds += F.col(view) * slope + shift
         chance = lambda x: 1 / (1 + F.exp(-x))
         views = [chance(F.col(v) * a + b).alias(f"{v}_score") for v, (a, b) in self.calibration.items()]
-        return scored.select("doc_id", *views, chance(odds).alias("score")).withColumn("kept", F.col("score") >= 0.5)
+        return scored.select(*rows.columns, *views, chance(odds).alias("score")).withColumn("kept", F.col("score") >= self.threshold)
+
+
+def score_both(docs: DataFrame, quality: QualityModel, clean: QualityModel) -> DataFrame:
+    """The scores of ``quality`` for every row of ``docs``, with ``clean_score``,
+    the chance that it is not toxic; ``kept`` if both models keep it."""
+    judged = clean.judge(with_features(docs)).select("doc_id", *VIEWS.values(), F.col("score").alias("clean_score"), F.col("kept").alias("clean"))
+    return quality.judge(judged).withColumn("kept", F.col("kept") & F.col("clean")).drop("clean", *VIEWS.values())
 
 
 def sampled(rows: DataFrame, share: float, seed: int) -> DataFrame:
@@ -76,9 +92,23 @@ def sampled(rows: DataFrame, share: float, seed: int) -> DataFrame:
     return rows.filter(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20)) < int(share * (1 << 20)))
 
 
-def train(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> QualityModel:
+def balanced_threshold(scored: DataFrame) -> float:
+    """The score that best tells the labels apart, each label weighing the same
+    however rare it is; a half if only one label occurs."""
+    rows = sorted((r.score, r.label) for r in scored.select("score", "label").collect())
+    scores, good = np.array([r[0] for r in rows]), np.array([r[1] == 1 for r in rows], bool)
+    if good.all() or not good.any():
+        return 0.5
+    right = np.cumsum(~good) / (~good).sum() - np.cumsum(good) / good.sum()
+    best = int(np.argmax(right[:-1]))
+    return float(scores[best] + scores[best + 1]) / 2
+
+
+def train(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS, balanced: bool = False) -> QualityModel:
     """Learn from ``labels`` (``doc_id``, ``label`` 0 or 1; null ones are ignored).
 
+    With ``balanced``, the threshold is chosen on documents kept apart, so that
+    a rare label is found as well as the other; else it is a half.
     Raises ValueError unless both labels occur.
     """
     labels = labels.filter("doc_id is not null and label is not null").groupBy("doc_id").agg(F.min("label").cast("double").alias("label"))
@@ -95,13 +125,16 @@ def train(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> QualityMo
         raise ValueError("training needs documents of both labels")
     taught = {view: examples for view in VIEWS}
     for turn in range(rounds + 1):
-        models = {view: LogisticRegression(featuresCol=VIEWS[view], maxIter=30, regParam=0.01).fit(taught[view]) for view in VIEWS}
+        models = {view: LogisticRegression(featuresCol=VIEWS[view], maxIter=30, **PENALTY[view]).fit(taught[view]) for view in VIEWS}
         if turn < rounds:
             for view, other in zip(VIEWS, reversed(VIEWS)):
                 judged = margin(models[view], "m", pool).withColumn("chance", 1 / (1 + F.exp(-F.col("m"))))
                 certain = judged.filter((F.col("chance") >= CERTAIN) | (F.col("chance") <= 1 - CERTAIN))
                 taught[other] = examples.unionByName(certain.select(*pool.columns, F.round("chance").alias("label")))
-    return QualityModel(models, {v: calibrate(m, v, apart) for v, m in models.items()}, log(counts[1.0] / counts[0.0]))
+    model = QualityModel(models, {v: calibrate(m, v, apart) for v, m in models.items()}, log(counts[1.0] / counts[0.0]))
+    if balanced:
+        model.threshold = balanced_threshold(model.judge(apart))
+    return model
 
 
 def calibrate(model: LogisticRegressionModel, view: str, apart: DataFrame) -> tuple[float, float]:

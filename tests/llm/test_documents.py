@@ -182,6 +182,18 @@ def test_quality_scores_on_held_out_documents(spark):
         quality_cotraining.train(documents(spark, rows), labels.filter("label = 1"))
 
 
+def test_rare_toxic_documents_are_found(spark):
+    draw = random.Random(9)
+    # made-up words stand for toxic ones: one in a document, of which one in twelve has any
+    words = lambda i: draw.choices([f"g{n}" for n in range(80)], k=40) + [f"bad{draw.randrange(12)}"] * (i % 12 == 0)
+    docs = documents(spark, [(i, " ".join(words(i))) for i in range(1800)])
+    labels = spark.createDataFrame([(i, int(i % 12 > 0)) for i in range(1200)], "doc_id long, clean int")
+    clean = quality_cotraining.train(docs, labels.selectExpr("doc_id", "clean label"), rounds=1, balanced=True)
+    scored = [r for r in quality_cotraining.score_both(docs, clean, clean).collect() if r.doc_id >= 1200]
+    toxic = [r.kept for r in scored if r.doc_id % 12 == 0]
+    assert len(toxic) == 50 and sum(toxic) <= 5 and sum(r.kept for r in scored) > 500
+
+
 def test_empty_tables(spark, scratch):
     none = documents(spark, [(1, "a")]).filter("doc_id = 2")
     bench = spark.createDataFrame([], "item_id long, text string")
