@@ -11,6 +11,7 @@ from hustings.llm import (decontamination, hilbert_shards, license_scan, line_de
                           sentencepiece_scan, simhash)
 from hustings.llm import token_counts as counts
 from hustings.llm import token_files as files
+from hustings.llm.top_inner_products import top_inner_products
 from hustings.session import work_path
 from hustings.sources.tables import read_table
 
@@ -79,3 +80,8 @@ def unrepeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, with a check that they decode to its text."""
     return sentencepiece_scan.encode_pieces(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner products with every hundredth one."""
+    return top_inner_products(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
