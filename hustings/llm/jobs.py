@@ -11,6 +11,7 @@ from hustings.llm import (decontamination, hilbert_shards, license_scan, line_de
                           sentencepiece_scan, simhash)
 from hustings.llm import token_counts as counts
 from hustings.llm import token_files as files
+from hustings.llm.phrases import mine_phrases
 from hustings.llm.top_inner_products import top_inner_products
 from hustings.session import work_path
 from hustings.sources.tables import read_table
@@ -85,3 +86,8 @@ def encoded_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten vectors with the highest inner products with every hundredth one."""
     return top_inner_products(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    return mine_phrases(read_table(spark, tables_dir, "documents"))
