@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hustings.llm.arrow_text import gather_runs, pieces_at, slices, text_buffer
+from hustings.llm.arrow_text import pieces_at, slices, text_buffer
 from hustings.llm.count_transducer import CountTransducer, beginnings, united
 from hustings.llm.storage import stored
 
@@ -40,6 +40,10 @@ RANGE_PLACES = 1 << 18
 MAX_FILTER_BITS = 1 << 28
 
 
+#: Bytes of text that a task splits into words at a time (one text at least).
+SLICE_BYTES = 1 << 21
+
+
 class Words:
     """The words of some texts of one language: ``codes`` into ``vocabulary``,
     ``joined`` where the next word follows in the same piece, and a hash of
@@ -50,11 +54,9 @@ class Words:
         kinds = KINDS[data]
         word = np.concatenate([[False], kinds == WORD, [False]])
         starts, ends = np.flatnonzero(word[1:] & ~word[:-1]), np.flatnonzero(~word[1:] & word[:-1])
-        lengths = ends - starts
-        letters = LOWER[gather_runs(data, starts, lengths)]
-        coded = pieces_at(letters, np.append(0, np.cumsum(lengths))).dictionary_encode()
+        coded = pieces_at(LOWER[data[kinds == WORD]], np.append(0, np.cumsum(ends - starts))).dictionary_encode()
         self.codes, self.vocabulary = coded.indices.to_numpy(), coded.dictionary
-        piece = np.cumsum(kinds == BREAK)[starts]
+        piece = np.cumsum(kinds == BREAK, dtype=np.int32)[starts]
         self.joined = piece[1:] == piece[:-1]
         seed = xxhash.xxh32_intdigest(language)
         hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in self.vocabulary.to_pylist()), "<u8", len(self.vocabulary))
@@ -66,7 +68,7 @@ def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]
     for batch in batches:
         languages, texts = batch.column(0), batch.column(1)
         for language in pc.unique(languages).to_pylist():
-            for part in slices(texts.filter(pc.equal(languages, language))):
+            for part in slices(texts.filter(pc.equal(languages, language)), SLICE_BYTES):
                 words = Words(part, language)
                 if len(words.codes):
                     yield language, words
@@ -179,7 +181,7 @@ def mine_phrases(docs: DataFrame, longest: int = 5, least: int = 100, first: int
 
     Phrases are counted only where each pair of neighbouring words is frequent
     by itself, as it must be in a frequent phrase. Of a single text, up to about
-    forty times its size is held while it is split.
+    twenty times its size is held while it is split.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     counts = texts.mapInArrow(count_words_and_pairs, COUNTS).groupBy("lang", "word", "pair").agg(F.sum("n").alias("n"))
