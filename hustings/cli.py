@@ -13,11 +13,12 @@ import argparse
 import inspect
 import sys
 
-from hustings.plans import (archive_jobs, graph_jobs, page_jobs, post_analytics, store_jobs, store_reports,
+from hustings.plans import (archive_jobs, graph_jobs, live_jobs, page_jobs, post_analytics, store_jobs, store_reports,
                             stream_jobs, text_jobs)
 from hustings.session import build_session
 
-MODULES = (store_reports, post_analytics, archive_jobs, store_jobs, stream_jobs, page_jobs, graph_jobs, text_jobs)
+MODULES = (store_reports, post_analytics, archive_jobs, store_jobs, stream_jobs, page_jobs, graph_jobs, text_jobs,
+           live_jobs)
 
 
 def jobs() -> dict:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import (BooleanType, DateType, DoubleType, FloatType, LongType,
+from pyspark.sql.types import (ArrayType, BooleanType, DateType, DoubleType, FloatType, LongType,
                                StringType, StructField, StructType, TimestampType)
 
 
@@ -19,6 +19,10 @@ POSTS = _schema(("id", S), ("username", S), ("date", TS), ("retweets", L), ("fav
                 ("urls", S), ("author_id", L), ("lang", S))
 STORE = _schema(("uuid", S), ("date", D), ("tweet", S), ("hashtags", S), ("sentiment", F),
                 ("sentiment_category", S), ("party", S))
+# Posts as a live feed delivers them, and looks at their engagement counts.
+LIVE_POSTS = _schema(("msg_id", L), ("arrived_at", TS), ("post_id", L), ("username", S), ("posted_at", TS),
+                     ("links", ArrayType(S)), ("repost_of", L))
+POST_FETCHES = _schema(("fetch_id", L), ("post_id", L), ("fetched_at", TS), ("retweets", L), ("favorites", L))
 POLARITY_LEXICON = _schema(("word", S), ("kind", S), ("polarity", DB), ("factor", DB))
 STOP_WORDS = _schema(("word", S))
 # Parsed archive record: the ten fields, the date read to the day.
@@ -33,6 +37,8 @@ TABLE_SCHEMAS = {
     "result_pages": RESULT_PAGES,
     "collected_posts": POSTS,
     "post_store": STORE,
+    "live_posts": LIVE_POSTS,
+    "post_fetches": POST_FETCHES,
     "polarity_lexicon": POLARITY_LEXICON,
     "stop_words": STOP_WORDS,
 }
