@@ -18,6 +18,7 @@ from hustings.plans import store_reports as R_SQL
 from hustings.session import run_folder, use_utc, work_path
 from hustings.sources.store import append_to_store, read_store, read_report, replace_store, write_report
 from hustings.sources.tables import read_table
+from hustings.streaming.report_refresh import report_sums, reports_from
 
 
 def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,6 +168,24 @@ def refresh_report_files(spark: SparkSession, tables_dir: str, out_dir: str | No
     return R.union_reports(*counts)
 
 
+def dashboard_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All dashboard reports, counted over the whole store, as one table."""
+    return reports_from(report_sums(_store(spark, tables_dir)))
+
+
+DASHBOARD_REPORTS_SQL = """
+WITH l AS (SELECT * FROM post_store WHERE party IS DISTINCT FROM 'None')
+SELECT party || '-for-dash' AS report, strftime(date, '%Y-%m-%d') AS period, sentiment_category AS item, count(*)::DOUBLE AS value
+FROM post_store WHERE party IN ('L', 'C', 'N') GROUP BY ALL
+UNION ALL SELECT 'Tweet-Count-for-dash', strftime(date, '%Y-%m-%d'), party, count(*) FROM l GROUP BY date, party
+UNION ALL SELECT 'Avg-Senti-for-dash', strftime(date, '%Y-%m-%d'), party, avg(sentiment::DOUBLE) FROM l GROUP BY date, party
+UNION ALL SELECT 'issues-for-dash', strftime(date, '%Y-%m') AS month, issue, count(*)
+FROM l, (VALUES ('climate'), ('health'), ('gun'), ('corruption')) AS i(issue) WHERE contains(hashtags, issue) GROUP BY month, issue
+UNION ALL SELECT 'hashtags_word_cloud', NULL, tag, count(*)
+FROM (SELECT unnest(string_split(hashtags, ' ')) AS tag FROM post_store) GROUP BY tag
+"""
+
+
 def refresh_tag_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None, keyword: str = "voss") -> DataFrame:
     """Recount the hashtags of both word clouds, all tags and those that contain
     ``keyword``, and replace their files in ``out_dir`` -> (report, hashtag, count)."""
