@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hustings.operators import graph as G
 from hustings.operators.posts import per_post
 from hustings.functions.text import split_tags, tag_set
-from hustings.session import use_utc
+from hustings.session import checkpoint_root, use_utc
 from hustings.sources.tables import read_table
 
 
@@ -58,3 +58,13 @@ def author_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     comm = G.label_propagation(nodes, edges)
     sizes = comm.groupBy("community").agg(F.count(F.lit(1)).alias("size"))
     return comm.join(sizes, "community").select(F.col("node").alias("account"), "community", "size")
+
+
+def mention_cores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How tightly knit the surroundings of each account are in the mention graph."""
+    checkpoint_root(spark)
+    posts = read_table(spark, tables_dir, "collected_posts")
+    mentioned = F.explode(F.split(F.lower("mentions"), " ")).alias("mentioned")
+    pairs = posts.select(F.lower("username").alias("a"), mentioned).select("a", F.regexp_replace("mentioned", "^@", "").alias("b"))
+    links = pairs.filter("a <> b and a <> '' and b <> ''").select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct().checkpoint()
+    return G.triangle_counts(links).join(G.core_numbers(links), "node").withColumnRenamed("node", "account")

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hustings.operators import cascades
+from hustings.operators import audience, cascades
 from hustings.operators import posts as P
 from hustings.operators import search as S
-from hustings.session import checkpoint_root, use_utc
+from hustings.operators.enrich import load_stop_words
+from hustings.session import checkpoint_root, use_utc, work_path
 from hustings.sources.tables import read_table
 
 
@@ -318,3 +319,33 @@ def repost_cascades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each reposted message spread: reposts, steps and accounts."""
     checkpoint_root(spark)
     return cascades.repost_cascades(_posts(spark, tables_dir))
+
+
+def party_audience_overlap(spark: SparkSession, tables_dir: str, days: int = 7, out_dir: str | None = None) -> DataFrame:
+    """Store a sketch of each party's daily audience, and estimate from these
+    alone how many accounts talk about two parties in the days up to each date."""
+    out = out_dir or work_path(spark, "audiences")
+    audience.daily_audiences(_posts(spark, tables_dir)).write.parquet(out)
+    return audience.audience_overlap(spark.read.parquet(out), days)
+
+
+# Exact numbers, which the estimates may miss by 5 % of the accounts in either audience.
+PARTY_AUDIENCES_SQL = """
+WITH p AS (SELECT DISTINCT (date AT TIME ZONE 'UTC')::DATE AS date, lower(username) AS account,
+                  CASE WHEN contains(lower(hashtags), 'liberals') THEN 'L' WHEN contains(lower(hashtags), 'conservatives') THEN 'C'
+                       WHEN contains(lower(hashtags), 'ndp') THEN 'N' END AS party
+           FROM collected_posts WHERE date IS NOT NULL),
+a AS (SELECT DISTINCT d.date, p.party, p.account FROM (SELECT DISTINCT date FROM p WHERE party IS NOT NULL) d
+      JOIN p ON p.date BETWEEN d.date - 6 AND d.date WHERE party IS NOT NULL),
+v AS (SELECT date, account, x AS party_a, y AS party_b, count(*) AS n
+      FROM a JOIN (VALUES ('C', 'L'), ('C', 'N'), ('L', 'N')) AS pairs(x, y) ON party IN (x, y) GROUP BY ALL)
+SELECT d.date, x AS party_a, y AS party_b, count(n) AS either, count(*) FILTER (WHERE n = 2) AS both
+FROM (SELECT DISTINCT date FROM a) d CROSS JOIN (VALUES ('C', 'L'), ('C', 'N'), ('L', 'N')) AS pairs(x, y)
+LEFT JOIN v ON v.date = d.date AND party_a = x AND party_b = y GROUP BY ALL
+"""
+
+
+def one_voice_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each party's daily sentiment with one voice per account, beside the plain average."""
+    return audience.one_voice_sentiment(_posts(spark, tables_dir), read_table(spark, tables_dir, "polarity_lexicon"),
+                                        load_stop_words(read_table(spark, tables_dir, "stop_words")))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hustings.operators import change_points, tag_rules
 from hustings.operators import reports as R
 from hustings.session import use_utc
 from hustings.sources.tables import read_table
@@ -358,3 +359,13 @@ SELECT date, party,
 FROM d
 WINDOW w AS (PARTITION BY party ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
 """
+
+
+def sentiment_change_points(spark: SparkSession, tables_dir: str, strictness: float = 1.0) -> DataFrame:
+    """The dates on which the mean sentiment towards a party shifted lastingly."""
+    return change_points.sentiment_change_points(_store(spark, tables_dir), strictness)
+
+
+def hashtag_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtags that follow from sets of others on stored posts."""
+    return tag_rules.hashtag_rules(_store(spark, tables_dir))
