@@ -12,11 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.llm.arrow_text import pieces_at, slices, text_buffer
-from hustings.llm.line_dedup import document
 
 SPACES, SYMBOLS = b" \t\n\v\f\r", b"#*$%&|<>"
 NEWLINE = 10
@@ -122,6 +121,29 @@ def measure(texts: pa.Array) -> list[np.ndarray]:
             per_text(covered(longest, 3, 3), word_at), per_text(covered(longest, PASSAGE_WORDS), word_at), tops]
 
 
+def text_measures(text: Column) -> Column:
+    """All measures of each text as one struct; null is an empty text."""
+
+    @F.arrow_udf(", ".join(f"{m} long" for m in MEASURES))
+    def measures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = [measure(part) for part in slices(texts)]
+            columns = map(np.concatenate, zip(*parts)) if parts else [[]] * len(MEASURES)
+            yield pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], MEASURES)
+
+    return measures(text)
+
+
+def base_failed(m: Column) -> Column:
+    """Whether a text is too short, or most of its words stand in repeated windows."""
+    return (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
+
+
+def repetitive(m: Column) -> Column:
+    """Whether repeated passages cover too much of a text, or one is too long."""
+    return (100 * m["n_covered_words"] > MAX_COVERED_PERCENT * m["n_words"]) | (m["longest_repeat"] > MAX_LONGEST)
+
+
 def measure_quality(docs: DataFrame) -> DataFrame:
     """Measures and verdict for every row of ``docs``, repeated ones included.
 
@@ -133,23 +155,13 @@ def measure_quality(docs: DataFrame) -> DataFrame:
     windows) and ``kept``. Null texts are empty and rejected. Other columns are
     ignored.
     """
-
-    @F.arrow_udf(", ".join(f"{m} long" for m in MEASURES))
-    def measures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            parts = [measure(part) for part in slices(texts)]
-            columns = map(np.concatenate, zip(*parts)) if parts else [[]] * len(MEASURES)
-            yield pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], MEASURES)
-
-    measured = docs.select("doc_id", measures("text").alias("m")).select("doc_id", "m.*")
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    repetitive = ((100 * F.col("n_covered_words") > MAX_COVERED_PERCENT * F.col("n_words"))
-                  | (F.col("longest_repeat") > MAX_LONGEST))
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~repetitive)
+    m = F.col("m")
+    return docs.select("doc_id", text_measures(F.col("text")).alias("m")).select(
+        "doc_id", "m.*", base_failed(m).alias("base_failed"), (~base_failed(m) & ~repetitive(m)).alias("kept"))
 
 
 def keep_running_text(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that the rules keep. Each
-    is judged by its own text, also if ids are equal or null."""
-    kept = measure_quality(docs.select(document().alias("doc_id"), "text")).filter("kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.withColumn("_key", document()).join(kept, F.col("_key") == F.col("_id"), "left_semi").drop("_key")
+    is judged by its own text, where it stands."""
+    m = text_measures(F.col("text"))
+    return docs.filter(~base_failed(m) & ~repetitive(m))
