@@ -12,7 +12,7 @@ of documents with its control and data bytes, ``ranks`` the id of each rank.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,33 +48,42 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out.reshape(-1).view("<u4")
 
 
-def token_bytes(text: Column, vocabulary: ByteVocabulary, end_id: int) -> Column:
-    """Each text's ids and the closing ``end_id`` as little-endian 32-bit values."""
+def id_type(vocabulary: ByteVocabulary, end_id: int) -> str:
+    """Two little-endian bytes if they hold every id, else four."""
+    return "<u2" if max(end_id, *vocabulary.ranks.values(), *vocabulary.special.values()) < 1 << 16 else "<u4"
+
+
+def token_bytes(text: Column, vocabulary: ByteVocabulary, end_id: int, kind: str) -> Column:
+    """Each text's ids and the closing ``end_id`` as values of the type ``kind``."""
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = ByteBpe.of(vocabulary)
-        end = np.array([end_id], "<u4").tobytes()
+        end = np.array([end_id], kind).tobytes()
+        wide = len(end)
         for texts in batches:
             out = []
             for part in slices(texts):
                 ids, offsets = bpe.encode(part)
-                raw = ids.astype("<u4").tobytes()
-                out += [raw[4 * a:4 * b] + end for a, b in zip(offsets, offsets[1:])]
+                raw = ids.astype(kind).tobytes()
+                out += [raw[wide * a:wide * b] + end for a, b in zip(offsets, offsets[1:])]
             yield pa.array(out, pa.binary())
 
     return encode(text)
 
 
-def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        for raw in batch.column(0):
-            found = np.bincount(np.frombuffer(raw.as_buffer(), "<u4"), minlength=len(total))
-            found[:len(total)] += total
-            total = found
-    ids = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(total[ids], pa.int64())], ["id", "n"])
+def count_ids(kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for raw in batch.column(0):
+                found = np.bincount(np.frombuffer(raw.as_buffer(), kind), minlength=len(total))
+                found[:len(total)] += total
+                total = found
+        ids = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(total[ids], pa.int64())], ["id", "n"])
+
+    return count
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = 0) -> None:
@@ -86,12 +95,12 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     """
     spark = docs.sparkSession
     vocabulary = read_vocabulary(spark, tokenizer_path)
-    encoded_path = work_path(spark, "token_ids")
-    docs.select("doc_id", token_bytes(F.col("text"), vocabulary, end_id).alias("ids")).write.option(
+    kind, encoded_path = id_type(vocabulary, end_id), work_path(spark, "token_ids")
+    docs.select("doc_id", token_bytes(F.col("text"), vocabulary, end_id, kind).alias("ids")).write.option(
         "compression", "zstd").parquet(encoded_path)
     encoded = spark.read.parquet(encoded_path)
     # at most one row for each entry of the vocabulary
-    counts = encoded.select("ids").mapInArrow(count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = encoded.select("ids").mapInArrow(count_ids(kind), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     by_rank = [r.id for r in counts.orderBy(F.desc("n"), "id").collect()]
     spark.createDataFrame(list(enumerate(by_rank)), "rank int, id long").coalesce(1).write.parquet(f"{path}/ranks")
     rank_of = np.zeros(max(by_rank, default=0) + 1, np.uint32)
@@ -117,7 +126,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
         for batch in batches:
             for doc_id, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids.append(doc_id)
-                runs.append(np.frombuffer(raw.as_py(), "<u4"))
+                runs.append(np.frombuffer(raw.as_py(), kind))
                 held += len(runs[-1])
                 if held >= BLOCK_IDS:
                     yield block()

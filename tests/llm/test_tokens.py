@@ -43,17 +43,18 @@ def test_other_tokenizers_are_refused(spark):
         read_vocabulary(spark, tokenizer_file("word_bpe_49k.json"))
 
 
-def test_counts_and_files(spark, texts, expected, scratch):
+@pytest.mark.parametrize("end_id", [0, 1 << 16])  # the second needs ids of four bytes
+def test_counts_and_files(spark, texts, expected, scratch, end_id):
     rows = [(i // 2 if i < 10 else i, t, "x") for i, t in enumerate(texts)]  # some ids repeat
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens string")
     path = tokenizer_file("byte_bpe_50k.json")
     counted = sorted(tuple(r) for r in count_tokens(docs, path).collect())
     assert counted == sorted((i, len((t or "").encode()), len(e), len(e) > 1024) for (i, t, _), e in zip(rows, expected))
-    write_token_files(docs, path, f"{scratch}/files")
+    write_token_files(docs, path, f"{scratch}/files", end_id)
     read = sorted(read_token_files(spark, f"{scratch}/files").collect(), key=lambda r: r.start)
     assert [r.doc_id for r in read] == sorted(i for i, _, _ in rows)
     assert [r.start for r in read] == [0, *np.cumsum([r.n_tokens for r in read])[:-1]]
-    crc = lambda ids: zlib.crc32(np.array([*ids, 0], "<u4").tobytes())
+    crc = lambda ids: zlib.crc32(np.array([*ids, end_id], "<u4").tobytes())
     assert sorted((r.doc_id, zlib.crc32(r.ids)) for r in read) == sorted((i, crc(e)) for (i, _, _), e in zip(rows, expected))
 
 
