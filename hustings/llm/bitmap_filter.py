@@ -1,9 +1,9 @@
-"""A filter of fixed size that tells which rows can't find a partner in a join.
+"""A filter that tells which rows can't find a partner in a join.
 
-One bit for each of 2 ** 23 hash values says whether any wanted row has it: 1 MB
-whatever the size of the data. Rows without their bit need not be shuffled.
-Where very many rows are wanted, more bits are set and fewer rows are spared;
-the join that follows decides in any case.
+One bit for each hash value says whether any wanted row has it. Rows without
+their bit need not be shuffled. There are 16 bits or more for each wanted hash,
+but 2 ** 28 (32 MB) at most: where still more are wanted, fewer rows are spared,
+and the join that follows decides in any case.
 """
 
 from __future__ import annotations
@@ -11,17 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Bits in one of Spark's bitmaps, and how many bitmaps make the filter.
-BITS, BITMAPS = 1 << 15, 1 << 8
+#: Bits in one of Spark's bitmaps, and how many bitmaps make a filter.
+BITS, FEWEST, MOST = 1 << 15, 1 << 8, 1 << 13
 
 
-def mark_possible(rows: DataFrame, hashed: Column, wanted: DataFrame, name: str) -> DataFrame:
+def mark_possible(rows: DataFrame, hashed: Column, wanted: DataFrame, name: str, expected: int = 0) -> DataFrame:
     """``rows`` with a boolean column ``name``: false only where no row of
-    ``wanted``, a single column of 64-bit hashes, has the hash."""
-    value = F.pmod(F.col(wanted.columns[0]), F.lit(BITS * BITMAPS))
+    ``wanted``, a single column of 64-bit hashes, has the hash. ``expected``
+    says about how many there are, if more than half a million."""
+    bits = BITS * min(MOST, max(FEWEST, 1 << (16 * expected // BITS).bit_length()))
+    value = F.pmod(F.col(wanted.columns[0]), F.lit(bits))
     maps = wanted.select(F.floor(value / BITS).alias("_map"), (value % BITS).alias("_bit")).groupBy("_map").agg(
         F.bitmap_construct_agg("_bit").alias("_bits"))
-    at = F.pmod(hashed, F.lit(BITS * BITMAPS))
+    at = F.pmod(hashed, F.lit(bits))
     byte = F.conv(F.hex(F.substring("_bits", (F.col("_at") % BITS / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     found = F.expr("_at % 8").cast("int")
     return rows.withColumn("_at", at).join(

@@ -148,7 +148,8 @@ def close_long_lines(texts: DataFrame, distinct: DataFrame, min_words: int) -> D
     blocks = distinct.select("line", "size", F.explode("blocks").alias("passage"))
     held = long.select("line", F.explode(passages(F.col("text"), width)).alias("passage"))
     # most blocks stand in one line only: the others are found before places are looked up
-    met = mark_possible(held, F.col("passage"), blocks.select("passage"), "met").filter("met")
+    n_blocks = distinct.agg(F.sum(F.size("blocks"))).first()[0] or 0
+    met = mark_possible(held, F.col("passage"), blocks.select("passage"), "met", n_blocks).filter("met")
     shared = stored(met.groupBy("passage").agg(F.min("line").alias("low"), F.max("line").alias("high")).filter("low < high").select("passage"), "shared_passages")
     holders = mark_possible(held, F.col("passage"), shared, "met").filter("met").join(shared, "passage", "left_semi").distinct()
     holders = stored(holders.join(distinct.select("line", "place"), "line"), "passage_holders")
