@@ -24,6 +24,9 @@ MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 #: words in such passages, or one passage of more words, rejects a document.
 PASSAGE_WORDS, MAX_COVERED_PERCENT, MAX_LONGEST = 10, 45, 200
 
+#: Bytes of text measured at a time (one text at least): each takes some fifty times as much memory.
+SLICE_BYTES = 1 << 20
+
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_covered_words", "longest_repeat"]
 
 
@@ -46,7 +49,7 @@ def longest_repeats(words: np.ndarray, texts: np.ndarray) -> np.ndarray:
         return longest
     first = texts.astype(np.int64) * (int(words.max()) + 1) + words
     order = np.argsort(first, kind="stable")
-    keys, ranks, levels, width = first[order], np.full(2 * n, -1, np.int64), [], 1
+    keys, ranks, levels, width = first[order], np.full(2 * n, -1, np.int32 if n < 1 << 30 else np.int64), [], 1
     open_at = np.arange(n)  # positions in the order that are to be ranked
     ends = np.searchsorted(texts, texts, side="right")
     while len(open_at):
@@ -127,7 +130,7 @@ def text_measures(text: Column) -> Column:
     @F.arrow_udf(", ".join(f"{m} long" for m in MEASURES))
     def measures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = [measure(part) for part in slices(texts)]
+            parts = [measure(part) for part in slices(texts, SLICE_BYTES)]
             columns = map(np.concatenate, zip(*parts)) if parts else [[]] * len(MEASURES)
             yield pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], MEASURES)
 
