@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Bits in one of Spark's bitmaps, and how many bitmaps make a filter.
+#: Bits in one of Spark's bitmaps, and the fewest and most bitmaps of a filter.
 BITS, FEWEST, MOST = 1 << 15, 1 << 8, 1 << 13
 
 
@@ -23,9 +23,12 @@ def mark_possible(rows: DataFrame, hashed: Column, wanted: DataFrame, name: str,
     value = F.pmod(F.col(wanted.columns[0]), F.lit(bits))
     maps = wanted.select(F.floor(value / BITS).alias("_map"), (value % BITS).alias("_bit")).groupBy("_map").agg(
         F.bitmap_construct_agg("_bit").alias("_bits"))
-    at = F.pmod(hashed, F.lit(bits))
-    byte = F.conv(F.hex(F.substring("_bits", (F.col("_at") % BITS / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = F.expr("_at % 8").cast("int")
-    return rows.withColumn("_at", at).join(
-        F.broadcast(maps), F.floor(F.col("_at") / BITS) == F.col("_map"), "left").withColumn(
-        name, F.coalesce(F.call_function("getbit", byte, found) == 1, F.lit(False))).drop("_at", "_map", "_bits")
+    # rows are joined with 64 bytes only, as each takes a copy of what it meets
+    pieces = maps.select("_map", "_bits", F.explode(F.sequence(F.lit(0), F.lit(BITS // 512 - 1))).alias("_i")).select(
+        (F.col("_map") * (BITS // 512) + F.col("_i")).alias("_piece"), F.substring("_bits", F.col("_i") * 64 + 1, F.lit(64)).alias("_bits"))
+    at = F.col("_at")
+    # a byte's number is the code of its character in Latin-1
+    byte = F.ascii(F.decode(F.substring("_bits", F.shiftright(at.bitwiseAND(F.lit(511)), 3).cast("int") + 1, F.lit(1)), "ISO-8859-1"))
+    found = F.call_function("getbit", byte, at.bitwiseAND(F.lit(7)).cast("int"))
+    return rows.withColumn("_at", F.pmod(hashed, F.lit(bits))).join(F.broadcast(pieces), F.shiftright(at, 9) == F.col("_piece"), "left").withColumn(
+        name, F.coalesce(found == 1, F.lit(False))).drop("_at", "_piece", "_bits")

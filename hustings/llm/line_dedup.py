@@ -176,8 +176,9 @@ def rare_words(texts: DataFrame, lines: DataFrame, min_words: int) -> DataFrame:
     """``line`` and ``word`` (a hash) of the words of each of ``lines`` that
     fewest of them have, one more than may differ: close lines share one."""
     found = mark_possible(texts, F.col("line"), lines, "wanted").filter("wanted").join(lines, "line", "left_semi")
-    words = found.select("line", n_words(F.col("text")).alias("size"), F.explode(words_of(F.col("text"))).alias("word")).select(
-        "line", "size", F.xxhash64("word").alias("word")).distinct()
+    # a line is split and measured before its words are rows of their own
+    split = found.select("line", words_of(F.col("text")).alias("words")).select("line", F.array_distinct("words").alias("words"), F.size("words").alias("size"))
+    words = split.select("line", "size", F.explode("words").alias("word")).select("line", "size", F.xxhash64("word").alias("word")).distinct()
     counted = words.join(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word")
     ranked = counted.groupBy("line", "size").agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("words"))
     return ranked.select("line", F.explode(F.slice("words", F.lit(1), F.floor(F.col("size") / min_words).cast("int") + 1)["word"]).alias("word"))
@@ -192,7 +193,7 @@ def block_words(min_words: int) -> int:
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc`` and ``removed``, the numbers of its lines that repeat earlier ones."""
     line = F.col("line")
-    lines = docs.select("doc_id", document(), F.posexplode(F.split("text", "\n")).alias("no", "line")).filter(line.rlike(r"[^\x09-\x0D ]"))
+    lines = docs.select("doc_id", document(), "text").select("doc_id", "doc", F.posexplode(F.split("text", "\n")).alias("no", "line")).filter(line.rlike(r"[^\x09-\x0D ]"))
     size, width = F.col("size"), block_words(min_words)
     # a line in which one word may differ can be close to one that is a word longer
     hashed = lines.withColumn("size", n_words(line)).select(
