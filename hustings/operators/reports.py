@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hustings.functions.dates import calendar_year, month_abbrev, week_start
+from hustings.functions.dates import month_parts, week_start
 from hustings.functions.party import ISSUES, PARTIES, UNLABELLED, matching_issues, party_name
 from hustings.functions.text import split_tags, tag_set
 
@@ -161,8 +161,8 @@ def issue_rows(store: DataFrame, issues: Sequence[str] = ISSUES, *keep: str) ->
 def monthly_issue_counts(store: DataFrame, issues: Sequence[str] = ISSUES) -> DataFrame:
     """Labelled rows per (year, month abbreviation, issue); zero counts omitted."""
     rows = issue_rows(store, issues, "date")
-    return rows.groupBy(month_abbrev(F.col("date")).alias("month"),
-                        calendar_year(F.col("date")).alias("year"), "issue").agg(
+    month, year, _ = month_parts(F.col("date"))
+    return rows.groupBy(month.alias("month"), year.alias("year"), "issue").agg(
         F.count(F.lit(1)).alias("count"))
 
 

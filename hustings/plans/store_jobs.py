@@ -139,19 +139,18 @@ def refresh_reports(spark: SparkSession, store: DataFrame, out_dir: str, work_di
     issue count feeds the last."""
     rollup = materialize_rollup(spark, store, work_dir + "/rollup")
     labelled = rollup.filter(~F.col("party").eqNullSafe(F.lit("None")))
+    day = F.asc_nulls_first("date")
     reports: dict[str, DataFrame] = {}
     for p in PARTIES:
-        reports[f"{p}-for-dash"] = (rollup.filter(F.col("party") == p)
-                                    .groupBy("date", "sentiment_category").agg(F.sum("posts").alias("count"))
-                                    .orderBy(F.asc_nulls_first("date"), "sentiment_category"))
-    reports["Tweet-Count-for-dash"] = (labelled.groupBy("date", "party").agg(F.sum("posts").alias("count"))
-                                       .orderBy(F.asc_nulls_first("date"), "party"))
-    reports["Avg-Senti-for-dash"] = (labelled.groupBy("date", "party").agg(
+        counts = rollup.filter(F.col("party") == p).groupBy("date", "sentiment_category").agg(F.sum("posts").alias("count"))
+        reports[f"{p}-for-dash"] = R.order_report(counts, [day, "sentiment_category"])
+    volume = labelled.groupBy("date", "party").agg(F.sum("posts").alias("count"))
+    reports["Tweet-Count-for-dash"] = R.order_report(volume, [day, "party"])
+    average = labelled.groupBy("date", "party").agg(
         (F.sum("sentiment_sum") / F.when(F.sum("scored") > 0, F.sum("scored"))).alias("average"))
-        .orderBy(F.asc_nulls_first("date"), "party"))
-    issues = R.monthly_issue_counts(store)
+    reports["Avg-Senti-for-dash"] = R.order_report(average, [day, "party"])
     month_number = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.col("month"))
-    reports["issues-for-dash"] = issues.orderBy(F.asc_nulls_first("year"), month_number, "issue")
+    reports["issues-for-dash"] = R.order_report(R.monthly_issue_counts(store), [F.asc_nulls_first("year"), month_number, "issue"])
     for name, df in reports.items():
         write_report(df, f"{out_dir}/{name}")
     return reports

@@ -75,20 +75,29 @@ def publish_lines(messages: DataFrame, format: str = "parquet", path: str | None
         w.mode("append").save(path)
 
 
+def topic_lines(messages: DataFrame) -> DataFrame:
+    """A topic's messages as archive lines: ``value``, ``msg_offset``, ``arrived_at``.
+
+    Offsets repeat across partitions. ``msg_offset`` is the offset with the
+    partition in its lowest 16 bits, so that no two messages share one, and of
+    several copies of a post the same one always counts.
+    """
+    position = F.shiftleft("offset", 16).bitwiseOR(F.col("partition").cast("long"))
+    return messages.select(F.col("value").cast("string").alias("value"), position.alias("msg_offset"), F.col("timestamp").alias("arrived_at"))
+
+
 def read_line_stream(spark: SparkSession, format: str = "kafka", path: str | None = None,
                      schema=None, **options) -> DataFrame:
     """Subscribe to archive lines as a stream.
 
-    From Kafka the message value is decoded as text and the offset kept as
-    ``msg_offset``; from a folder the files' own columns are read with the
+    From Kafka the message value is decoded as text and its place in the topic
+    kept as ``msg_offset`` (see :func:`topic_lines`); from a folder the files' own columns are read with the
     given schema (for Parquet files of archive lines: ``msg_offset,
     source_file, line_no, value, arrived_at``).
     """
     reader = spark.readStream.format(format).options(**options)
     if format == "kafka":
-        return reader.option("startingOffsets", options.get("startingOffsets", "earliest")).load().select(
-            F.col("value").cast("string").alias("value"), F.col("offset").alias("msg_offset"),
-            F.col("timestamp").alias("arrived_at"))
+        return topic_lines(reader.option("startingOffsets", options.get("startingOffsets", "earliest")).load())
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)

@@ -12,7 +12,7 @@ from hustings.operators.archive import parse_records
 from hustings.operators.enrich import enrich, load_stop_words
 from hustings.plans import stream_jobs as J
 from hustings.schemas import ARCHIVE_LINES
-from hustings.sources.archive import read_line_stream
+from hustings.sources.archive import read_line_stream, topic_lines
 from hustings.streaming import aggregates as G
 from hustings.streaming import dedupe as D
 from hustings.streaming import ingest as I
@@ -166,3 +166,14 @@ def test_messages_delivered_again_are_stored_once(spark, scratch):
     assert sorted((r["partition"], r["offset"], r["tweet"], r["party"]) for r in store) == [
         (0, 0, "good", "N"), (0, 1, "bad", "N"), (1, 0, "good", "N")]
     assert len({r["uuid"] for r in store}) == 3
+
+
+def test_topic_messages_of_several_partitions_have_a_defined_winner(spark, sf01):
+    """Made-up messages in a topic's shape: the same post on two partitions, at the same offset."""
+    line = lambda text: bytearray("\x01".join(["a", "2019-10-01 10:00", "1", "1", text, "", "", "#ndp", "77", "x"]).encode())
+    rows = [(line("first"), 0, 5), (line("second"), 1, 5), (line("older"), 1, 4)]
+    messages = spark.createDataFrame(rows, "value binary, partition int, offset bigint").withColumn("timestamp", F.current_timestamp())
+    for order in (["offset", "partition"], [F.desc("offset"), F.desc("partition")]):
+        lines = topic_lines(messages.orderBy(*order))
+        assert lines.select("msg_offset").distinct().count() == 3
+        assert [r.tweet for r in I.upsert_rows(lines, Lexicon({}, {}, frozenset()), []).collect()] == ["second"]
