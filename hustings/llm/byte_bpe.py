@@ -103,6 +103,7 @@ class ByteBpe:
         self.newline = vocabulary.ranks[b"\n"]
         # every piece is merged alone: lines of the joined text are whole pieces
         self.merger = tiktoken.Encoding("pieces", pat_str=r"[^\n]+|\n", mergeable_ranks=vocabulary.ranks, special_tokens={})
+        self.space_merger = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=vocabulary.ranks, special_tokens={})
 
     @classmethod
     def of(cls, vocabulary: ByteVocabulary) -> ByteBpe:
@@ -135,7 +136,7 @@ class ByteBpe:
             return np.empty(0, np.int64)
         raw = data.tobytes()
         spans = self.special_spans(raw, offsets)
-        breaks = np.unique(np.concatenate([offsets[:-1], *map(np.array, spans)]))
+        breaks = np.unique(np.concatenate([offsets[:-1], np.array(spans, np.int64).ravel()]))
         breaks = breaks[breaks < len(data)]
         if data.max() < 128:
             at, points = None, data
@@ -166,8 +167,10 @@ class ByteBpe:
             starts[quotes[long] + 3] = True
         starts = np.flatnonzero(starts[:len(kinds)])
         starts = starts if at is None else at[starts]
-        for begin, end in spans:
-            starts = starts[(starts <= begin) | (starts >= end)]
+        if spans:
+            begins, ends = np.array(sorted(spans)).T
+            before = np.searchsorted(begins, starts) - 1  # the last special token that begins earlier
+            starts = starts[(before < 0) | (starts >= np.maximum.accumulate(ends)[before])]
         return starts
 
     def merge(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -179,16 +182,6 @@ class ByteBpe:
         ends = np.append(np.flatnonzero(ids == self.newline), len(ids))
         return ids[ids != self.newline], np.diff(ends, prepend=-1) - 1
 
-    def merge_spaces(self, piece: bytes) -> np.ndarray:
-        """A run of white space with line feeds, merged by rank, leftmost first."""
-        ranks, parts = self.merger._mergeable_ranks, [piece[i:i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            rank, at = min((ranks.get(a + b, len(ranks) + 256), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank >= len(ranks) + 256:
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return np.array([ranks[p] for p in parts], np.uint32)
-
     def pieces(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Each piece's index among the distinct ones, the first piece of each
         text, and the distinct pieces' ids: flat, with starts and lengths."""
@@ -201,7 +194,8 @@ class ByteBpe:
         spaces = pc.match_substring(distinct, "\n").to_numpy(zero_copy_only=False) & ~whole
         words = ~whole & ~spaces
         merged, merged_lengths = self.merge(distinct.filter(pa.array(words)))
-        runs = [self.merge_spaces(p) for p in distinct.filter(pa.array(spaces)).to_pylist()]
+        # white space with line feeds can't share a joined text: each run is merged by itself
+        runs = [self.space_merger.encode_to_numpy(p.decode()) for p in distinct.filter(pa.array(spaces)).to_pylist()]
         flat = np.concatenate([self.known_ids[found.drop_null().to_numpy()], merged, *runs])
         order = np.concatenate([np.flatnonzero(x) for x in (whole, words, spaces)])
         ordered = np.concatenate([np.ones(whole.sum(), np.int64), merged_lengths, np.array([len(r) for r in runs], np.int64)])

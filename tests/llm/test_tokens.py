@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -38,6 +39,16 @@ def test_byte_bpe_equals_the_library(spark, texts, expected):
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == expected
 
 
+def test_long_runs_take_no_longer_than_their_length(spark):
+    bpe = ByteBpe.of(read_vocabulary(spark, tokenizer_file("byte_bpe_50k.json")))
+    library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    long = ["\n" * 1_000_000, "\n \t" * 100_000 + "x", "<|endoftext|>" * 100_000, "a <|endoftext|>\n\n" * 50_000]
+    began = time.monotonic()
+    ids, offsets = bpe.encode(pa.array(long))
+    assert time.monotonic() - began < 20
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [library.encode(t, add_special_tokens=False).ids for t in long]
+
+
 def test_other_tokenizers_are_refused(spark):
     with pytest.raises(ValueError):
         read_vocabulary(spark, tokenizer_file("word_bpe_49k.json"))
