@@ -12,6 +12,7 @@ from hustings.llm import (decontamination, hilbert_shards, license_scan, line_de
 from hustings.llm import token_counts as counts
 from hustings.llm import token_files as files
 from hustings.llm.phrases import mine_phrases
+from hustings.llm.storage import stored
 from hustings.llm.top_inner_products import top_inner_products
 from hustings.session import work_path
 from hustings.sources.tables import read_table
@@ -33,9 +34,10 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document by how likely it is well written and not toxic."""
     documents = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels")
-    quality = quality_cotraining.train(documents, labels.select("doc_id", F.col("quality").alias("label")))
-    clean = quality_cotraining.train(documents, labels.select("doc_id", (1 - F.col("toxic")).alias("label")), balanced=True)
-    return quality_cotraining.score_both(documents, quality, clean)
+    rows = stored(quality_cotraining.with_features(documents, quality_cotraining.learn_features(documents, labels)), "features")
+    quality = quality_cotraining.train(rows, labels.select("doc_id", F.col("quality").alias("label")))
+    clean = quality_cotraining.train(rows, labels.select("doc_id", (1 - F.col("toxic")).alias("label")), tuned=True)
+    return quality_cotraining.score_both(rows, quality, clean)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

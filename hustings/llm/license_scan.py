@@ -15,20 +15,33 @@ from pyspark.sql import functions as F
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 #: Further notice phrases.
 NOTICE_PHRASES = {
-    "cc by nc": "cc-by-nc", "cc by nd": "cc-by-nd", "cc by sa": "cc-by-sa", "cc0": "cc0", "public domain": "public-domain",
-    "mit license": "mit", "apache license": "apache", "bsd license": "bsd", "isc license": "isc",
-    "mozilla public license": "mpl", "eclipse public license": "epl", "lesser general public license": "lgpl",
-    "affero general public license": "agpl", "creative commons attribution": "cc-by",
+    "cc by nc": "cc-by-nc", "cc by nc nd": "cc-by-nc-nd", "cc by nc sa": "cc-by-nc-sa", "cc by nd": "cc-by-nd", "cc by sa": "cc-by-sa",
+    "creative commons attribution": "cc-by", "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution noderivatives": "cc-by-nd", "creative commons attribution sharealike": "cc-by-sa",
+    "cc0": "cc0", "creative commons zero": "cc0", "public domain": "public-domain", "free and unencumbered software": "unlicense",
+    "mit license": "mit", "permission is hereby granted free of charge": "mit", "isc license": "isc", "zlib license": "zlib",
+    "bsd license": "bsd", "redistribution and use in source and binary forms": "bsd", "boost software license": "bsl",
+    "apache license": "apache", "apache software license": "apache", "artistic license": "artistic", "open font license": "ofl",
+    "mozilla public license": "mpl", "eclipse public license": "epl", "common development and distribution license": "cddl",
+    "european union public licence": "eupl", "open database license": "odbl", "gnu free documentation license": "gfdl",
+    "lesser general public license": "lgpl", "affero general public license": "agpl", "proprietary and confidential": "proprietary",
 }
 TAG_PHRASE = "spdx license identifier"
-TAG = re.compile(r"spdx-license-identifier\s*:\s*([^\n]*)", re.IGNORECASE)
+TAG = re.compile(r"spdx-license-identifier[ \t]*:[ \t]*([^\r\n]*)", re.IGNORECASE)
 TERM = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
+#: SPDX identifiers of licences in common use, in lower case, and references to a project's own licence text.
+IDENTIFIER = re.compile(r"""
+    0bsd | bsd-[1-4]-clause | mit | mit-0 | isc | zlib | x11 | ncsa | unlicense | wtfpl | postgresql | python-2\.0 | psf-2\.0 | cc0-1\.0
+    | apache-(1\.[01]|2\.0) | artistic-[12]\.0 | bsl-1\.0 | ofl-1\.[01] | mpl-(1\.[01]|2\.0) | epl-[12]\.0 | cddl-1\.[01] | eupl-1\.[0-2] | odbl-1\.0
+    | (gpl-[1-3]\.0 | lgpl-(2\.[01]|3\.0) | agpl-[13]\.0 | gfdl-1\.[1-3]) (\+|-only|-or-later)?
+    | cc-by(-nc)?(-nd|-sa)?-(1\.0|2\.[05]|3\.0|4\.0) | licenseref-[a-z0-9.-]+""", re.VERBOSE)
 #: How freely a licence lets a text be reused, by the start of its label: the
 #: longest start that fits holds.
 PERMISSION = {
-    "": 0.5, "mit": 1.0, "apache": 1.0, "bsd": 1.0, "isc": 1.0, "cc0": 1.0, "public-domain": 1.0, "unlicense": 1.0,
-    "cc-by": 0.9, "mpl": 0.7, "epl": 0.7, "lgpl": 0.7, "cc-by-sa": 0.6, "gpl": 0.5, "agpl": 0.4, "cc-by-nd": 0.3,
-    "cc-by-nc": 0.2, "reserved": 0.0,
+    "": 0.5, "0bsd": 1.0, "apache": 1.0, "bsd": 1.0, "bsl": 1.0, "cc0": 1.0, "isc": 1.0, "mit": 1.0, "ncsa": 1.0, "postgresql": 1.0, "psf": 1.0,
+    "public-domain": 1.0, "python": 1.0, "unlicense": 1.0, "wtfpl": 1.0, "x11": 1.0, "zlib": 1.0,
+    "artistic": 0.9, "cc-by": 0.9, "ofl": 0.9, "cddl": 0.7, "epl": 0.7, "lgpl": 0.7, "mpl": 0.7, "cc-by-sa": 0.6, "eupl": 0.6, "odbl": 0.6,
+    "gpl": 0.5, "agpl": 0.4, "cc-by-nd": 0.3, "cc-by-nc": 0.2, "proprietary": 0.0, "reserved": 0.0,
 }
 BINDING = {"or": 1, "and": 2, "with": 3}
 #: Every byte that is no letter, digit or part of a non-ASCII character is a blank.
@@ -44,7 +57,8 @@ def evaluate(expression: str) -> tuple[list[str], float]:
     Classpath-exception-2.0 AND BSD-3-Clause)``, and what it permits.
 
     A choice permits what its freest licence does, a combination what its
-    strictest does, and an exception adds a little. Reading stops where the
+    strictest does, and an exception adds a little. Names that are no licence
+    get no label and permit nothing. Reading stops where the
     text no longer continues the expression, such as at the end of a comment;
     brackets left open close there.
     """
@@ -61,9 +75,10 @@ def evaluate(expression: str) -> tuple[list[str], float]:
         if operand and term == "(":
             waiting.append(term)
         elif operand and term not in BINDING and term != ")":
-            if not waiting or waiting[-1] != "with":
+            known = bool(IDENTIFIER.fullmatch(term))
+            if known and waiting[-1:] != ["with"]:
                 labels.append(term)
-            values.append(permission(term))
+            values.append(permission(term) if known else 0.0)
             operand = False
         elif not operand and term == ")" and "(" in waiting:
             while waiting[-1] != "(":

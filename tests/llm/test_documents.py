@@ -160,7 +160,8 @@ def test_shards(spark, scratch):
 def test_license_expressions():
     assert license_scan.evaluate("MIT OR GPL-2.0-only WITH x AND Apache-2.0 */ end") == (["mit", "gpl-2.0-only", "apache-2.0"], 1.0)
     assert license_scan.evaluate("(MIT OR GPL-3.0) AND CC-BY-NC-4.0") == (["mit", "gpl-3.0", "cc-by-nc-4.0"], 0.2)
-    assert license_scan.evaluate("AND )") == ([], 0.0)
+    assert license_scan.evaluate("AND )") == license_scan.evaluate("see the LICENSE file") == ([], 0.0)
+    assert license_scan.evaluate("Unheard-1.0 OR LGPL-2.1+") == (["lgpl-2.1+"], 0.7)
 
 
 def test_license_scan(spark):
@@ -170,16 +171,33 @@ def test_license_scan(spark):
                    3: (5, 0, None, None, "", "mit", 1.0)}
 
 
+def test_license_places(spark):
+    draw = random.Random(10)
+    parts = ["CC", "by", "cc by", "general", "public", "license", "all rights", "reserved", "x", "É", "mit"]
+    rows = [(i, "".join(draw.choice(parts) + draw.choice([" ", "\n", "-", ". "]) for _ in range(draw.randint(0, 40)))) for i in range(300)]
+    rows += [(300, "SPDX-License-Identifier:\nisc hello"), (301, "SPDX-License-Identifier: see the file")]
+    base = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
+    for row in license_scan.scan_licenses(documents(spark, rows)).collect():
+        w = plain(rows[row.doc_id][1])
+        at = sorted((i, label) for phrase, label in base.items() for i in range(len(w)) if tuple(w[i:i + len(phrase)]) == phrase)
+        own = {"mit"} if ("mit", "license") in zip(w, w[1:]) else set()
+        found = {label for _, label in at}
+        assert tuple(row)[1:7] == (len(w), len(at), at[0][0] if at else None, at[-1][0] if at else None,
+                                   ",".join(sorted(found)), ",".join(sorted(found | own)))
+
+
 def test_quality_scores_on_held_out_documents(spark):
     draw = random.Random(6)
     good, bad = [f"g{i}" for i in range(60)], [f"b{i}" for i in range(60)]
     rows = [(i, " ".join(draw.choices((good if i % 3 else bad) + ["the"] * 40, k=30))) for i in range(600)]
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(300)], "doc_id long, label int")
-    scored = quality_cotraining.train(documents(spark, rows), labels, rounds=1).score(documents(spark, rows)).collect()
+    docs = documents(spark, rows)
+    featured = quality_cotraining.with_features(docs, quality_cotraining.learn_features(docs, labels)).persist()
+    scored = quality_cotraining.train(featured, labels, rounds=1).score(featured).collect()
     right = [r.kept == (r.doc_id % 3 > 0) for r in scored if r.doc_id >= 300]
     assert len(right) == 300 and sum(right) > 285
     with pytest.raises(ValueError):
-        quality_cotraining.train(documents(spark, rows), labels.filter("label = 1"))
+        quality_cotraining.train(featured, labels.filter("label = 1"))
 
 
 def test_rare_toxic_documents_are_found(spark):
@@ -188,8 +206,9 @@ def test_rare_toxic_documents_are_found(spark):
     words = lambda i: draw.choices([f"g{n}" for n in range(80)], k=40) + [f"bad{draw.randrange(12)}"] * (i % 12 == 0)
     docs = documents(spark, [(i, " ".join(words(i))) for i in range(1800)])
     labels = spark.createDataFrame([(i, int(i % 12 > 0)) for i in range(1200)], "doc_id long, clean int")
-    clean = quality_cotraining.train(docs, labels.selectExpr("doc_id", "clean label"), rounds=1, balanced=True)
-    scored = [r for r in quality_cotraining.score_both(docs, clean, clean).collect() if r.doc_id >= 1200]
+    featured = quality_cotraining.with_features(docs, quality_cotraining.learn_features(docs, labels)).persist()
+    clean = quality_cotraining.train(featured, labels.selectExpr("doc_id", "clean label"), rounds=1, tuned=True)
+    scored = [r for r in quality_cotraining.score_both(featured, clean, clean).collect() if r.doc_id >= 1200]
     toxic = [r.kept for r in scored if r.doc_id % 12 == 0]
     assert len(toxic) == 50 and sum(toxic) <= 5 and sum(r.kept for r in scored) > 500
 
