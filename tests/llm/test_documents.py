@@ -157,6 +157,17 @@ def test_shards(spark, scratch):
     assert sorted(map(len, slots.values())) == [14] * 1 + [15] * 6 and all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_shards_keep_any_column_and_compare_whole_texts(spark, scratch):
+    rows = [(i, f"t{i}", f"https://host{i % 8}.example/", i % 5, i, -i, "p", 2 * i) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, total int, rank int, before int, part string, _at int")
+    written = hilbert_shards.write_shards(docs, f"{scratch}/named", 8, ("source",), 3)
+    assert sorted(tuple(r)[:8] for r in written.select(*docs.columns).collect()) == rows
+    sources = {}
+    for row in written.collect():
+        sources.setdefault(row.shard, set()).add(row.source)
+    assert len(sources) == 8 and all(len(s) <= 2 for s in sources.values())
+
+
 def test_license_expressions():
     assert license_scan.evaluate("MIT OR GPL-2.0-only WITH x AND Apache-2.0 */ end") == (["mit", "gpl-2.0-only", "apache-2.0"], 1.0)
     assert license_scan.evaluate("(MIT OR GPL-3.0) AND CC-BY-NC-4.0") == (["mit", "gpl-3.0", "cc-by-nc-4.0"], 0.2)
