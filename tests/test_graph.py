@@ -5,6 +5,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from hustings.operators import graph as G
 from hustings.plans import graph_jobs as J
 
 
@@ -83,3 +84,10 @@ def test_author_communities_cover_every_account(spark, sf001):
         sizes[r["community"]] += 1
     assert all(sizes[r["community"]] == r["size"] for r in rows)
     assert all(r["community"] in set(accounts) for r in rows)
+
+
+def test_components_of_a_long_chain_keep_a_short_plan(spark):
+    nodes = spark.range(40).toDF("node")
+    got = G.connected_components(nodes, nodes.filter("node > 0").selectExpr("node AS src", "node - 1 AS dst"))
+    assert got._jdf.queryExecution().analyzed().toString().count("Join") == 0
+    assert {tuple(r) for r in got.collect()} == {(i, 0) for i in range(40)}
