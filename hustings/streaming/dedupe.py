@@ -1,42 +1,20 @@
 """Pass each post through the stream once, dropping replayed copies by id.
 
-A custom stateful operator: lines are grouped by post id and, per id, the
-state remembers that the id was already emitted. The first micro-batch that
-holds an id emits its line with the lowest ``msg_offset``; later copies only
-find the state and emit nothing. The state holds one flag per id.
+Lines are aggregated by post id. Beside its first line, the state holds the
+times of the first and the last micro-batch with the id: while they are equal,
+the id is new. The first micro-batch that holds an id therefore emits its line
+with the lowest ``msg_offset``; later copies emit nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hustings.functions import archive as A
 
 OUTPUT_SCHEMA = "id string, msg_offset bigint, source_file string"
-STATE_SCHEMA = "seen boolean"
-
-
-def _first_seen(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        row = pdf.loc[pdf["msg_offset"].idxmin()]
-        if best is None or row["msg_offset"] < best["msg_offset"]:
-            best = row
-    if best is None:
-        return
-    state.update((True,))
-    yield pd.DataFrame({"id": [key[0]], "msg_offset": [int(best["msg_offset"])],
-                        "source_file": [best["source_file"]]})
 
 
 def post_ids(lines: DataFrame) -> DataFrame:
@@ -53,12 +31,27 @@ def post_ids(lines: DataFrame) -> DataFrame:
 
 
 def first_seen_by_id(lines: DataFrame) -> DataFrame:
-    """The stream of lines reduced to each post id's first line (stateful)."""
-    return post_ids(lines).groupBy("id").applyInPandasWithState(
-        _first_seen, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    """The stream of lines reduced to each post id's first line (stateful, in update mode)."""
+    seen = post_ids(lines).withColumn("batch", F.current_timestamp()).groupBy("id").agg(
+        F.min(F.struct("msg_offset", "source_file")).alias("first"), F.min("batch").alias("begun"), F.max("batch").alias("latest"))
+    return seen.filter("begun = latest").select("id", "first.msg_offset", "first.source_file")
 
 
 def dedupe_stream(lines: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start the de-duplicating stream into a Parquet folder with a checkpoint."""
-    return (first_seen_by_id(lines).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-            .format("parquet").trigger(**(trigger or {"availableNow": True})).start(path))
+    """Start the de-duplicating stream into a Parquet folder with a checkpoint.
+
+    Only the first micro-batch after a start can be one that was written
+    before, in whole or in part: it leaves out the ids that the folder has.
+    """
+    lines.sparkSession.createDataFrame([], OUTPUT_SCHEMA).write.mode("append").parquet(path)
+    started = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if not started:
+            written = batch.sparkSession.read.schema(OUTPUT_SCHEMA).parquet(path).select("id")
+            batch = batch.join(written, "id", "left_anti")
+        batch.write.mode("append").parquet(path)
+        started.append(batch_id)
+
+    return (first_seen_by_id(lines).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .foreachBatch(write).trigger(**(trigger or {"availableNow": True})).start())

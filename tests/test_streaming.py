@@ -95,6 +95,18 @@ def test_dedupe_restart_does_not_reemit(spark, sf01, scratch):
     assert_same(spark.read.parquet(data), J.STREAM_DEDUPE_BY_POST_ID_SQL, sf01)
 
 
+def test_dedupe_writes_a_batch_once_if_it_is_repeated(spark, sf001, scratch):
+    shutil.copy(f"{sf001}/archive_lines.parquet", f"{scratch}/lines.parquet")
+    for checkpoint in ("/out/ck", "/out/ck2"):  # the second one has forgotten the first run's batch
+        D.dedupe_stream(_stream(spark, scratch), scratch + "/out/ids", scratch + checkpoint).awaitTermination()
+    assert_same(spark.read.parquet(scratch + "/out/ids"), J.STREAM_DEDUPE_BY_POST_ID_SQL, sf001)
+
+
+def test_dedupe_calls_no_python_for_each_id(spark, sf001):
+    plan = D.first_seen_by_id(_stream(spark, sf001 + "/archive_lines.parquet*"))._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan
+
+
 def test_dedupe_accepts_lines_without_file_names(spark, sf001, scratch):
     shutil.copy(f"{sf001}/archive_lines.parquet", f"{scratch}/lines.parquet")
     lines = _stream(spark, scratch).select("value", "msg_offset", "arrived_at")
