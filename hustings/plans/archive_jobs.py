@@ -10,7 +10,7 @@ from hustings.operators import archive as A
 from hustings.operators.enrich import enrich, load_stop_words
 from hustings.operators.partitioning import spread
 from hustings.sources.store import append_to_store
-from hustings.session import run_folder, use_utc
+from hustings.session import run_folder, use_utc, work_path
 from hustings.sources.archive import publish_lines, write_archive, write_lines
 from hustings.sources.tables import read_table
 
@@ -184,6 +184,10 @@ def repair_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     files; text that belongs to no record is set aside with its place."""
     use_utc(spark)
     split = A.split_glued(read_table(spark, tables_dir, "archive_lines"), keep=("source_file", "line_no"))
+    # taking lines apart is most of the work: records and left-over text come from one pass
+    parts = work_path(spark, "split_lines")
+    split.write.parquet(parts)
+    split = spark.read.schema(split.schema).parquet(parts)
     out = run_folder(spark, "repaired_archive", out_dir)
     A.distinct_records(split).write.parquet(out + "/records")
     records = spark.read.parquet(out + "/records")

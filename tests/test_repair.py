@@ -2,6 +2,7 @@ from collections import Counter
 
 from hustings.functions.archive import HEADER
 from hustings.operators.archive import distinct_records, split_glued
+from hustings.plans import archive_jobs
 
 SEP = "\x01"
 
@@ -22,3 +23,11 @@ def test_glued_records_are_taken_apart(spark):
     found = Counter({tuple(r)[:-1]: r["copies"] for r in distinct_records(got).collect()})
     fields = lambda line: tuple(line.replace('"', "").split(SEP))
     assert found == Counter({fields(a): 7, fields(b): 2, fields(c): 1})
+
+
+def test_lines_are_taken_apart_once_for_records_and_quarantine(spark, sf001, monkeypatch):
+    plans, records = [], archive_jobs.A.distinct_records
+    monkeypatch.setattr(archive_jobs.A, "distinct_records", lambda split: plans.append(
+        split._jdf.queryExecution().analyzed().toString()) or records(split))
+    assert archive_jobs.repair_archive(spark, sf001).count() > 0
+    assert "transform(" not in plans[0]
