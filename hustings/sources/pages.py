@@ -146,17 +146,25 @@ def walk_posts(items_html: str) -> list[dict]:
     return walker.finish()
 
 
+#: Characters of HTML that are walked before their posts are handed on, to bound memory.
+SLICE_CHARS = 4 << 20
+
+
 def _extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cols = {n: [] for n in RAW_SCHEMA.names}
-        ids = batch.column("page_id").to_pylist()
-        htmls = batch.column("items_html").to_pylist()
-        for page_id, html in zip(ids, htmls):
-            for pos, post in enumerate(walk_posts(html or "")):
+        cols, walked = {n: [] for n in RAW_SCHEMA.names}, 0
+        # only one page at a time is a Python string
+        for page_id, html in zip(batch.column("page_id"), batch.column("items_html")):
+            page_id, html = page_id.as_py(), html.as_py() or ""
+            for pos, post in enumerate(walk_posts(html)):
                 cols["page_id"].append(page_id)
                 cols["pos"].append(pos)
                 for n in RAW_SCHEMA.names[2:]:
                     cols[n].append(post[n])
+            walked += len(html)
+            if walked >= SLICE_CHARS:
+                yield pa.RecordBatch.from_pydict(cols, schema=RAW_SCHEMA)
+                cols, walked = {n: [] for n in RAW_SCHEMA.names}, 0
         yield pa.RecordBatch.from_pydict(cols, schema=RAW_SCHEMA)
 
 

@@ -3,11 +3,12 @@
 import json
 import os
 
+import pyarrow as pa
 import pytest
 
 from hustings.operators.archive import with_sequence
 from hustings.plans import stream_jobs
-from hustings.sources.pages import extract_posts
+from hustings.sources.pages import _extract_batches, extract_posts
 from tests.oracle import rows_of
 
 
@@ -46,3 +47,12 @@ def test_page_bodies_must_be_one_json_value_with_text(spark):
               json.dumps({"items_html": 5}), json.dumps({"items_html": {"a": html}})]
     pages = spark.createDataFrame(list(enumerate(bodies)), "page_id long, body string")
     assert [(r.page_id, r.id, r.text) for r in extract_posts(pages).orderBy("id").collect()] == [(0, "1", "outer"), (0, "2", "inner")]
+
+
+def test_posts_are_handed_on_before_all_pages_are_walked():
+    # made-up pages of 50,000 characters each
+    html = '<div class="js-stream-tweet" data-tweet-id="1"></div>' + "x" * 50_000
+    pages = pa.RecordBatch.from_pydict({"page_id": list(range(300)), "items_html": [html] * 300})
+    found = [b.column("page_id").to_pylist() for b in _extract_batches(iter([pages]))]
+    assert sum(found, []) == list(range(300))
+    assert max(map(len, found)) < 100
