@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from hustings.operators.archive import with_sequence
+from hustings.operators.partitioning import spread
 from hustings.plans import stream_jobs
 from hustings.sources.pages import _extract_batches, extract_posts
 from tests.oracle import rows_of
@@ -56,3 +57,9 @@ def test_posts_are_handed_on_before_all_pages_are_walked():
     found = [b.column("page_id").to_pylist() for b in _extract_batches(iter([pages]))]
     assert sum(found, []) == list(range(300))
     assert max(map(len, found)) < 100
+
+
+def test_spreading_rows_gives_each_task_a_share_of_one_partition(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(0, 100, 1, cores - 1), "id").rdd.getNumPartitions() == cores * (cores - 1)
+    assert spread(spark.range(0, 100, 1, 1), "id").rdd.getNumPartitions() == cores
