@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from hustings.llm.bitmap_filter import mark_possible
 from hustings.llm.columns import let
-from hustings.llm.storage import stored
+from hustings.llm.storage import stored, stored_alone
 
 #: One word in so many of the shorter line may differ; lines below that must be equal to repeat.
 MIN_WORDS = 10
 PLACE = ["doc_id", "doc", "no"]
+#: Groups of words whose use is counted to tell rare words.
+WORD_GROUPS = 1 << 16
 
 
 def words_of(line: Column) -> Column:
@@ -111,10 +113,13 @@ def one_word_apart(a: Column, b: Column) -> Column:
         F.size(a) > F.size(b), rest(a, 1) == rest(b, 0)).otherwise(rest(a, 0) == rest(b, 1))
 
 
-def passages(line: Column, width: int, step: int = 1) -> Column:
-    """Hashes of the ``width`` words from every ``step``-th word on."""
+def passages(line: Column, width: int, between: bool = False) -> Column:
+    """Hashes of a line's blocks of ``width`` words, or of all runs of as many
+    words that begin ``between`` the beginnings of blocks."""
+    starts = lambda h: F.sequence(F.lit(1), F.size(h) - width + 1, F.lit(1 if between else width))
+    wanted = lambda h: F.filter(starts(h), lambda i: i % width != 1 % width) if between else starts(h)
     return let(F.transform(words_of(line), lambda w: F.xxhash64(w)), lambda h: F.transform(
-        F.sequence(F.lit(0), F.size(h) - width, F.lit(step)), lambda i: F.xxhash64(*(F.get(h, i + j) for j in range(width)))))
+        wanted(h), lambda i: F.xxhash64(F.slice(h, i, F.lit(width)))))
 
 
 def as_characters(line: Column, seed: int) -> Column:
@@ -146,13 +151,7 @@ def close_long_lines(texts: DataFrame, distinct: DataFrame, min_words: int) -> D
     width = block_words(min_words)
     long = texts.filter(n_words(F.col("text")) >= 2 * min_words)
     blocks = distinct.select("line", "size", F.explode("blocks").alias("passage"))
-    held = long.select("line", F.explode(passages(F.col("text"), width)).alias("passage"))
-    # most blocks stand in one line only: the others are found before places are looked up
-    n_blocks = distinct.agg(F.sum(F.size("blocks"))).first()[0] or 0
-    met = mark_possible(held, F.col("passage"), blocks.select("passage"), "met", n_blocks).filter("met")
-    shared = stored(met.groupBy("passage").agg(F.min("line").alias("low"), F.max("line").alias("high")).filter("low < high").select("passage"), "shared_passages")
-    holders = mark_possible(held, F.col("passage"), shared, "met").filter("met").join(shared, "passage", "left_semi").distinct()
-    holders = stored(holders.join(distinct.select("line", "place"), "line"), "passage_holders")
+    holders = stored_alone(lambda: shared_passages(long, blocks, width).join(distinct.select("line", "place"), "line"), "passage_holders")
     first = holders.groupBy("passage").agg(F.min(F.struct("place", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
     # blocks that no earlier line holds name nobody; of the others, as many as are needed to make edits + 1
     earlier = blocks.join(first, "passage").filter(F.col("first.line") != F.col("line")).groupBy("line", "size").agg(
@@ -165,23 +164,49 @@ def close_long_lines(texts: DataFrame, distinct: DataFrame, min_words: int) -> D
     # a passage found in very many lines pairs only those that share a rare word too
     others = stored(holders.join(left.select("passage").distinct(), "passage", "left_semi"), "other_holders")
     rare = stored(rare_words(long, others.select("line").distinct(), min_words), "rare_words")
-    others = others.join(rare, "line")
-    pairs = left.join(others, ["line", "passage"]).join(
-        others.select("passage", "word", F.col("line").alias("earlier"), F.col("place").alias("before")), ["passage", "word"])
-    pairs = stored(pairs.filter("before < place").select("line", "earlier").distinct(), "line_pairs")
+    # one hash for both, and no places, keep the rows short that are joined
+    keyed = lambda rows: rows.join(rare, "line").select("line", F.xxhash64("passage", "word").alias("key"))
+    pairs = keyed(left).join(keyed(others).withColumnRenamed("line", "earlier"), "key").filter("line != earlier").select("line", "earlier").distinct()
+    places = others.select("line", "place").distinct()
+    ordered = pairs.join(places, "line").join(places.select(F.col("line").alias("earlier"), F.col("place").alias("before")), "earlier")
+    pairs = stored(ordered.filter("before < place").select("line", "earlier"), "line_pairs")
     return close.union(within_edits(pairs, long, min_words)).groupBy("line").agg(F.min("earlier").alias("earlier"))
 
 
+def shared_passages(texts: DataFrame, blocks: DataFrame, width: int) -> DataFrame:
+    """``line`` and ``passage`` of all blocks that two lines or more hold, at
+    whatever places. Most stand in one line only: these go before hashes are
+    shuffled with their lines."""
+    between = texts.select("line", F.explode(passages(F.col("text"), width, between=True)).alias("passage"))
+    moved = mark_possible(between, F.col("passage"), blocks.select("passage"), "met", blocks.count()).filter("met")
+    moved = stored(moved.select("line", "passage"), "moved_passages")
+    # a part of the hash tells blocks apart well enough to drop nearly all that are found once
+    twice = blocks.groupBy(F.pmod("passage", F.lit(1 << 31)).cast("int").alias("part")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    twice = stored(twice.select(F.col("part").cast("long").alias("passage")), "blocks_found_twice")
+    wanted = twice.union(moved.select("passage"))
+    held = mark_possible(blocks, F.col("passage"), wanted, "met", wanted.count()).filter("met").select("line", "passage").union(moved)
+    held = stored(held, "held_passages")
+    shared = held.groupBy("passage").agg(F.min("line").alias("low"), F.max("line").alias("high")).filter("low < high").select("passage")
+    return held.join(shared, "passage", "left_semi").distinct()
+
+
 def rare_words(texts: DataFrame, lines: DataFrame, min_words: int) -> DataFrame:
-    """``line`` and ``word`` (a hash) of the words of each of ``lines`` that
-    fewest of them have, one more than may differ: close lines share one."""
-    found = mark_possible(texts, F.col("line"), lines, "wanted").filter("wanted").join(lines, "line", "left_semi")
-    # a line is split and measured before its words are rows of their own
-    split = found.select("line", words_of(F.col("text")).alias("words")).select("line", F.array_distinct("words").alias("words"), F.size("words").alias("size"))
-    words = split.select("line", "size", F.explode("words").alias("word")).select("line", "size", F.xxhash64("word").alias("word")).distinct()
-    counted = words.join(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word")
-    ranked = counted.groupBy("line", "size").agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("words"))
-    return ranked.select("line", F.explode(F.slice("words", F.lit(1), F.floor(F.col("size") / min_words).cast("int") + 1)["word"]).alias("word"))
+    """``line`` and ``word`` (a hash) of the words of each of ``lines`` that come
+    first in one order of all words, one more than may differ: close lines share
+    one. Words in groups that are rarely used come first, so that few lines meet."""
+    found = mark_possible(texts, F.col("line"), lines, "wanted").filter("wanted").join(lines, "line", "left_semi").dropDuplicates(["line"])
+    found = stored(found.select("line", "text"), "compared_lines")
+    group = lambda word: F.pmod(word, F.lit(WORD_GROUPS)).cast("int")
+    words = found.select(F.explode(words_of(F.col("text"))).alias("word")).select(group(F.xxhash64("word")).alias("group"))
+    # how often a group is used, in steps of a quarter of a power of two: below 128, so a character each
+    levels = bytearray(WORD_GROUPS)
+    for used in words.groupBy("group").agg(F.least(F.lit(127), F.floor(F.log2(F.count(F.lit(1))) * 4)).alias("level")).collect():
+        levels[used.group] = used.level
+    level = lambda word: F.ascii(F.substring(F.lit(bytes(levels)), group(word) + 1, F.lit(1)).cast("string"))
+    hashed = F.array_distinct(F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)))
+    ordered = F.array_sort(F.transform(hashed, lambda w: F.struct(level(w).alias("level"), w.alias("word"))))
+    differ = F.floor(n_words(F.col("text")) / min_words).cast("int")
+    return found.select("line", F.explode(F.slice(ordered, F.lit(1), differ + 1)["word"]).alias("word"))
 
 
 def block_words(min_words: int) -> int:
@@ -199,7 +224,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     hashed = lines.withColumn("size", n_words(line)).select(
         *PLACE, "size", F.xxhash64(line, F.crc32(line)).alias("line"),
         F.when(size.between(min_words, 2 * min_words), half_keys(line, size)).alias("halves"),
-        F.when(size >= 2 * min_words, passages(line, width, width)).alias("blocks"))
+        F.when(size >= 2 * min_words, passages(line, width)).alias("blocks"))
     places = stored(hashed, "lines")
     distinct = stored(places.groupBy("line").agg(F.min(F.struct(*PLACE)).alias("place"), *(F.first(c).alias(c) for c in ("size", "halves", "blocks")),
                                                  F.count(F.lit(1)).alias("n")), "distinct_lines")
@@ -238,7 +263,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     All columns of ``docs`` are returned, with ``text`` shortened and
     ``lines_removed`` added (replacing one of that name). Equal rows stay equal.
     """
-    removed = repeated_lines(docs.select("doc_id", "text"), min_words).select(F.col("doc").alias("_doc"), F.col("removed").alias("_removed"))
+    removed = stored_alone(lambda: repeated_lines(docs.select("doc_id", "text"), min_words), "removed_lines").select(
+        F.col("doc").alias("_doc"), F.col("removed").alias("_removed"))
     joined = docs.withColumn("_key", document()).join(removed, F.col("_key") == F.col("_doc"), "left")
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_removed", i))
     return joined.withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))).withColumn(

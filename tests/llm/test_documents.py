@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import pathlib
 import random
 import re
 
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 
 from hustings.llm import (decontamination, golay, hilbert_shards, license_scan, line_dedup, quality_cotraining, quality_rules, simhash)
+from hustings.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, source string, lang string, n_chars long, shard string, kept string"
 
@@ -109,6 +111,16 @@ def test_edits_of_repeated_lines_grow_with_length(spark):
     assert got == without_close_lines(rows, 10) and got[101] == ""
 
 
+def test_repeated_lines_leave_only_their_result(spark):
+    folder = pathlib.Path(checkpoint_root(spark).removeprefix("file:")) / "hustings"
+    tables = lambda: {str(path.relative_to(folder)) for path in folder.glob("*/run-*")}
+    before = tables()
+    line = " ".join(f"w{i}" for i in range(30))
+    shortened = line_dedup.drop_repeated_lines(documents(spark, [(1, line), (2, line.replace("w7 ", "x ")), (3, "other")]))
+    assert {r.doc_id: r.text for r in shortened.collect()} == {1: line, 2: "", 3: "other"}
+    assert [name.split("/")[0] for name in tables() - before] == ["removed_lines"]
+
+
 def without_close_lines(rows, min_words):
     def close(a, b):
         a, b = a.split(" "), b.split(" ")
