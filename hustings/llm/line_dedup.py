@@ -7,25 +7,23 @@ neighbourhoods meet. Versions are hashed with the place of the missing word, so
 all lines that meet there are close to each other, and each only has to be
 compared with the earliest.
 
-Longer lines are cut into blocks of words. An edit changes one block at most, so
-of any ``edits + 1`` blocks a close line holds one unchanged, at whatever place.
-The blocks that fewest lines hold name the lines to compare, by edit distance.
+Longer lines meet by their rarest pairs of neighbouring words, of which close
+lines share one, and are compared by edit distance.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.llm.bitmap_filter import mark_possible
 from hustings.llm.columns import let
+from hustings.llm.rare_pairs import rare_pairs
 from hustings.llm.storage import stored, stored_alone
 
 #: One word in so many of the shorter line may differ; lines below that must be equal to repeat.
 MIN_WORDS = 10
 PLACE = ["doc_id", "doc", "no"]
-#: Groups of words whose use is counted to tell rare words.
-WORD_GROUPS = 1 << 16
 
 
 def words_of(line: Column) -> Column:
@@ -36,13 +34,6 @@ def n_words(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
-def half_keys(line: Column, size: Column) -> Column:
-    """Hashes of a line's first and last halves: an edit of one word leaves one
-    of them whole. Two lengths each, as the other line may be a word longer."""
-    return F.array_distinct(F.array(*(F.xxhash64(F.lit(side), n, F.call_function("substring_index", line, F.lit(" "), n * side))
-                     for n in (F.floor(size / 2).cast("int"), F.floor((size - 1) / 2).cast("int")) for side in (1, -1))))
-
-
 def with_shared_gap(lines: DataFrame, gaps: int = 8) -> DataFrame:
     """The lines of which another one has the same words but for one stretch in
     ``gaps``: no others can differ in a single word."""
@@ -113,15 +104,6 @@ def one_word_apart(a: Column, b: Column) -> Column:
         F.size(a) > F.size(b), rest(a, 1) == rest(b, 0)).otherwise(rest(a, 0) == rest(b, 1))
 
 
-def passages(line: Column, width: int, between: bool = False) -> Column:
-    """Hashes of a line's blocks of ``width`` words, or of all runs of as many
-    words that begin ``between`` the beginnings of blocks."""
-    starts = lambda h: F.sequence(F.lit(1), F.size(h) - width + 1, F.lit(1 if between else width))
-    wanted = lambda h: F.filter(starts(h), lambda i: i % width != 1 % width) if between else starts(h)
-    return let(F.transform(words_of(line), lambda w: F.xxhash64(w)), lambda h: F.transform(
-        wanted(h), lambda i: F.xxhash64(F.slice(h, i, F.lit(width)))))
-
-
 def as_characters(line: Column, seed: int) -> Column:
     """A string with one character for each word, equal for equal words."""
     codes = F.transform(words_of(line), lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w, F.lit(seed)), F.lit(1 << 20)) + (1 << 16)), 8, "0"))
@@ -141,104 +123,56 @@ def within_edits(pairs: DataFrame, texts: DataFrame, min_words: int) -> DataFram
                        & (F.call_function("levenshtein", "c1", "other_c1", edits) >= 0)).select("line", "earlier")
 
 
-def close_long_lines(texts: DataFrame, distinct: DataFrame, min_words: int) -> DataFrame:
-    """``line`` and ``earlier`` of lines in which two words or more may differ
-    and that are close to an earlier one. One earlier line is named for each.
+def sharing_lines(texts: DataFrame, distinct: DataFrame, min_words: int) -> DataFrame:
+    """``line``, ``pair``, ``sketch`` (see ``rare_pairs``), ``place`` and ``size``
+    of lines that share a rare pair of words with another: no others are close.
 
     ``texts`` has ``line`` (a hash) and ``text`` of all lines, ``distinct`` one
-    row for each line with its ``place``, ``size`` and ``blocks``.
+    row for each line with its ``place`` and ``size``.
     """
-    width = block_words(min_words)
-    long = texts.filter(n_words(F.col("text")) >= 2 * min_words)
-    blocks = distinct.select("line", "size", F.explode("blocks").alias("passage"))
-    holders = stored_alone(lambda: shared_passages(long, blocks, width).join(distinct.select("line", "place"), "line"), "passage_holders")
-    first = holders.groupBy("passage").agg(F.min(F.struct("place", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
-    # blocks that no earlier line holds name nobody; of the others, as many as are needed to make edits + 1
-    earlier = blocks.join(first, "passage").filter(F.col("first.line") != F.col("line")).groupBy("line", "size").agg(
-        F.array_sort(F.collect_list(F.struct("n", "passage", F.col("first.line").alias("earlier")))).alias("held"))
-    needed = F.floor(F.col("size") / min_words) + 1 - (F.floor(F.col("size") / width) - F.size("held"))
-    chosen = stored(earlier.filter(needed > 0).select("line", F.explode(F.slice("held", F.lit(1), needed.cast("int"))).alias("b")).select("line", "b.*"), "chosen_blocks")
+    same = Window.partitionBy("pair")
+    pairs = rare_pairs(texts.filter(n_words(F.col("text")) >= min_words), min_words)
+    # most pairs of words stand in one line only
+    shared = pairs.withColumns({"low": F.min("line").over(same), "high": F.max("line").over(same)}).filter("low < high")
+    shared = stored(shared.select("line", "pair", "sketch"), "shared_pairs").distinct()
+    return stored(shared.join(distinct.select("line", "place", "size"), "line"), "pair_holders")
+
+
+def close_long_lines(texts: DataFrame, holders: DataFrame, min_words: int) -> DataFrame:
+    """``line`` and ``earlier`` of those ``holders`` (see ``sharing_lines``) that
+    are close to an earlier one. One earlier line is named for each."""
+    first = holders.groupBy("pair").agg(F.min(F.struct("place", "line", "size", "sketch")).alias("first")).select("pair", "first.*")
     # large groups of copies are mostly close to their earliest line; only what is left meets all holders
-    close = stored(within_edits(chosen.select("line", "earlier").distinct(), long, min_words), "close_to_first")
-    left = stored(chosen.join(close, "line", "left_anti").select("line", "passage"), "lines_left")
-    # a passage found in very many lines pairs only those that share a rare word too
-    others = stored(holders.join(left.select("passage").distinct(), "passage", "left_semi"), "other_holders")
-    rare = stored(rare_words(long, others.select("line").distinct(), min_words), "rare_words")
-    # one hash for both, and no places, keep the rows short that are joined
-    keyed = lambda rows: rows.join(rare, "line").select("line", F.xxhash64("passage", "word").alias("key"))
-    pairs = keyed(left).join(keyed(others).withColumnRenamed("line", "earlier"), "key").filter("line != earlier").select("line", "earlier").distinct()
-    places = others.select("line", "place").distinct()
-    ordered = pairs.join(places, "line").join(places.select(F.col("line").alias("earlier"), F.col("place").alias("before")), "earlier")
-    pairs = stored(ordered.filter("before < place").select("line", "earlier"), "line_pairs")
-    return close.union(within_edits(pairs, long, min_words)).groupBy("line").agg(F.min("earlier").alias("earlier"))
-
-
-def shared_passages(texts: DataFrame, blocks: DataFrame, width: int) -> DataFrame:
-    """``line`` and ``passage`` of all blocks that two lines or more hold, at
-    whatever places. Most stand in one line only: these go before hashes are
-    shuffled with their lines."""
-    between = texts.select("line", F.explode(passages(F.col("text"), width, between=True)).alias("passage"))
-    moved = mark_possible(between, F.col("passage"), blocks.select("passage"), "met", blocks.count()).filter("met")
-    moved = stored(moved.select("line", "passage"), "moved_passages")
-    # a part of the hash tells blocks apart well enough to drop nearly all that are found once
-    twice = blocks.groupBy(F.pmod("passage", F.lit(1 << 31)).cast("int").alias("part")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    twice = stored(twice.select(F.col("part").cast("long").alias("passage")), "blocks_found_twice")
-    wanted = twice.union(moved.select("passage"))
-    held = mark_possible(blocks, F.col("passage"), wanted, "met", wanted.count()).filter("met").select("line", "passage").union(moved)
-    held = stored(held, "held_passages")
-    shared = held.groupBy("passage").agg(F.min("line").alias("low"), F.max("line").alias("high")).filter("low < high").select("passage")
-    return held.join(shared, "passage", "left_semi").distinct()
-
-
-def rare_words(texts: DataFrame, lines: DataFrame, min_words: int) -> DataFrame:
-    """``line`` and ``word`` (a hash) of the words of each of ``lines`` that come
-    first in one order of all words, one more than may differ: close lines share
-    one. Words in groups that are rarely used come first, so that few lines meet."""
-    found = mark_possible(texts, F.col("line"), lines, "wanted").filter("wanted").join(lines, "line", "left_semi").dropDuplicates(["line"])
-    found = stored(found.select("line", "text"), "compared_lines")
-    group = lambda word: F.pmod(word, F.lit(WORD_GROUPS)).cast("int")
-    words = found.select(F.explode(words_of(F.col("text"))).alias("word")).select(group(F.xxhash64("word")).alias("group"))
-    # how often a group is used, in steps of a quarter of a power of two: below 128, so a character each
-    levels = bytearray(WORD_GROUPS)
-    for used in words.groupBy("group").agg(F.least(F.lit(127), F.floor(F.log2(F.count(F.lit(1))) * 4)).alias("level")).collect():
-        levels[used.group] = used.level
-    level = lambda word: F.ascii(F.substring(F.lit(bytes(levels)), group(word) + 1, F.lit(1)).cast("string"))
-    hashed = F.array_distinct(F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)))
-    ordered = F.array_sort(F.transform(hashed, lambda w: F.struct(level(w).alias("level"), w.alias("word"))))
-    differ = F.floor(n_words(F.col("text")) / min_words).cast("int")
-    return found.select("line", F.explode(F.slice(ordered, F.lit(1), differ + 1)["word"]).alias("word"))
-
-
-def block_words(min_words: int) -> int:
-    """Words in a block, such that every line of ``2 * min_words`` words or more
-    has more blocks than words that may differ."""
-    return max(2 * min_words // 3, 1)
+    close = stored(within_edits(possible_pairs(holders, first, min_words), texts, min_words), "close_to_first")
+    left = holders.join(close, "line", "left_anti")
+    return close.union(within_edits(possible_pairs(left, holders, min_words), texts, min_words))
+
+
+def possible_pairs(lines: DataFrame, others: DataFrame, min_words: int) -> DataFrame:
+    """``line`` and ``earlier`` for ``lines`` that share a rare pair of words with
+    an earlier one of ``others``, but for those whose sizes or sketches differ too much."""
+    others = others.select("pair", *(F.col(c).alias(f"other_{c}") for c in ("line", "place", "size", "sketch")))
+    edits = F.floor(F.least("size", "other_size") / min_words)
+    alike = (F.abs(F.col("size") - F.col("other_size")) <= edits) & (F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch"))) <= 2 * edits)
+    met = lines.join(others.withColumnRenamed("pair", "other_pair"), (F.col("pair") == F.col("other_pair")) & (F.col("other_place") < F.col("place")) & alike)
+    return stored(met.select("line", F.col("other_line").alias("earlier")).distinct(), "line_pairs")
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc`` and ``removed``, the numbers of its lines that repeat earlier ones."""
     line = F.col("line")
     lines = docs.select("doc_id", document(), "text").select("doc_id", "doc", F.posexplode(F.split("text", "\n")).alias("no", "line")).filter(line.rlike(r"[^\x09-\x0D ]"))
-    size, width = F.col("size"), block_words(min_words)
-    # a line in which one word may differ can be close to one that is a word longer
-    hashed = lines.withColumn("size", n_words(line)).select(
-        *PLACE, "size", F.xxhash64(line, F.crc32(line)).alias("line"),
-        F.when(size.between(min_words, 2 * min_words), half_keys(line, size)).alias("halves"),
-        F.when(size >= 2 * min_words, passages(line, width)).alias("blocks"))
-    places = stored(hashed, "lines")
-    distinct = stored(places.groupBy("line").agg(F.min(F.struct(*PLACE)).alias("place"), *(F.first(c).alias(c) for c in ("size", "halves", "blocks")),
-                                                 F.count(F.lit(1)).alias("n")), "distinct_lines")
-    halves = distinct.select("line", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).filter("low < high").select("half")
-    halves = mark_possible(halves, F.col("half"), shared, "possible").filter("possible")
-    possible = halves.select("line").distinct()
-    candidates = stored(distinct.join(possible, "line", "left_semi").select("line", "place.*"), "candidates").select("doc", "no", "line")
+    places = stored(lines.select(*PLACE, n_words(line).alias("size"), F.xxhash64(line, F.crc32(line)).alias("line")), "lines")
+    distinct = stored(places.groupBy("line").agg(F.min(F.struct(*PLACE)).alias("place"), F.first("size").alias("size"), F.count(F.lit(1)).alias("n")), "distinct_lines")
     texts = lines.withColumn("text", line).withColumn("line", F.xxhash64(line, F.crc32(line)))
+    holders = sharing_lines(texts.select("line", "text"), distinct, min_words)
+    # a line in which one word may differ can be close to one that is a word longer
+    candidates = holders.filter(F.col("size") <= 2 * min_words).select("line", "place.doc", "place.no").distinct()
     possible = mark_possible(texts, F.col("line"), candidates.select("line"), "possible").filter("possible")
     near = possible.join(candidates, ["doc", "no", "line"]).dropDuplicates(["line"])
     near = stored(near.select("line", F.struct(*PLACE).alias("place"), words_of(F.col("text")).alias("words")), "near_lines")
     close = close_lines(stored(with_shared_gap(near), "close_lines")).union(
-        close_long_lines(texts.select("line", "text"), distinct, min_words)).groupBy("line").agg(F.min("earlier").alias("earlier"))
+        close_long_lines(texts.select("line", "text"), holders.filter(F.col("size") >= 2 * min_words), min_words)).groupBy("line").agg(F.min("earlier").alias("earlier"))
     # what remains of each repeated line: its first place, or none if an earlier line is close
     left = stored(distinct.join(close, "line", "left").filter("n > 1 or earlier is not null").select(
         "line", F.when(F.col("earlier").isNull(), F.col("place")).alias("kept")), "repeated_lines")

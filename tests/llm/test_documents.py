@@ -111,6 +111,16 @@ def test_edits_of_repeated_lines_grow_with_length(spark):
     assert got == without_close_lines(rows, 10) and got[101] == ""
 
 
+def test_lines_that_only_quote_the_same_passage_are_not_compared(spark):
+    quoted = " ".join(f"q{i}" for i in range(12))
+    texts = [f"{quoted} " + " ".join(f"w{n}x{i}" for i in range(18)) for n in range(200)]
+    texts.append(texts[7].replace("w7x3 ", "other "))
+    lines = spark.createDataFrame(list(enumerate(texts)), "line long, text string")
+    distinct = lines.selectExpr("line", "struct(line as doc_id, line as doc, 0 as no) as place", "30 as size")
+    holders = line_dedup.sharing_lines(lines, distinct, 10)
+    assert [tuple(r) for r in line_dedup.possible_pairs(holders, holders, 10).collect()] == [(200, 7)]
+
+
 def test_repeated_lines_leave_only_their_result(spark):
     folder = pathlib.Path(checkpoint_root(spark).removeprefix("file:")) / "hustings"
     tables = lambda: {str(path.relative_to(folder)) for path in folder.glob("*/run-*")}
