@@ -35,6 +35,8 @@ from hustings.llm.storage import stored
 BLANK, MARK, FEED = " ", "▁", "\n"
 #: Distinct parts given to the library in one string.
 LINES = 500
+#: Bytes of text encoded at a time (one text at least): each takes some fifty times as much memory.
+SLICE_BYTES = 2 << 20
 CHUNK = 1 << 16
 ENCODED = pa.struct([("ids", pa.list_(pa.int32())), ("exact", pa.bool_())])
 ENCODED_SQL = "ids array<int>, exact boolean"
@@ -113,7 +115,7 @@ class PieceModel:
     def encode_documents(self, texts: pa.Array) -> pa.Array:
         """Each document's ids, and whether these decode to its text again."""
         out = []
-        for part in slices(texts):
+        for part in slices(texts, SLICE_BYTES):
             ready = pc.replace_substring(part, MARK, BLANK)
             ready = pc.if_else(pc.equal(ready, ""), "", pc.binary_join_element_wise(BLANK, ready, ""))
             ids, offsets = self.encode(ready)

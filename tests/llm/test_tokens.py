@@ -3,6 +3,7 @@
 import os
 import random
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -87,5 +88,18 @@ def test_pieces_equal_the_library(spark, texts, chunk):
     assert back == {i: (t or "").replace("▁", " ") for i, t in enumerate(texts)}
 
 
+def test_pieces_of_many_texts_take_bounded_memory():
+    library = SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
+    model = pieces.PieceModel(library.serialized_model_proto())
+    text = "some words that return " * 500
+    tracemalloc.start()
+    try:
+        encoded = model.encode_documents(pa.array([text] * 700))  # 8 MB
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert encoded.field("ids")[699].as_py() == library.encode(text) and peak < 120e6
+
+
 def test_tokenizers_come_from_the_environment():
     assert tokenizer_file("x") == os.path.join(os.environ["TOKENIZER_DIR"], "x")
