fixed_phrases: sum word pairs before they are shuffled

Symptom: fixed_phrases shuffled about 21 times the size of the posts it reads, as every pair of words travelled with its text's key.
Evidence: Of 334 MB shuffled for 154,651 posts, 136 MB went into counting pairs by text and 82 MB into looking up a few phrases among all pairs.
Fix: Each text sorts its own pairs, so texts are counted without a shuffle by text; phrases are written as a table, whose true size lets Spark broadcast them while they are few and shuffle them otherwise.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 556 -> 341 s, shuffle 3.36 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 336 -> 109 MB; at 6 GB of input CPU 2493 -> 1224 s, shuffle 21.00 -> 5.17 GB, spill 3.25 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 38 -> 15 s, peak JVM execution memory of a task 919 -> 235 MB; with hot keys, at 1 GB of input CPU 474 -> 347 s, shuffle 3.36 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 109 MB.

@@ -4,27 +4,36 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.functions.text import clean_text
-from hustings.operators.partitioning import row_hash
-from hustings.session import checkpoint_root
+from hustings.session import as_table, checkpoint_root
 
 
-def neighbours(texts: DataFrame) -> DataFrame:
-    """Every pair of neighbouring units: ``text_id, at, left_part, right_part``."""
+def neighbours() -> Column:
+    """Every pair of neighbouring ``units``, in order."""
     count = F.greatest(F.size("units") - 1, F.lit(0))
-    pairs = F.arrays_zip(F.slice("units", F.lit(1), count).alias("left_part"), F.slice("units", F.lit(2), count).alias("right_part"))
-    return texts.filter(F.size("units") > 1).select("text_id", F.posexplode(pairs).alias("at", "pair")).select("text_id", "at", "pair.*")
+    return F.arrays_zip(F.slice("units", F.lit(1), count).alias("left_part"), F.slice("units", F.lit(2), count).alias("right_part"))
 
 
-def significant_pairs(pairs: DataFrame, min_texts: int, min_score: float) -> DataFrame:
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """``left_part, right_part, occurrences, texts`` of every pair.
+
+    Each text's pairs are sorted, so that the first of equal ones counts the
+    text. Thus only sums are shuffled, and not the pairs of each text.
+    """
+    pairs = F.sort_array(neighbours())
+    each = texts.select(F.explode(F.arrays_zip(pairs.alias("pair"), F.concat(F.array(F.lit(None)), pairs).alias("before"))).alias("p"))
+    return each.select("p.*").filter("pair is not null").groupBy("pair.left_part", "pair.right_part").agg(
+        F.count("*").alias("occurrences"), F.count_if(~F.col("pair").eqNullSafe(F.col("before"))).alias("texts"))
+
+
+def significant_pairs(texts: DataFrame, min_texts: int, min_score: float) -> DataFrame:
     """``left_part, right_part, occurrences, texts, score`` of the pairs that
     occur ``min_texts`` times or more often than their parts would make likely."""
     key = ["left_part", "right_part"]
-    counts = pairs.groupBy("text_id", *key).agg(F.count("*").alias("n")).groupBy(*key).agg(
-        F.sum("n").alias("occurrences"), F.count("*").alias("texts")).checkpoint()
+    counts = count_pairs(texts).checkpoint()
     total = counts.agg(F.sum("occurrences")).first()[0] or 0
     lefts = counts.groupBy("left_part").agg(F.sum("occurrences").alias("a"))
     rights = counts.groupBy("right_part").agg(F.sum("occurrences").alias("b"))
@@ -34,13 +43,14 @@ def significant_pairs(pairs: DataFrame, min_texts: int, min_score: float) -> Dat
         *key, "occurrences", "texts", score.alias("score")).filter(F.col("score") >= min_score)
 
 
-def join_phrases(texts: DataFrame, pairs: DataFrame, phrases: DataFrame) -> DataFrame:
+def join_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """``texts`` with every phrase as one unit, its parts joined by a space.
 
     Phrases are joined from left to right; a unit that was joined to the one
     before it joins no other.
     """
     key = ["left_part", "right_part"]
+    pairs = texts.select("text_id", F.posexplode(neighbours()).alias("at", "pair")).select("text_id", "at", "pair.*")
     found = pairs.join(phrases.select(*key), key, "left_semi").groupBy("text_id").agg(F.array_sort(F.collect_list("at")).alias("found"))
     free = lambda taken, at: F.coalesce(F.get(taken, F.size(taken) - 1) < at - 1, F.lit(True))
     taken = F.aggregate("found", F.array().cast("array<int>"), lambda taken, at: F.when(
@@ -63,12 +73,12 @@ def fixed_phrases(posts: DataFrame, passes: int = 2, min_texts: int = 5, min_sco
     """
     checkpoint_root(posts.sparkSession)
     words = F.array_remove(F.split(clean_text(F.col("text")), r"\s+"), "")
-    texts = posts.filter("text is not null").select("text").distinct().select(row_hash("text").alias("text_id"), words.alias("units")).checkpoint()
+    texts = posts.filter("text is not null").select("text").distinct().select(
+        F.monotonically_increasing_id().alias("text_id"), words.alias("units")).checkpoint()
     found = []
     for number in range(1, passes + 1):
-        pairs = neighbours(texts)
-        phrases = significant_pairs(pairs, min_texts, min_score).checkpoint()
+        phrases = as_table(significant_pairs(texts, min_texts, min_score), "phrases")
         found.append(phrases.select(F.lit(number).alias("pass"), "*"))
         if number < passes:
-            texts = join_phrases(texts, pairs, phrases).checkpoint()
+            texts = join_phrases(texts, phrases).checkpoint()
     return reduce(DataFrame.union, found)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -59,6 +59,14 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "hustings", *parts, run_id()])
 
 
+def as_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and read it back. Spark then knows
+    its true size, not an estimate from the query, and joins it accordingly."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_id() -> str:
     """Sortable, unique name for one run's output folder."""
     return datetime.now(timezone.utc).strftime("run-%Y%m%dT%H%M%S%f-") + uuid.uuid4().hex[:12]

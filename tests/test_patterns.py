@@ -12,12 +12,13 @@ import pytest
 
 from hustings.operators import change_points, tag_rules
 from hustings.operators import graph as G
-from hustings.operators.fixed_phrases import fixed_phrases
+from hustings.operators.fixed_phrases import count_pairs, fixed_phrases, join_phrases
 from hustings.plans import graph_jobs, post_analytics, store_reports
 from hustings.schemas import STORE
-from hustings.session import checkpoint_root
+from hustings.session import as_table, checkpoint_root
 from tests import brute_force_scoring as B
 from tests.oracle import duck, rows_of
+from tests.test_plans import plan
 
 
 def cheapest_runs(values, strictness):
@@ -146,6 +147,21 @@ def test_fixed_phrases(spark):
     assert sorted(rows_of(got)) == expected and {e[0] for e in expected} == {1, 2}
 
 
+def test_pairs_are_summed_before_they_are_shuffled(spark):
+    texts = spark.createDataFrame([(1, ["go", "go", "go", "now"]), (2, ["go", "go"]), (3, ["go"]), (4, [])], "text_id long, units array<string>")
+    counts = count_pairs(texts)
+    assert plan(counts).count("Exchange") == 1
+    assert sorted(map(tuple, counts.collect())) == [("go", "go", 3, 2), ("go", "now", 1, 1)]
+
+
+def test_texts_are_not_shuffled_by_pair_to_find_a_few_phrases(spark):
+    texts = spark.createDataFrame([(1, ["go", "go", "go", "now"]), (2, ["now", "go"]), (3, [])], "text_id long, units array<string>")
+    phrases = as_table(spark.createDataFrame([("go", "go"), ("go", "now")], "left_part string, right_part string"), "phrases")
+    joined = join_phrases(texts, phrases)
+    assert "hashpartitioning(left_part" not in plan(joined)
+    assert sorted(map(tuple, joined.collect())) == [(1, ["go go", "go now"]), (2, ["now", "go"]), (3, [])]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_audience_overlap(spark, data_root, folder):
     d = os.path.join(data_root, folder)
