@@ -13,8 +13,9 @@ WORD_CHARS = r"[\p{L}\p{N}_]"
 def clean_text(text: Column) -> Column:
     """Delete every character other than ASCII letters, digits and white space,
     lower-case, then trim spaces. Deleting (not replacing) keeps e.g. a URL as
-    one token and turns 'Québec' into 'qubec'."""
-    return F.trim(F.lower(F.regexp_replace(text, r"[^A-Za-z0-9\s]", "")))
+    one token and turns 'Québec' into 'qubec'. Joining the runs of characters
+    that stay takes far less time than deleting the others one by one."""
+    return F.trim(F.lower(F.array_join(F.regexp_extract_all(text, F.lit(r"[A-Za-z0-9\s]+"), 0), "")))
 
 
 def tokenize(text: Column) -> Column:

@@ -1,4 +1,5 @@
 import os
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,6 +11,7 @@ from hustings.plans import store_reports as P
 from hustings.plans import stream_jobs as SJ
 from tests import brute_force_scoring as ref
 from tests.oracle import duck, rows_of
+from tests.test_plans import plan
 
 # Made-up lexicon for the property tests.
 LEX = Lexicon({"good": 0.6, "bad": -0.6, "great": 0.75, "awful": -0.85}, {"very": 1.5, "so": 1.15},
@@ -26,6 +28,15 @@ def test_cleaning_is_idempotent(spark, texts):
     assert once.collect() == twice.collect()
 
 
+def test_cleaning_keeps_runs_of_plain_characters(spark):
+    # made-up texts with characters of every kind, also outside the first Unicode plane
+    texts = [None, "", " ", "é!", "Québec\u00a0City", "https://T.co/a_1?b", "  Go\t#Now\r\n\x0b\x0c ok! ", "a😀b\x00c\x1cd", "٣ K İ ſ", "plain text"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", clean_text(F.col("t")).alias("c"))
+    assert "regexp_replace" not in plan(df)
+    assert dict(map(tuple, df.collect())) == {
+        i: None if t is None else re.sub(r"[^A-Za-z0-9\s]", "", t, flags=re.ASCII).lower().strip(" ") for i, t in enumerate(texts)}
+
+
 @settings(max_examples=20, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(WORDS), max_size=12), min_size=1, max_size=15))
 def test_polarity_in_range_and_equal_to_brute_force(spark, docs):
