@@ -63,6 +63,18 @@ def ingest_to_store(lines: DataFrame, lexicon: Lexicon, stop_words: Sequence[str
     return _start(w.foreachBatch(write), trigger).start()
 
 
+def new_rows(messages: DataFrame, stored: DataFrame, lexicon: Lexicon, stop_words: Sequence[str]) -> DataFrame:
+    """Store rows, with ``partition`` and ``offset``, of the messages that ``stored`` lacks.
+
+    Messages are parsed before they are shuffled to find repeated ones. So a
+    line is split only once, and fields that the store lacks are not shuffled.
+    """
+    key = ["partition", "offset"]
+    records = parse_records(messages.withColumn("value", F.col("value").cast("string")), keep=key)
+    new = records.dropDuplicates(key).join(stored.select(*key), key, "left_anti")
+    return enrich(new.withColumn("message", F.concat_ws("-", *key)), lexicon, stop_words, key_col="message", keep=key)
+
+
 def ingest_messages(messages: DataFrame, lexicon: Lexicon, stop_words: Sequence[str], store_path: str,
                     checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Store each message of a partitioned topic once, however often it comes.
@@ -73,7 +85,6 @@ def ingest_messages(messages: DataFrame, lexicon: Lexicon, stop_words: Sequence[
     within its own range, which the files' statistics narrow down, so neither
     state nor the search grows with the store.
     """
-    key = ["partition", "offset"]
     spark = messages.sparkSession
     schema = StructType([StructField("partition", IntegerType()), StructField("offset", LongType()), *STORE.fields])
     spark.createDataFrame([], schema).write.mode("append").partitionBy("date").parquet(store_path)
@@ -83,9 +94,7 @@ def ingest_messages(messages: DataFrame, lexicon: Lexicon, stop_words: Sequence[
         low, high = batch.agg(F.min("offset"), F.max("offset")).first()
         if low is not None:
             stored = batch.sparkSession.read.schema(schema).parquet(store_path).filter(F.col("offset").between(low, high))
-            new = batch.dropDuplicates(key).join(stored.select(*key), key, "left_anti")
-            named = new.withColumn("message", F.concat_ws("-", *key)).withColumn("value", F.col("value").cast("string"))
-            rows = enrich(parse_records(named, keep=(*key, "message")), lexicon, stop_words, key_col="message", keep=key)
+            rows = new_rows(batch, stored, lexicon, stop_words)
             rows.select(*schema.names).hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(store_path)
         batch.unpersist()
 

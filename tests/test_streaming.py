@@ -17,6 +17,7 @@ from hustings.streaming import aggregates as G
 from hustings.streaming import dedupe as D
 from hustings.streaming import ingest as I
 from tests.oracle import assert_same, duck
+from tests.test_plans import plan
 
 CASES = [
     (J.stream_hashtag_counts, J.STREAM_HASHTAG_COUNTS_SQL),
@@ -180,6 +181,16 @@ def test_messages_delivered_again_are_stored_once(spark, scratch):
     assert len({r["uuid"] for r in store}) == 3
 
 
+def test_messages_are_split_once_and_shuffled_without_unused_fields(spark):
+    # messages made up for this test: one comes twice, one is stored, one has no value and one is too short
+    line = "\x01".join(["ann", "2019-10-01 10:00", "0", "0", "good", "", "", "#NDP", "1", "link"]).encode()
+    messages = spark.createDataFrame([(0, 0, line), (0, 0, line), (0, 1, line), (1, 0, None), (1, 1, b"short")], "partition int, offset bigint, value binary")
+    stored = spark.createDataFrame([(0, 1), (0, 7)], "partition int, offset bigint")
+    rows = I.new_rows(messages, stored, Lexicon({"good": 0.5}, {}, frozenset()), [])
+    assert plan(rows).count("split(regexp_replace(") == 1 and "first(value" not in plan(rows)
+    assert [(r["partition"], r["offset"], r["tweet"], r["sentiment"]) for r in rows.collect()] == [(0, 0, "good", 0.5)]
+
+
 def test_topic_messages_of_several_partitions_have_a_defined_winner(spark, sf01):
     """Made-up messages in a topic's shape: the same post on two partitions, at the same offset."""
     line = lambda text: bytearray("\x01".join(["a", "2019-10-01 10:00", "1", "1", text, "", "", "#ndp", "77", "x"]).encode())
