fixed_phrases: never broadcast the places of phrases in texts

Symptom: On 1.5 million posts Spark broadcast the places where phrases stand in texts, a table that grows with the posts.
Evidence: Spark's event log of a run on a ten times larger copy shows this broadcast, as Spark took the table for small, and 201 MB as the peak JVM execution memory of a task.
Fix: Texts and these places are always joined by a merge join; only the phrases themselves may be broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 556 -> 341 s, shuffle 3.36 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 336 -> 109 MB; at 6 GB of input CPU 2493 -> 1224 s, shuffle 21.00 -> 5.17 GB, spill 3.25 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 38 -> 15 s, peak JVM execution memory of a task 919 -> 235 MB; with hot keys, at 1 GB of input CPU 474 -> 347 s, shuffle 3.36 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 109 MB.

@@ -55,7 +55,8 @@ def join_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     free = lambda taken, at: F.coalesce(F.get(taken, F.size(taken) - 1) < at - 1, F.lit(True))
     taken = F.aggregate("found", F.array().cast("array<int>"), lambda taken, at: F.when(
         free(taken, at), F.concat(taken, F.array(at))).otherwise(taken))
-    marked = texts.join(found.select("text_id", taken.alias("taken")), "text_id", "left").withColumn(
+    # there are marks for nearly every text, far more than Spark expects, so they must not be broadcast
+    marked = texts.hint("merge").join(found.select("text_id", taken.alias("taken")), "text_id", "left").withColumn(
         "taken", F.coalesce("taken", F.array().cast("array<int>")))
     joined = F.transform("units", lambda unit, at: F.when(
         F.array_contains("taken", at), F.concat(unit, F.lit(" "), F.get("units", at + 1))).when(

@@ -159,6 +159,7 @@ def test_texts_are_not_shuffled_by_pair_to_find_a_few_phrases(spark):
     phrases = as_table(spark.createDataFrame([("go", "go"), ("go", "now")], "left_part string, right_part string"), "phrases")
     joined = join_phrases(texts, phrases)
     assert "hashpartitioning(left_part" not in plan(joined)
+    assert plan(joined).count("BroadcastExchange") == 1  # the phrases, but nothing that grows with the texts
     assert sorted(map(tuple, joined.collect())) == [(1, ["go go", "go now"]), (2, ["now", "go"]), (3, [])]
 
 
